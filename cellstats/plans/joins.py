@@ -1,0 +1,24 @@
+"""Join helpers.
+
+Dimensions are broadcast only after a check of their size; beyond the bound the
+join stays a shuffle join and adaptive execution may still pick a broadcast at run
+time from the real sizes.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows a dimension may have and still be broadcast to every executor.
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    The check reads at most ``max_rows + 1`` rows of the (already filtered and
+    projected) side, so it is cheap for real dimensions and bounded otherwise.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
