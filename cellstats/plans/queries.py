@@ -282,3 +282,92 @@ def late_row_audit(spark: SparkSession, root: str) -> DataFrame:
 def masked_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
     from cellstats.operators.hygiene import mask_numbers as mask
     return mask(monthly_call_stats(spark, root), ["msisdn"])
+
+
+# --- complaint clustering -----------------------------------------------------------------
+
+CLUSTER_AS_OF = _dt.datetime(2026, 6, 1)
+WINDOW_START = _dt.datetime(2026, 5, 1)
+WINDOW_END = _dt.datetime(2026, 6, 1)
+
+
+def match_sectors(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.operators import geo
+    t = Tables(spark, root)
+    return geo.match_sectors(t.complaints, t.cell_sites, CLUSTER_AS_OF)
+
+
+def match_sectors_window(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.operators import geo
+    t = Tables(spark, root)
+    return geo.match_sectors_window(t.complaints, t.cell_sites, None, WINDOW_START, WINDOW_END)
+
+
+def site_priority(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.operators import geo
+    t = Tables(spark, root)
+    return geo.site_priority(t.cell_sites, t.map_grid)
+
+
+def site_scores(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.operators import geo
+    t = Tables(spark, root)
+    return geo.site_scores(geo.match_sectors(t.complaints, t.cell_sites, CLUSTER_AS_OF),
+                           geo.site_priority(t.cell_sites, t.map_grid))
+
+
+def site_scores_as_of(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.operators import geo
+    t = Tables(spark, root)
+    m = geo.match_sectors_window(t.complaints, t.cell_sites, None, WINDOW_START, WINDOW_END)
+    return geo.site_scores_as_of(m, None, WINDOW_END)
+
+
+def assign_best_site(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.operators import geo
+    t = Tables(spark, root)
+    m = geo.match_sectors(t.complaints, t.cell_sites, CLUSTER_AS_OF)
+    return geo.assign_best_site(t.complaints, m, geo.site_scores(m, geo.site_priority(t.cell_sites, t.map_grid)))
+
+
+def assign_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.operators import geo
+    t = Tables(spark, root)
+    m = geo.match_sectors_window(t.complaints, t.cell_sites, None, WINDOW_START, WINDOW_END)
+    scores = geo.site_scores_as_of(m, None, WINDOW_END)
+    return geo.assign_hotspots(t.complaints, m, scores, None, WINDOW_START, WINDOW_END)
+
+
+def approx_hotspot_threshold(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.operators import geo
+    t = Tables(spark, root)
+    m = geo.match_sectors_window(t.complaints, t.cell_sites, None, WINDOW_START, WINDOW_END)
+    return geo.approx_threshold(m, geo.site_scores_as_of(m, None, WINDOW_END))
+
+
+def top_complaint_sites(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.operators import geo
+    return geo.top_sites(site_scores(spark, root), 20)
+
+
+def complaint_clustering(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.plans.clustering import rebuild_clusters
+    t = Tables(spark, root)
+    base = work_location(spark, "complaint_clustering")
+    return rebuild_clusters(t.complaints, t.cell_sites, t.map_grid, CLUSTER_AS_OF, base)
+
+
+def complaint_cluster_increment(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.plans.clustering import cluster_round
+    t = Tables(spark, root)
+    base = work_location(spark, "complaint_cluster_increment")
+    return cluster_round(t.complaints, t.cell_sites, f"{base}/assigned", WINDOW_START, WINDOW_END)
+
+
+def complaint_cluster_rounds(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly rounds from the start of March to the start of June, each excluding earlier assignments."""
+    from cellstats.plans.clustering import cluster_rounds
+    t = Tables(spark, root)
+    base = work_location(spark, "complaint_cluster_rounds")
+    return cluster_rounds(t.complaints, t.cell_sites, f"{base}/assigned", _dt.datetime(2026, 3, 1),
+                          _dt.datetime(2026, 6, 1), _dt.timedelta(days=7))
