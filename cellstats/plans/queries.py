@@ -371,3 +371,89 @@ def complaint_cluster_rounds(spark: SparkSession, root: str) -> DataFrame:
     base = work_location(spark, "complaint_cluster_rounds")
     return cluster_rounds(t.complaints, t.cell_sites, f"{base}/assigned", _dt.datetime(2026, 3, 1),
                           _dt.datetime(2026, 6, 1), _dt.timedelta(days=7))
+
+
+# --- ingestion ----------------------------------------------------------------------------
+
+def _ingest(spark: SparkSession, root: str, table: str, loader, columns) -> DataFrame:
+    from cellstats.sources.tables import table_path
+    base = work_location(spark, f"ingest_{table}")
+    loader(spark, table_path(root, table), f"{base}/table", f"{base}/quarantine")
+    return spark.read.parquet(f"{base}/table").select(*columns)
+
+
+def ingest_voice_cdr(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.sources import ingest
+    return _ingest(spark, root, "voice_cdr", ingest.ingest_voice_cdr,
+                   ["record_id", "event_date", "rec_type", "msisdn", "calling_number", "called_number",
+                    "cause_for_termination", "mcz_duration", "az_duration", "lac", "cellid", "load_day"])
+
+
+def ingest_vlr_records(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.sources import ingest
+    return _ingest(spark, root, "vlr_records", ingest.ingest_vlr_records,
+                   ["record_id", "date_occurrence", "msisdn", "imei", "lac", "cellid", "load_day"])
+
+
+def ingest_data_sessions(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.sources import ingest
+    return _ingest(spark, root, "data_sessions", ingest.ingest_data_sessions,
+                   ["record_id", "open_time", "msisdn", "lac", "cellid", "load_day"])
+
+
+def ingest_zero_calls(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.sources import ingest
+    return _ingest(spark, root, "zero_calls", ingest.ingest_zero_calls,
+                   ["call_start_time", "direction_number", "a_lac", "cell_id", "load_day"])
+
+
+def ingest_complaints(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.sources import ingest
+    from cellstats.sources.tables import table_path
+    base = work_location(spark, "ingest_complaints")
+    ingest.ingest_complaints(spark, table_path(root, "complaints"), f"{base}/table", f"{base}/quarantine")
+    return spark.read.schema(ingest.STORED_COMPLAINT_SCHEMA).parquet(f"{base}/table")
+
+
+# --- table lifecycle ----------------------------------------------------------------------
+
+SCAN_START = _dt.datetime(2026, 4, 1)
+SCAN_END = _dt.datetime(2026, 4, 8)
+LIFECYCLE_AS_OF = _dt.datetime(2026, 6, 1, 12, 0)
+
+
+def lifecycle_policy():
+    from cellstats.plans.storage import Policy
+    return Policy(period="DAY", keep_days=60, move_after_days=30)
+
+
+def scan_window(spark: SparkSession, root: str) -> DataFrame:
+    """Voice rows of the first April week, half-open (report reads)."""
+    from cellstats.sources.tables import scan_window as scan
+    return scan(Tables(spark, root).voice_cdr, "event_date", SCAN_START, SCAN_END, closed="left")
+
+
+def write_time_partitioned(spark: SparkSession, root: str) -> DataFrame:
+    """Lay the location feed out in hourly folders and read it back."""
+    from pyspark.sql import types as T
+    from cellstats.plans.storage import Policy, read_store, write_time_partitioned as write
+    vlr = Tables(spark, root).vlr_records
+    path = work_location(spark, "vlr_hourly")
+    write(vlr, path, "date_occurrence", Policy(period="HOUR", part_gran=15))
+    schema = T.StructType(vlr.schema.fields + [T.StructField("period_label", T.StringType())])
+    return read_store(spark, path, schema)
+
+
+def lifecycle_plan(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.plans.storage import lifecycle_plan as plan
+    return plan(Tables(spark, root).voice_cdr, "event_date", lifecycle_policy(), LIFECYCLE_AS_OF)
+
+
+def table_maintenance(spark: SparkSession, root: str) -> DataFrame:
+    """Daily maintenance of the three feeds: load new periods, drop expired ones, archive old ones."""
+    from cellstats.plans.maintenance import maintain_tables
+    t = Tables(spark, root)
+    base = work_location(spark, "table_maintenance")
+    configs = {"voice_cdr": (t.voice_cdr, "event_date"), "vlr_records": (t.vlr_records, "date_occurrence"),
+               "data_sessions": (t.data_sessions, "open_time")}
+    return maintain_tables(spark, configs, base, lifecycle_policy(), LIFECYCLE_AS_OF)
