@@ -2,7 +2,7 @@
 
 The three feeds are read as file streams and handled in ``foreachBatch``:
 
-1. The batch's rows are landed, partitioned by slot and batch id, and each feed's
+1. The batch's rows are landed, partitioned by the slot's day and batch id, and each feed's
    latest event time in the batch is recorded.  Both writes replace the batch's own
    partitions, so a replayed batch writes the same files again.
 2. A slot ``[report_time - 3 h, report_time)`` is closed when every feed has a row at
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from cellstats.functions.columns import ntz, slot_end
 from cellstats.operators.activity import cell_activity_report
-from cellstats.plans.storage import exists, list_partitions, replace_slots
+from cellstats.plans.storage import exists, replace_slots
 from cellstats.sources.ingest import SESSION_SCHEMA, VLR_SCHEMA, VOICE_SCHEMA
 
 FEEDS = ("location", "data", "voice")
@@ -36,7 +36,7 @@ LANDING_SCHEMA = T.StructType([
     T.StructField("ts", T.TimestampNTZType()), T.StructField("msisdn", T.StringType()),
     T.StructField("imei", T.StringType()), T.StructField("lac", T.LongType()), T.StructField("cellid", T.LongType()),
     T.StructField("rec_type", T.IntegerType()), T.StructField("report_time", T.TimestampNTZType()),
-    T.StructField("batch_id", T.LongType()),
+    T.StructField("slot_day", T.DateType()), T.StructField("batch_id", T.LongType()),
 ])
 PROGRESS_SCHEMA = T.StructType([T.StructField("feed", T.StringType()), T.StructField("max_ts", T.TimestampNTZType()),
                                 T.StructField("batch_id", T.LongType())])
@@ -92,16 +92,18 @@ class SlotEmitter:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumn("report_time", slot_end(F.col("ts"), self.hours)).withColumn(
-            "batch_id", F.lit(batch_id).cast("bigint")).filter(F.col("ts").isNotNull())
+        rows = (batch.filter(F.col("ts").isNotNull())
+                .withColumn("report_time", slot_end(F.col("ts"), self.hours))
+                .withColumn("slot_day", _slot_day(F.col("report_time"), self.hours))
+                .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         rows = rows.persist()
         try:
             (rows.groupBy("feed").agg(F.max("ts").alias("max_ts")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(self.progress))
             landed = rows.filter((F.col("feed") != "voice") | F.col("rec_type").isin(1, 2))
-            (landed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("report_time", "batch_id").parquet(self.landing))
+            (landed.repartition("slot_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("slot_day", "batch_id").parquet(self.landing))
             batch_slots = {r[0] for r in rows.select("report_time").distinct().collect()}
         finally:
             rows.unpersist()
@@ -111,20 +113,31 @@ class SlotEmitter:
             return
         close_now = now - self.delay
         close_before = None if before is None else before - self.delay
-        landed_slots = [_dt.datetime.fromisoformat(k) for k in list_partitions(spark, self.landing, "report_time")]
-        emit = {s for s in landed_slots if s <= close_now and (close_before is None or s > close_before)}
-        if close_before is not None:
-            emit |= {s for s in batch_slots if s <= close_before}
+        landing = spark.read.schema(LANDING_SCHEMA).parquet(self.landing)
+        emit = {s for s in batch_slots if close_before is not None and s <= close_before}
+        if close_before is None or close_now > close_before:
+            newly = landing.filter(F.col("report_time") <= ntz(close_now))
+            if close_before is not None:
+                newly = newly.filter(F.col("report_time") > ntz(close_before))
+                newly = newly.filter(F.col("slot_day") >= F.lit((close_before - _dt.timedelta(hours=self.hours)).date()))
+            emit |= {r[0] for r in newly.select("report_time").distinct().collect()}
         if not emit:
             return
         slot_df = spark.createDataFrame([(s,) for s in sorted(emit)], "report_time timestamp_ntz")
-        all_rows = spark.read.schema(LANDING_SCHEMA).parquet(self.landing).join(F.broadcast(slot_df), "report_time",
-                                                                                 "left_semi")
+        days = sorted({(s - _dt.timedelta(hours=self.hours)).date() for s in emit})
+        all_rows = (landing.filter(F.col("slot_day").isin(days))
+                    .join(F.broadcast(slot_df), "report_time", "left_semi"))
         vlr, ses, voi = _feeds_from_landing(all_rows)
         report = cell_activity_report(vlr, ses, voi, self.handsets, self.cells)
         replace_slots(report, self.store, slot_df)
 
 
+def _slot_day(report_time, hours: int):
+    """The day a slot starts on (a slot ending at midnight belongs to the day before)."""
+    from cellstats.functions.columns import add_seconds
+    return F.to_date(add_seconds(report_time, -hours * 3600))
+
+
 def stream_cell_activity(spark: SparkSession, sources: dict[str, str], handsets: DataFrame, cells: DataFrame,
                          store: str, state_dir: str, checkpoint: str, delay_hours: float = 1.0,
                          available_now: bool = True, max_files_per_trigger: int | None = None):

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellstats.functions.columns import ntz
 from cellstats.operators import activity
 from cellstats.plans import storage
 from cellstats.plans.reports import read_report
@@ -133,7 +134,7 @@ def test_stream_equals_batch_after_restart(spark, data_dir):
     limit = min(r[0] for r in [t.vlr_records.agg(F.max("date_occurrence")).first(),
                                t.data_sessions.agg(F.max("open_time")).first(),
                                t.voice_cdr.agg(F.max("event_date")).first()])
-    closed = batch.filter(F.col("report_time") <= F.lit(limit - dt.timedelta(hours=1)).cast("timestamp_ntz"))
+    closed = batch.filter(F.col("report_time") <= ntz(limit - dt.timedelta(hours=1)))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, closed.collect()))
     assert slots_emitted.count() > 0
 
