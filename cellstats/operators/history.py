@@ -156,14 +156,17 @@ def alarm_intervals(alarms: DataFrame, start=None, end=None) -> DataFrame:
     never matches and is left out.  Redelivered alarms count once.  With a time range,
     only alarms overlapping it are kept, which bounds the table for a history window.
     """
-    a = (alarms.dropDuplicates(["alarm_id"])
+    a = alarms
+    # Copies are identical, so the time filters can run before de-duplication and reach the scan.
+    if end is not None:
+        a = a.filter(F.col("alarm_time_start") <= ntz(end))
+    if start is not None:
+        a = a.filter(F.coalesce("alarm_time_stop", "prdv_time_stop_webmap") >= ntz(start))
+    a = (a.select("alarm_id", "site_id", "alarm_time_start", "alarm_time_stop", "prdv_time_stop_webmap")
+         .dropDuplicates(["alarm_id"])
          .select("site_id", F.col("alarm_time_start").alias("s"),
                  F.coalesce("alarm_time_stop", "prdv_time_stop_webmap").alias("e"))
          .filter(F.col("e").isNotNull()))
-    if start is not None:
-        a = a.filter(F.col("e") >= ntz(start))
-    if end is not None:
-        a = a.filter(F.col("s") <= ntz(end))
     return a.groupBy("site_id").agg(F.collect_list(F.struct("s", "e")).alias("intervals"))
 
 

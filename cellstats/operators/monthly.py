@@ -32,9 +32,9 @@ DAY_LOG_REPORT = "call_stats_day"
 
 
 def calls_with_category(voice: DataFrame, clear_codes: DataFrame) -> DataFrame:
-    """One row per call record with its clear-code category and duration."""
+    """Call records with their clear-code category and duration (copies not yet removed)."""
     calls = voice.select("record_id", "event_date", "rec_type", "msisdn", "cause_for_termination",
-                         "mcz_duration", "az_duration", "lac", "cellid").dropDuplicates(["record_id"])
+                         "mcz_duration", "az_duration", "lac", "cellid")
     codes = broadcast_if_small(clear_codes.select(F.col("clearcode").alias("cause_for_termination"), "category"))
     return (calls.join(codes, on="cause_for_termination", how="left")
             .withColumn("duration", F.coalesce("mcz_duration", "az_duration")))
@@ -49,9 +49,14 @@ def monthly_call_stats(voice: DataFrame, clear_codes: DataFrame, zero_calls: Dat
     without any.  A key exists when it has a qualifying call or a zero-call row; a
     NULL number forms a key of its own that counts 0.  ``month`` limits the job to
     one month (and the scans are filtered to it).
+
+    Redelivered calls (same record id, same values) are collapsed by a first
+    aggregation keyed by the stats key plus the record id; both aggregations hold only
+    numeric buffers and combine map-side, and the record id spreads a busy number
+    over all tasks.
     """
     calls = calls_with_category(voice, clear_codes)
-    zeros = zero_calls.select("call_start_time", "direction_number", "a_lac", "cell_id").distinct()
+    zeros = zero_calls.select("call_start_time", "direction_number", "a_lac", "cell_id")
     if month is not None:
         lo = _dt.datetime(month.year, month.month, 1)
         hi = _dt.datetime(lo.year + (lo.month == 12), lo.month % 12 + 1, 1)
@@ -61,17 +66,20 @@ def monthly_call_stats(voice: DataFrame, clear_codes: DataFrame, zero_calls: Dat
     succ = positive & F.col("category").isin(*SUCCESS_CATEGORIES) & F.col("rec_type").isin(*SUCCESS_REC_TYPES)
     drop = positive & F.col("category").isin(*DROP_CATEGORIES) & F.col("rec_type").isin(*DROP_REC_TYPES)
     has_number = F.col("msisdn").isNotNull()
-    call_rows = (calls.filter(succ | drop)
-                 .select(month_start_date(F.col("event_date")).alias("mmonth"), "msisdn", "cellid", "lac",
-                         F.when(succ & has_number, 1).otherwise(0).alias("s"),
-                         F.when(drop & has_number, 1).otherwise(0).alias("d"),
-                         F.lit(None).cast("int").alias("z")))
-    zero_rows = zeros.filter(F.col("call_start_time").isNotNull()).select(
-        month_start_date(F.col("call_start_time")).alias("mmonth"), F.col("direction_number").alias("msisdn"),
-        F.col("cell_id").alias("cellid"), F.col("a_lac").alias("lac"),
-        F.lit(0).alias("s"), F.lit(0).alias("d"),
-        F.when(F.col("direction_number").isNotNull(), 1).otherwise(0).alias("z"))
-    u = call_rows.unionByName(zero_rows)
+    per_record = (calls.filter(succ | drop)
+                  .select(month_start_date(F.col("event_date")).alias("mmonth"), "msisdn", "cellid", "lac", "record_id",
+                          F.when(succ & has_number, 1).otherwise(0).alias("s"),
+                          F.when(drop & has_number, 1).otherwise(0).alias("d"))
+                  .groupBy("mmonth", "msisdn", "cellid", "lac", "record_id")
+                  .agg(F.max("s").alias("s"), F.max("d").alias("d"))
+                  .select("mmonth", "msisdn", "cellid", "lac", "s", "d", F.lit(None).cast("int").alias("z")))
+    zero_rows = (zeros.filter(F.col("call_start_time").isNotNull())
+                 .groupBy(month_start_date(F.col("call_start_time")).alias("mmonth"),
+                          F.col("direction_number").alias("msisdn"), F.col("cell_id").alias("cellid"),
+                          F.col("a_lac").alias("lac"), "call_start_time").count()
+                 .select("mmonth", "msisdn", "cellid", "lac", F.lit(0).alias("s"), F.lit(0).alias("d"),
+                         F.when(F.col("msisdn").isNotNull(), 1).otherwise(0).alias("z")))
+    u = per_record.unionByName(zero_rows)
     out = u.groupBy("mmonth", "msisdn", "cellid", "lac").agg(
         F.sum("s").cast("bigint").alias("succ_calls"), F.sum("d").cast("bigint").alias("drop_calls"),
         F.sum("z").cast("bigint").alias("zero_calls"))
