@@ -12,10 +12,11 @@ The steps, each usable alone:
    failed attempts go.
 6. ``call_sequence_features``: previous counterpart, idle gap, epoch seconds.
 
-``call_history`` composes them for every subscriber (or one).  The raw rows are
-hash-partitioned by subscriber once; the de-duplication aggregate and every window
-below reuse that partitioning, and all lookups are broadcast joins, so the whole
-history costs one shuffle.
+``call_history`` composes them for every subscriber (or one).  Records are
+de-duplicated by record id, switch copies are found per (subscriber, second), and
+all ordered steps (numbering, neighbours) run per subscriber and hour with the edge
+rows carried between hours, so no subscriber's history has to fit in one task.
+Lookups are broadcast joins after a size check.
 """
 
 from __future__ import annotations
@@ -26,6 +27,8 @@ from pyspark.sql import functions as F
 from cellstats.functions.columns import (add_seconds, epoch_seconds, ntz, seconds_between, strip_leading_seven,
                                          tac_of)
 from cellstats.plans.joins import broadcast_if_small
+from cellstats.plans.sequences import DEFAULT_BUCKET_SECONDS, with_neighbours, with_row_number
+from cellstats.session import ensure_checkpoint_dir, materialize
 from cellstats.sources.tables import blanks_as_null, scan_window
 
 # Display defaults applied after the lookups.
@@ -48,8 +51,13 @@ HISTORY_COLUMNS = ["subscriber", "id", "msc", "msisdn", "prev_b_num", "rec_type"
                    "description_full", "band", "alarms", "problem_desc_short", "problem_desc", "unix_time", "weight"]
 
 
-def _start_order(*extra: Column):
-    return [F.col("start").asc(), F.col("rec_type").asc_nulls_last(), F.col("record_id").asc(), *extra]
+def _start_order():
+    """(start, rec_type NULLS LAST, record_id) as plain ascending expressions."""
+    return [F.col("start"), F.col("rec_type").isNull(), F.col("rec_type"), F.col("record_id")]
+
+
+def _end_order():
+    return [F.col("end"), F.col("record_id")]
 
 
 def normalize_cdr(voice: DataFrame, dedupe_keys=("record_id",)) -> DataFrame:
@@ -216,7 +224,7 @@ def attach_site_problems(calls: DataFrame, cells: DataFrame, problem_dict: DataF
 # --- legs and sequence --------------------------------------------------------------------
 
 
-def collapse_call_legs(calls: DataFrame) -> DataFrame:
+def collapse_call_legs(calls: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Keep one record per call start; remove extra legs (types 11, 12) and repeated
     failures (type 17) that follow the previous call within seconds.
 
@@ -224,15 +232,17 @@ def collapse_call_legs(calls: DataFrame) -> DataFrame:
     ``next_start`` the next row's start in ``(start, rec_type, record_id)`` order, both
     the row's own value at the edges and taken before anything is removed.  The
     predicate keeps SQL's three-valued logic, so a NULL type that meets a gap test goes.
+    Neighbours are found per subscriber and hour bucket (see ``plans.sequences``), so a
+    subscriber with a huge history is spread over many tasks.
     """
-    by_sub = Window.partitionBy("subscriber")
     same_start = Window.partitionBy("subscriber", "start").orderBy(F.col("rec_type").asc_nulls_last())
-    end_order = by_sub.orderBy("end", "record_id")
-    start_order = by_sub.orderBy(*_start_order())
-    c = (calls.withColumn("_rank", F.rank().over(same_start))
-         .withColumn("_prev_end", F.coalesce(F.lag("end").over(end_order), F.col("end")))
-         .withColumn("_next_start", F.coalesce(F.lead("start").over(start_order), F.col("start")))
-         .withColumn("_first", F.row_number().over(start_order) == 1))
+    c = calls.withColumn("_rank", F.rank().over(same_start))
+    c = with_neighbours(c, "subscriber", _end_order(), "end", prev={"_prev_end": "end"},
+                        bucket_seconds=bucket_seconds)
+    c = with_neighbours(c, "subscriber", _start_order(), "start", nxt={"_next_start": "start"}, first_flag="_first",
+                        bucket_seconds=bucket_seconds)
+    c = (c.withColumn("_prev_end", F.coalesce(F.col("_prev_end"), F.col("end")))
+         .withColumn("_next_start", F.coalesce(F.col("_next_start"), F.col("start"))))
     gap_prev = seconds_between(F.col("_prev_end"), F.col("start"))
     gap_next_end = seconds_between(F.col("end"), F.col("_next_start"))
     gap_next_start = seconds_between(F.col("start"), F.col("_next_start"))
@@ -251,22 +261,20 @@ def counterpart(rec_type: Column) -> Column:
             .otherwise(F.col("called_number")))
 
 
-def call_sequence_features(calls: DataFrame) -> DataFrame:
+def call_sequence_features(calls: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``prev_b_num`` (previous counterpart, own for the first row), ``weight``
     (seconds since the previous end in end order; 10000 for the first row) and
     ``unix_time`` (epoch seconds of the start)."""
-    by_sub = Window.partitionBy("subscriber")
-    start_order = by_sub.orderBy(*_start_order())
-    end_order = by_sub.orderBy("end", "record_id")
-    cp = counterpart(F.col("rec_type"))
-    first = F.row_number().over(start_order) == 1
-    prev_end = F.coalesce(F.lag("end").over(end_order), F.col("end"))
-    return (calls.withColumn("_cp", cp)
-            .withColumn("prev_b_num", F.when(first, F.col("_cp")).otherwise(F.lag("_cp").over(start_order)))
-            .withColumn("weight", F.when(first, F.lit(10000)).otherwise(seconds_between(prev_end, F.col("start")))
+    c = calls.withColumn("_cp", counterpart(F.col("rec_type")))
+    c = with_neighbours(c, "subscriber", _start_order(), "start", prev={"_prev_cp": "_cp"}, first_flag="_first",
+                        bucket_seconds=bucket_seconds)
+    c = with_neighbours(c, "subscriber", _end_order(), "end", prev={"_prev_end": "end"}, bucket_seconds=bucket_seconds)
+    prev_end = F.coalesce(F.col("_prev_end"), F.col("end"))
+    return (c.withColumn("prev_b_num", F.when(F.col("_first"), F.col("_cp")).otherwise(F.col("_prev_cp")))
+            .withColumn("weight", F.when(F.col("_first"), F.lit(10000)).otherwise(seconds_between(prev_end, F.col("start")))
                         .cast("bigint"))
             .withColumn("unix_time", epoch_seconds(F.col("start")).cast("bigint"))
-            .drop("_cp"))
+            .drop("_cp", "_prev_cp", "_first", "_prev_end"))
 
 
 def call_history(voice: DataFrame, clear_codes: DataFrame, cells: DataFrame, handsets: DataFrame,
@@ -282,16 +290,18 @@ def call_history(voice: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
     v = scan_window(voice, "event_date", start, end, closed="both")
     if msisdn is not None:
         v = v.filter(F.col("msisdn") == F.lit(msisdn))
-    v = v.repartition("msisdn")
-    calls = normalize_cdr(v, dedupe_keys=("subscriber", "record_id"))
+    calls = normalize_cdr(v)
     calls = drop_switch_duplicates(calls)
     calls = enrich_calls(calls, clear_codes, cells, handsets, one_listing=True)
-    calls = calls.withColumn("id", F.row_number().over(Window.partitionBy("subscriber").orderBy(*_start_order())))
     iv = broadcast_if_small(alarm_intervals(alarms, start, end))
     calls = calls.join(iv, "site_id", "left")
     calls = calls.withColumn("alarms", F.when(in_any_interval(F.col("start"), F.col("end"), F.col("intervals")),
                                               F.lit(ALARM)).otherwise(F.lit(NO_ALARM))).drop("intervals")
     calls = attach_site_problems(calls, cells, problem_dict)
-    calls = collapse_call_legs(calls)
+    calls = with_row_number(calls, "subscriber", _start_order(), "start", "id")
+    # Cut the lineage at the stage boundaries: the plan stays small, and a lost executor
+    # only recomputes from the last checkpoint in the shared folder.
+    ensure_checkpoint_dir(voice.sparkSession)
+    calls = materialize(collapse_call_legs(materialize(calls, "history_calls")), "history_kept")
     calls = call_sequence_features(calls)
     return calls.select(HISTORY_COLUMNS).sortWithinPartitions("subscriber", "start", "id")

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from cellstats.operators import geo
 from cellstats.plans.storage import exists
-from cellstats.session import ensure_checkpoint_dir
+from cellstats.session import ensure_checkpoint_dir, materialize
 
 ASSIGNED_SCHEMA = T.StructType([
     T.StructField("sp_id", T.StringType()), T.StructField("site_id_agr", T.LongType()),
@@ -53,10 +53,11 @@ def cluster_round(complaints: DataFrame, cells: DataFrame, assigned_path: str, s
     spark = complaints.sparkSession
     ensure_checkpoint_dir(spark)
     assigned = read_assigned(spark, assigned_path)
-    assigned = assigned.checkpoint()
-    matches = geo.match_sectors_window(complaints, cells, assigned, start, end, symmetric_wrap).checkpoint()
-    scores = geo.site_scores_as_of(matches, assigned, end).checkpoint()
-    rows = geo.assign_hotspots(complaints, matches, scores, assigned, start, end).checkpoint()
+    assigned = materialize(assigned, "assigned")
+    matches = geo.match_sectors_window(complaints, cells, assigned, start, end, symmetric_wrap)
+    matches = materialize(matches, "window_matches")
+    scores = materialize(geo.site_scores_as_of(matches, assigned, end), "window_scores")
+    rows = materialize(geo.assign_hotspots(complaints, matches, scores, assigned, start, end), "round_rows")
     rows.write.mode("append").parquet(assigned_path)
     return rows
 

@@ -20,7 +20,7 @@ from cellstats.operators import monthly as mon
 from cellstats.operators import slots as slot_ops
 from cellstats.plans import reports
 from cellstats.plans.storage import TASK_LOG_SCHEMA, read_store
-from cellstats.session import work_location
+from cellstats.session import ensure_checkpoint_dir, materialize, work_location
 from cellstats.sources.tables import Tables
 
 # --- cell activity ------------------------------------------------------------------------
@@ -184,7 +184,9 @@ def collapse_call_legs(spark: SparkSession, root: str) -> DataFrame:
 def call_sequence_features(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     kept = hist.collapse_call_legs(hist.drop_switch_duplicates(_norm(t)))
-    return hist.call_sequence_features(kept).select("record_id", "subscriber", "prev_b_num", "weight", "unix_time")
+    ensure_checkpoint_dir(spark)
+    return hist.call_sequence_features(materialize(kept, "kept_calls")).select("record_id", "subscriber", "prev_b_num", "weight",
+                                                                 "unix_time")
 
 
 def call_history(spark: SparkSession, root: str) -> DataFrame:

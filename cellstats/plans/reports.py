@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from cellstats.operators.activity import REPORT_COLUMNS, FixedSlot, Slots, cell_activity_report, last_closed_slot
 from cellstats.operators.slots import report_holes
 from cellstats.plans.storage import append_log, completion_rows, read_store, replace_slots
-from cellstats.session import ensure_checkpoint_dir
+from cellstats.session import ensure_checkpoint_dir, materialize
 from cellstats.sources.tables import scan_window
 
 REPORT_SCHEMA = T.StructType([
@@ -87,7 +87,7 @@ def backfill(vlr, sessions, voice, handsets, cells, log: DataFrame, start: _dt.d
     """
     holes = report_holes(log, start, end, step_hours, include_complete=recollect).select("report_time")
     ensure_checkpoint_dir(log.sparkSession)
-    holes = holes.checkpoint()
+    holes = materialize(holes, "holes")
     slots = Slots(hours=step_hours)
     hole_set = F.broadcast(holes)
     lo = start.replace(hour=0, minute=0, second=0, microsecond=0) - _dt.timedelta(hours=step_hours)

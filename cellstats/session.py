@@ -58,3 +58,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
 def work_location(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job under the shared folder."""
     return f"{shared_folder(spark)}/cellstats/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(df, name: str):
+    """Write ``df`` as Parquet to a fresh folder under the shared folder and read it back.
+
+    This cuts the lineage (the plan of the result is one scan), computes ``df`` once,
+    and lets a job survive a lost executor without recomputing what came before.
+    """
+    spark = df.sparkSession
+    path = work_location(spark, f"stage/{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

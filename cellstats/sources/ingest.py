@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cellstats.functions.columns import DECIMAL_LITERAL
 from cellstats.plans.storage import exists, mark_table
-from cellstats.session import ensure_checkpoint_dir
+from cellstats.session import ensure_checkpoint_dir, materialize
 from cellstats.sources.tables import blanks_as_null
 
 _S, _L, _I, _D, _TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
@@ -70,11 +70,11 @@ def append_new(rows: DataFrame, target: str, key: list[str], day_col: str = "loa
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = rows.checkpoint()
+    rows = materialize(rows, "ingest_rows")
     if exists(spark, target):
         days = [r[0] for r in rows.select(day_col).distinct().collect()]
         have = spark.read.parquet(target).filter(F.col(day_col).isin(days)).select(*key, day_col)
-        rows = rows.join(have, [*key, day_col], "left_anti").checkpoint()
+        rows = materialize(rows.join(have, [*key, day_col], "left_anti"), "ingest_new")
     n = rows.count()
     if n:
         rows.repartition(day_col).write.mode("append").partitionBy(day_col).parquet(target)
@@ -150,12 +150,12 @@ def ingest_zero_calls(spark: SparkSession, source: str, target: str, quarantine:
     good, bad = prepare_zero_calls(read_declared(spark, source, ZERO_CALL_SCHEMA))
     _quarantine(bad, quarantine)
     ensure_checkpoint_dir(spark)
-    rows = good.checkpoint()
+    rows = materialize(good, "ingest_rows")
     if exists(spark, target):
         days = [r[0] for r in rows.select("load_day").distinct().collect()]
         have = spark.read.parquet(target).filter(F.col("load_day").isin(days))
         cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(have[k]) for k in ZERO_CALL_SCHEMA.names + ["load_day"]])
-        rows = rows.join(have, cond, "left_anti").checkpoint()
+        rows = materialize(rows.join(have, cond, "left_anti"), "ingest_new")
     n = rows.count()
     if n:
         rows.repartition("load_day").write.mode("append").partitionBy("load_day").parquet(target)
@@ -199,7 +199,7 @@ def ingest_complaints(spark: SparkSession, source: str, target: str, quarantine:
     merged = good
     if exists(spark, target):
         merged = latest_complaints(spark.read.schema(STORED_COMPLAINT_SCHEMA).parquet(target).unionByName(good))
-    merged = merged.checkpoint()
+    merged = materialize(merged, "complaints_merged")
     merged.write.mode("overwrite").parquet(target)
     mark_table(spark, target)
     return merged.count()

@@ -104,3 +104,29 @@ def test_data_report_law(spark, data_dir):
             .filter(F.col("report_time").isNotNull())
             .groupBy("report_time").agg(F.count_distinct("msisdn").alias("d")))
     assert rep.join(subs, "report_time").filter(F.col("s") < F.col("d")).count() == 0
+
+
+@pytest.mark.parametrize("bucket", [7, 60, 100000])
+def test_bucketed_neighbours_equal_plain_windows(spark, bucket):
+    from pyspark.sql import Window
+    from cellstats.plans.sequences import with_neighbours, with_row_number
+    rnd = random.Random(bucket)
+    t0 = dt.datetime(2024, 1, 1)
+    rows = []
+    for i in range(400):
+        key = rnd.choice(["a", "a", "a", "b", "c", None])
+        start = t0 + dt.timedelta(seconds=rnd.randint(0, 900))
+        rt = rnd.choice([1, 2, 11, 17, None])
+        rows.append((i, key, start, rt, f"v{i}"))
+    df = spark.createDataFrame(rows, "id long, k string, t timestamp_ntz, rt int, v string")
+    order = [F.col("t"), F.col("rt").isNull(), F.col("rt"), F.col("id")]
+    got = with_neighbours(df, "k", order, "t", prev={"pv": "v"}, nxt={"nv": "v"}, first_flag="f", last_flag="l",
+                          bucket_seconds=bucket)
+    got = with_row_number(got, "k", order, "t", "rn", bucket_seconds=bucket)
+    w = Window.partitionBy("k").orderBy(*order)
+    want = df.select("id", F.lag("v").over(w).alias("pv"), F.lead("v").over(w).alias("nv"),
+                     F.lag("v").over(w).isNull().alias("f"), F.lead("v").over(w).isNull().alias("l"),
+                     F.row_number().over(w).alias("rn"))
+    g = {r["id"]: (r["pv"], r["nv"], r["f"], r["l"], r["rn"]) for r in got.collect()}
+    x = {r["id"]: (r["pv"], r["nv"], r["f"], r["l"], r["rn"]) for r in want.collect()}
+    assert g == x
