@@ -84,16 +84,24 @@ def feed_slots(vlr: DataFrame, sessions: DataFrame, voice: DataFrame, slots=Slot
     return u.withColumn("report_time", slots.label(F.col("event_time")))
 
 
-def latest_per_subscriber(vlr: DataFrame, slots=Slots()) -> DataFrame:
+def latest_per_subscriber(vlr: DataFrame, slots=Slots(), keep_ties: bool = False) -> DataFrame:
     """Each subscriber's last location record in every slot.
 
     Latest means the greatest ``date_occurrence``, then the greatest ``record_id``;
     a NULL ``msisdn`` is one group.  Redelivered copies are identical, so they cannot
-    change the pick.
+    change the pick.  With ``keep_ties`` every distinct record at the subscriber's
+    latest second is kept instead of one.
     """
     rows = slots.restrict(vlr, "date_occurrence")
-    rows = rows.select(slots.label(F.col("date_occurrence")).alias("report_time"), "msisdn",
-                       F.struct("date_occurrence", "record_id", "imei", "lac", "cellid").alias("r"))
+    label = slots.label(F.col("date_occurrence")).alias("report_time")
+    if keep_ties:
+        cand = rows.select(label, "msisdn", "record_id", "date_occurrence", "imei", "lac", "cellid")
+        last = cand.groupBy("report_time", "msisdn").agg(F.max("date_occurrence").alias("_t")).withColumnRenamed(
+            "msisdn", "_m").withColumnRenamed("report_time", "_r")
+        cond = ((cand["report_time"] == last["_r"]) & cand["msisdn"].eqNullSafe(last["_m"])
+                & (cand["date_occurrence"] == last["_t"]))
+        return cand.join(last, cond, "left_semi").dropDuplicates(["report_time", "msisdn", "record_id"])
+    rows = rows.select(label, "msisdn", F.struct("date_occurrence", "record_id", "imei", "lac", "cellid").alias("r"))
     latest = rows.groupBy("report_time", "msisdn").agg(F.max("r").alias("r"))
     return latest.select("report_time", "msisdn", "r.record_id", "r.date_occurrence", "r.imei", "r.lac", "r.cellid")
 

@@ -185,19 +185,24 @@ def cell_alarm_intervals(cells: DataFrame, alarms: DataFrame, start=None, end=No
     return j.groupBy("thelac", "cellid").agg(F.flatten(F.collect_list("intervals")).alias("intervals"))
 
 
-def in_any_interval(start: Column, end: Column, intervals: Column) -> Column:
-    """Whether ``start`` or ``end`` lies inside one of the intervals (ends included)."""
+def in_any_interval(start: Column, end: Column, intervals: Column, overlap: bool = False) -> Column:
+    """Whether ``start`` or ``end`` lies inside one of the intervals (ends included).
+
+    With ``overlap`` any intersection counts, so an alarm lying wholly inside the call
+    is found too."""
+    if overlap:
+        return F.coalesce(F.exists(intervals, lambda iv: (iv["s"] <= end) & (iv["e"] >= start)), F.lit(False))
     return F.coalesce(F.exists(intervals, lambda iv: start.between(iv["s"], iv["e"]) | end.between(iv["s"], iv["e"])),
                       F.lit(False))
 
 
-def flag_alarms(calls: DataFrame, cells: DataFrame, alarms: DataFrame) -> DataFrame:
+def flag_alarms(calls: DataFrame, cells: DataFrame, alarms: DataFrame, overlap: bool = False) -> DataFrame:
     """``'Авария'`` for a call whose start or end falls inside an alarm on one of its
     sites, else ``'Нет'``.  One row per call; the interval test runs on an array per
     cell, so the join is one-to-one and adds no rows."""
     iv = broadcast_if_small(cell_alarm_intervals(cells, alarms))
     j = calls.select("record_id", "thelac", "cellid", "start", "end").join(iv, ["thelac", "cellid"], "left")
-    flag = in_any_interval(F.col("start"), F.col("end"), F.col("intervals"))
+    flag = in_any_interval(F.col("start"), F.col("end"), F.col("intervals"), overlap)
     return j.select("record_id", F.when(flag, F.lit(ALARM)).otherwise(F.lit(NO_ALARM)).alias("alarms"))
 
 

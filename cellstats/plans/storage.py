@@ -167,13 +167,17 @@ class Policy:
 
     ``period`` is MONTH, DAY, HOUR or MINUTE (``part_gran`` minutes); rows older than
     ``keep_days`` are dropped and rows older than ``move_after_days`` go to the cold
-    location.  A ``None`` limit disables its rule.
+    location.  A ``None`` limit disables its rule.  ``boundary`` says which end of a
+    period is compared with the limit: ``'start'`` (a period goes as soon as it starts
+    before the limit, so rows up to one period younger go with it) or ``'end'`` (only
+    periods that ended before the limit go).
     """
 
     period: str = "DAY"
     part_gran: int = 1
     keep_days: int | None = None
     move_after_days: int | None = None
+    boundary: str = "start"
 
 
 def period_start(ts: Column, policy: Policy) -> Column:
@@ -212,7 +216,28 @@ def write_time_partitioned(df: DataFrame, path: str, ts: str, policy: Policy,
     write_partitions(df.withColumn(label_col, period_label(F.col(ts), policy)), path, label_col)
 
 
+def _period_length(start: _dt.datetime, policy: Policy) -> _dt.timedelta:
+    p = policy.period.upper()
+    if p == "MONTH":
+        nxt = _dt.datetime(start.year + (start.month == 12), start.month % 12 + 1, 1)
+        return nxt - start
+    return {"DAY": _dt.timedelta(days=1), "HOUR": _dt.timedelta(hours=1),
+            "MINUTE": _dt.timedelta(minutes=policy.part_gran)}[p]
+
+
+def _compared(start: Column, policy: Policy) -> Column:
+    """The period bound the limits are compared with."""
+    if policy.boundary == "start":
+        return start
+    p = policy.period.upper()
+    if p == "MONTH":
+        return F.add_months(start.cast("date"), 1).cast("timestamp_ntz")
+    secs = {"DAY": 86400, "HOUR": 3600, "MINUTE": 60 * policy.part_gran}[p]
+    return add_seconds(start, secs)
+
+
 def _action(start: Column, policy: Policy, as_of: _dt.datetime) -> Column:
+    start = _compared(start, policy)
     drop = F.lit(False)
     move = F.lit(False)
     if policy.keep_days is not None:
@@ -243,9 +268,10 @@ def plan_partitions(spark: SparkSession, path: str, policy: Policy, as_of: _dt.d
         except ValueError:
             continue  # the NULL-time folder and foreign folders have no period
         action = "keep"
-        if policy.keep_days is not None and start < as_of - _dt.timedelta(days=policy.keep_days):
+        bound = start if policy.boundary == "start" else start + _period_length(start, policy)
+        if policy.keep_days is not None and bound < as_of - _dt.timedelta(days=policy.keep_days):
             action = "drop"
-        elif policy.move_after_days is not None and start < as_of - _dt.timedelta(days=policy.move_after_days):
+        elif policy.move_after_days is not None and bound < as_of - _dt.timedelta(days=policy.move_after_days):
             action = "archive"
         out.append((label, start, action, folder))
     return out

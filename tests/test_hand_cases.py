@@ -219,3 +219,26 @@ def test_numeric_flags(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(numeric_flag(F.col("v"))).collect()]
     assert got == ["Y", "Y", "Y", "Y", "Y", "Y", "N", "N", "N", "N", "N", "N", "N", "N"]
+
+
+def test_lifecycle_end_boundary_and_overlap_alarms(spark):
+    df = spark.createDataFrame([(dt.datetime(2024, 1, 3, 5),), (dt.datetime(2024, 1, 2, 5),)], "t timestamp_ntz")
+    got = {r["period_start"].day: r["action"] for r in lifecycle_plan(
+        df, "t", Policy("DAY", keep_days=7, boundary="end"), dt.datetime(2024, 1, 10, 12)).collect()}
+    assert got == {2: "drop", 3: "keep"}
+    calls = spark.createDataFrame([(1, 10, 100, ts(100), ts(200))],
+                                  "record_id long, thelac long, cellid long, start timestamp_ntz, end timestamp_ntz")
+    cells = spark.createDataFrame([(5, 10, 100)], "site_id long, lac long, cell_id long")
+    al = spark.createDataFrame([(1, 5, ts(120), ts(150), None)],
+                               "alarm_id long, site_id long, alarm_time_start timestamp_ntz, "
+                               "alarm_time_stop timestamp_ntz, prdv_time_stop_webmap timestamp_ntz")
+    assert history.flag_alarms(calls, cells, al, overlap=True).first()["alarms"] == "Авария"
+
+
+def test_latest_keep_ties(spark):
+    t = dt.datetime(2024, 1, 1, 1)
+    vlr = spark.createDataFrame([(1, t, "a", "i1", 10, 100), (2, t, "a", "i1", 10, 101), (2, t, "a", "i1", 10, 101),
+                                 (3, t - dt.timedelta(minutes=5), "a", "i1", 10, 102)],
+                                "record_id long, date_occurrence timestamp_ntz, msisdn string, imei string, lac long, cellid long")
+    assert {r["cellid"] for r in activity.latest_per_subscriber(vlr, keep_ties=True).collect()} == {100, 101}
+    assert [r["cellid"] for r in activity.latest_per_subscriber(vlr).collect()] == [101]
