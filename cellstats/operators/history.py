@@ -45,7 +45,7 @@ NORMALIZED_COLUMNS = ["record_id", "subscriber", "rec_type", "msc", "msisdn", "c
                       "cause_for_termination"]
 ENRICHED_COLUMNS = NORMALIZED_COLUMNS + ["category", "description_full", "site_id", "latitude", "longitude",
                                         "bs_type", "bs_band", "model", "band"]
-HISTORY_COLUMNS = ["subscriber", "id", "msc", "msisdn", "prev_b_num", "rec_type", "start", "end", "imei", "imsi",
+HISTORY_COLUMNS = ["subscriber", "record_id", "id", "msc", "msisdn", "prev_b_num", "rec_type", "start", "end", "imei", "imsi",
                    "model", "duration", "called_number", "number_c", "cause_for_termination", "thelac", "cellid",
                    "first_lac", "first_cellid", "category", "longitude", "latitude", "site_id", "bs_type", "bs_band",
                    "description_full", "band", "alarms", "problem_desc_short", "problem_desc", "unix_time", "weight"]
