@@ -459,3 +459,11 @@ def table_maintenance(spark: SparkSession, root: str) -> DataFrame:
     configs = {"voice_cdr": (t.voice_cdr, "event_date"), "vlr_records": (t.vlr_records, "date_occurrence"),
                "data_sessions": (t.data_sessions, "open_time")}
     return maintain_tables(spark, configs, base, lifecycle_policy(), LIFECYCLE_AS_OF)
+
+
+# --- traffic ------------------------------------------------------------------------------
+
+def cell_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    from cellstats.operators.traffic import cell_hourly_load as load
+    t = Tables(spark, root)
+    return load(t.voice_cdr, t.clear_codes)
