@@ -34,4 +34,6 @@ def test_time_window_reaches_the_scan(spark, data_dir):
 
 def test_projection_reaches_the_scan(spark, data_dir):
     plan = _plan(q.voice_report(spark, os.path.join(data_dir, "sf0.001")))
-    assert "ReadSchema: struct<record_id:bigint,event_date:timestamp_ntz,rec_type:int,msisdn:string,lac:bigint,cellid:bigint>" in plan
+    scan = [line for line in plan.split("\n") if "FileScan" in line][0]
+    assert "ReadSchema: struct<record_id:bigint,event_date:timestamp_ntz,rec_type:int,msisdn:string,lac:bigint,cellid" in scan
+    assert "exchange_id" not in scan and "calling_imei" not in scan
