@@ -80,7 +80,7 @@ def alarm_call_impact(calls: DataFrame, cells: DataFrame, alarms: DataFrame) ->
     return out.withColumn("alarm_share", F.col("alarm_calls").cast("double") / F.col("calls").cast("double"))
 
 
-def approx_cell_subscribers(vlr: DataFrame, rsd: float = 0.01, exact_below: int = 200) -> DataFrame:
+def approx_cell_subscribers(vlr: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
     """Estimated distinct subscribers per day and cell.
 
     Large groups use HyperLogLog++ (relative error ``rsd``), merged map-side, so a busy
