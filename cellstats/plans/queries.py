@@ -31,29 +31,35 @@ BACKFILL_END = _dt.datetime(2026, 6, 1)
 
 
 def assign_slots(spark: SparkSession, root: str) -> DataFrame:
+    """Every record of the three feeds with its feed name, time and the end of its three-hour slot."""
     t = Tables(spark, root)
     return act.feed_slots(t.vlr_records, t.data_sessions, t.voice_cdr)
 
 
 def latest_per_subscriber(spark: SparkSession, root: str) -> DataFrame:
+    """Each subscriber's last location record in every three-hour slot."""
     return act.latest_per_subscriber(Tables(spark, root).vlr_records)
 
 
 def classify_devices(spark: SparkSession, root: str) -> DataFrame:
+    """Every location record's handset bucket from its type allocation code."""
     t = Tables(spark, root)
     return act.classify_devices(t.vlr_records, t.handsets)
 
 
 def location_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per cell and slot: subscribers last seen there, by device bucket."""
     t = Tables(spark, root)
     return act.location_report(t.vlr_records, t.handsets)
 
 
 def data_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per cell and slot: subscribers whose latest data session opened there."""
     return act.data_report(Tables(spark, root).data_sessions)
 
 
 def voice_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per cell and slot: subscribers whose latest originating or terminating call was there."""
     return act.voice_report(Tables(spark, root).voice_cdr)
 
 
@@ -84,6 +90,7 @@ def slot_completeness(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_holes(spark: SparkSession, root: str) -> DataFrame:
+    """Slots of the span that lack a loaded feed, with the feeds each lacks."""
     return slot_ops.report_holes(Tables(spark, root).task_log, BACKFILL_START, BACKFILL_END, 3)
 
 
@@ -108,23 +115,28 @@ STATUS_VALUE = "FAILED"
 
 
 def monthly_call_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly successful, dropped and zero-duration calls per number and cell."""
     t = Tables(spark, root)
     return mon.monthly_call_stats(t.voice_cdr, t.clear_codes, t.zero_calls)
 
 
 def cell_monthly_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly call quality per cell: callers, call counts, drop rate."""
     return mon.cell_monthly_quality(monthly_call_stats(spark, root))
 
 
 def subscriber_monthly_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly call quality per number across its cells."""
     return mon.subscriber_monthly_profile(monthly_call_stats(spark, root))
 
 
 def month_readiness(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and preparation field: days not marked Ok, and whether the month is ready."""
     return mon.month_readiness(Tables(spark, root).task_log)
 
 
 def task_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per report name over the span: rows, rows not done, rows that failed."""
     return mon.status_summary(Tables(spark, root).task_log, STATUS_START, STATUS_END, STATUS_VALUE)
 
 
@@ -151,37 +163,44 @@ def _norm(t: Tables) -> DataFrame:
 
 
 def normalize_cdr(spark: SparkSession, root: str) -> DataFrame:
+    """Raw voice records as calls: parties, identifiers, duration, cell, start and end by record type."""
     return _norm(Tables(spark, root)).select(hist.NORMALIZED_COLUMNS)
 
 
 def drop_switch_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Calls without the second switch's copy and without routing-prefix numbers."""
     return hist.drop_switch_duplicates(_norm(Tables(spark, root))).select(hist.NORMALIZED_COLUMNS)
 
 
 def enrich_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Calls with clear-code text, serving site and handset model, and display defaults."""
     t = Tables(spark, root)
     calls = hist.drop_switch_duplicates(_norm(t))
     return hist.enrich_calls(calls, t.clear_codes, t.cell_sites, t.handsets).select(hist.ENRICHED_COLUMNS)
 
 
 def flag_alarms(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each call started or ended during an alarm on its site."""
     t = Tables(spark, root)
     return hist.flag_alarms(_norm(t), t.cell_sites, t.site_alarms)
 
 
 def attach_site_problems(spark: SparkSession, root: str) -> DataFrame:
+    """The serving site's known problem for each call."""
     t = Tables(spark, root)
     out = hist.attach_site_problems(_norm(t), t.cell_sites, t.problem_dict)
     return out.select("record_id", "problem_index", "problem_desc_short", "problem_desc")
 
 
 def collapse_call_legs(spark: SparkSession, root: str) -> DataFrame:
+    """One record per call start; extra legs and repeated failures removed."""
     t = Tables(spark, root)
     kept = hist.collapse_call_legs(hist.drop_switch_duplicates(_norm(t)))
     return kept.select("record_id", "subscriber", "rec_type", "start", "end", "duration")
 
 
 def call_sequence_features(spark: SparkSession, root: str) -> DataFrame:
+    """Previous counterpart, idle gap and epoch seconds of every kept call."""
     t = Tables(spark, root)
     kept = hist.collapse_call_legs(hist.drop_switch_duplicates(_norm(t)))
     ensure_checkpoint_dir(spark)
@@ -190,6 +209,7 @@ def call_sequence_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def call_history(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned, enriched call history of every subscriber over the span."""
     t = Tables(spark, root)
     return hist.call_history(t.voice_cdr, t.clear_codes, t.cell_sites, t.handsets, t.site_alarms, t.problem_dict,
                              HISTORY_START, HISTORY_END)
@@ -213,6 +233,7 @@ def subscriber_call_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def masked_call_history(spark: SparkSession, root: str) -> DataFrame:
+    """The call history with every phone-number column masked for export."""
     from cellstats.operators.hygiene import mask_numbers
     return mask_numbers(call_history(spark, root), ["subscriber", "msisdn", "prev_b_num", "called_number", "number_c"])
 
@@ -223,6 +244,7 @@ REVEAL_NUMBER = "76000001000"
 
 
 def mask_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Voice party numbers masked in their last three characters, one service number revealed."""
     from cellstats.operators.hygiene import mask_numbers as mask
     v = Tables(spark, root).voice_cdr.select("record_id", "msisdn", "calling_number", "called_number")
     return mask(v.dropDuplicates(["record_id"]), ["msisdn", "calling_number", "called_number"], reveal=REVEAL_NUMBER)
@@ -240,6 +262,7 @@ def validate_numeric(spark: SparkSession, root: str) -> DataFrame:
 
 
 def numeric_column_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, empty and invalid values of text columns that should hold numbers."""
     from cellstats.operators.hygiene import numeric_column_profile as profile
     t = Tables(spark, root)
     return profile({"complaints": (t.complaints, ["latitude", "longitude"]),
@@ -247,34 +270,40 @@ def numeric_column_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unknown_cell_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed: records with a missing or unlisted cell."""
     from cellstats.operators.audits import unknown_cell_audit as audit
     t = Tables(spark, root)
     return audit(t.vlr_records, t.data_sessions, t.voice_cdr, t.zero_calls, t.cell_sites)
 
 
 def unknown_tac_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Handset codes seen in the location feed but missing from the handset table."""
     from cellstats.operators.audits import unknown_tac_audit as audit
     t = Tables(spark, root)
     return audit(t.vlr_records, t.handsets)
 
 
 def cell_key_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Cells listed more than once in the cell table."""
     from cellstats.operators.audits import cell_key_audit as audit
     return audit(Tables(spark, root).cell_sites)
 
 
 def alarm_call_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Per site and day: calls served and calls during an alarm on the site."""
     from cellstats.operators.audits import alarm_call_impact as impact
     t = Tables(spark, root)
     return impact(_norm(t), t.cell_sites, t.site_alarms)
 
 
 def approx_cell_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct subscribers per day and cell, for long-period dashboards."""
     from cellstats.operators.audits import approx_cell_subscribers as approx
     return approx(Tables(spark, root).vlr_records)
 
 
 def late_row_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Per feed and slot: records that arrived after the slot's report was built."""
     from cellstats.operators.audits import late_row_audit as audit
     t = Tables(spark, root)
     return audit({"location": (t.vlr_records, "date_occurrence"), "data": (t.data_sessions, "open_time"),
@@ -282,6 +311,7 @@ def late_row_audit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def masked_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly call statistics with numbers masked for export."""
     from cellstats.operators.hygiene import mask_numbers as mask
     return mask(monthly_call_stats(spark, root), ["msisdn"])
 
@@ -294,24 +324,28 @@ WINDOW_END = _dt.datetime(2026, 6, 1)
 
 
 def match_sectors(spark: SparkSession, root: str) -> DataFrame:
+    """Every complaint paired with the sectors whose coverage reaches it (as of the start of June)."""
     from cellstats.operators import geo
     t = Tables(spark, root)
     return geo.match_sectors(t.complaints, t.cell_sites, CLUSTER_AS_OF)
 
 
 def match_sectors_window(spark: SparkSession, root: str) -> DataFrame:
+    """May's unassigned complaints paired with covering sectors (capped radius, full beam)."""
     from cellstats.operators import geo
     t = Tables(spark, root)
     return geo.match_sectors_window(t.complaints, t.cell_sites, None, WINDOW_START, WINDOW_END)
 
 
 def site_priority(spark: SparkSession, root: str) -> DataFrame:
+    """The highest map-grid priority of each short-id site."""
     from cellstats.operators import geo
     t = Tables(spark, root)
     return geo.site_priority(t.cell_sites, t.map_grid)
 
 
 def site_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Complaint scores of every matched site, times its grid priority."""
     from cellstats.operators import geo
     t = Tables(spark, root)
     return geo.site_scores(geo.match_sectors(t.complaints, t.cell_sites, CLUSTER_AS_OF),
@@ -319,6 +353,7 @@ def site_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def site_scores_as_of(spark: SparkSession, root: str) -> DataFrame:
+    """Window site scores as of the window end, one sector per site and complaint."""
     from cellstats.operators import geo
     t = Tables(spark, root)
     m = geo.match_sectors_window(t.complaints, t.cell_sites, None, WINDOW_START, WINDOW_END)
@@ -326,6 +361,7 @@ def site_scores_as_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_best_site(spark: SparkSession, root: str) -> DataFrame:
+    """Every complaint with its top-scoring covering site."""
     from cellstats.operators import geo
     t = Tables(spark, root)
     m = geo.match_sectors(t.complaints, t.cell_sites, CLUSTER_AS_OF)
@@ -333,6 +369,7 @@ def assign_best_site(spark: SparkSession, root: str) -> DataFrame:
 
 
 def assign_hotspots(spark: SparkSession, root: str) -> DataFrame:
+    """May's complaints whose best score is above the 90th percentile of best scores."""
     from cellstats.operators import geo
     t = Tables(spark, root)
     m = geo.match_sectors_window(t.complaints, t.cell_sites, None, WINDOW_START, WINDOW_END)
@@ -341,6 +378,7 @@ def assign_hotspots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_hotspot_threshold(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate hotspot cut-off for May with the number of matched complaints."""
     from cellstats.operators import geo
     t = Tables(spark, root)
     m = geo.match_sectors_window(t.complaints, t.cell_sites, None, WINDOW_START, WINDOW_END)
@@ -348,11 +386,13 @@ def approx_hotspot_threshold(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_complaint_sites(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty sites with the highest complaint scores."""
     from cellstats.operators import geo
     return geo.top_sites(site_scores(spark, root), 20)
 
 
 def complaint_clustering(spark: SparkSession, root: str) -> DataFrame:
+    """Full rebuild of complaint clusters; writes matches, scores and assignments."""
     from cellstats.plans.clustering import rebuild_clusters
     t = Tables(spark, root)
     base = work_location(spark, "complaint_clustering")
@@ -360,6 +400,7 @@ def complaint_clustering(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complaint_cluster_increment(spark: SparkSession, root: str) -> DataFrame:
+    """One incremental clustering round over May, appended to an assignment table."""
     from cellstats.plans.clustering import cluster_round
     t = Tables(spark, root)
     base = work_location(spark, "complaint_cluster_increment")
@@ -385,6 +426,7 @@ def _ingest(spark: SparkSession, root: str, table: str, loader, columns) -> Data
 
 
 def ingest_voice_cdr(spark: SparkSession, root: str) -> DataFrame:
+    """Batch load of voice records into day partitions, with quarantine."""
     from cellstats.sources import ingest
     return _ingest(spark, root, "voice_cdr", ingest.ingest_voice_cdr,
                    ["record_id", "event_date", "rec_type", "msisdn", "calling_number", "called_number",
@@ -392,24 +434,28 @@ def ingest_voice_cdr(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_vlr_records(spark: SparkSession, root: str) -> DataFrame:
+    """Batch load of location records into day partitions, with quarantine."""
     from cellstats.sources import ingest
     return _ingest(spark, root, "vlr_records", ingest.ingest_vlr_records,
                    ["record_id", "date_occurrence", "msisdn", "imei", "lac", "cellid", "load_day"])
 
 
 def ingest_data_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Batch load of data sessions into day partitions, with quarantine."""
     from cellstats.sources import ingest
     return _ingest(spark, root, "data_sessions", ingest.ingest_data_sessions,
                    ["record_id", "open_time", "msisdn", "lac", "cellid", "load_day"])
 
 
 def ingest_zero_calls(spark: SparkSession, root: str) -> DataFrame:
+    """Batch load of zero-duration calls into day partitions."""
     from cellstats.sources import ingest
     return _ingest(spark, root, "zero_calls", ingest.ingest_zero_calls,
                    ["call_start_time", "direction_number", "a_lac", "cell_id", "load_day"])
 
 
 def ingest_complaints(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert of complaints with parsed coordinates by inquiry id, with quarantine."""
     from cellstats.sources import ingest
     from cellstats.sources.tables import table_path
     base = work_location(spark, "ingest_complaints")
@@ -447,6 +493,7 @@ def write_time_partitioned(spark: SparkSession, root: str) -> DataFrame:
 
 
 def lifecycle_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Daily periods of the voice table with their rows and retention or archive action."""
     from cellstats.plans.storage import lifecycle_plan as plan
     return plan(Tables(spark, root).voice_cdr, "event_date", lifecycle_policy(), LIFECYCLE_AS_OF)
 
@@ -464,6 +511,7 @@ def table_maintenance(spark: SparkSession, root: str) -> DataFrame:
 # --- traffic ------------------------------------------------------------------------------
 
 def cell_hourly_load(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly voice load per cell: calls, dropped calls, callers, minutes."""
     from cellstats.operators.traffic import cell_hourly_load as load
     t = Tables(spark, root)
     return load(t.voice_cdr, t.clear_codes)
