@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellstats.functions.columns import day_start, seconds_between, tac_of
-from cellstats.operators.history import alarm_intervals, in_any_interval
+from cellstats.operators.history import ALARM, alarm_intervals, with_alarm_flag
 from cellstats.plans.joins import broadcast_if_small
 
 
@@ -68,13 +68,13 @@ def alarm_call_impact(calls: DataFrame, cells: DataFrame, alarms: DataFrame) ->
     """Per site and day of call start: calls served and calls during an alarm on the site.
 
     A call belongs to every distinct site listing its cell.  Alarm intervals are kept
-    as one array per site, so the flag is a one-to-one lookup.
+    as one array per site and day, so the flag is a one-to-one lookup.
     """
     sites = broadcast_if_small(cells.select(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid"),
                                             "site_id").distinct())
     cs = calls.select("record_id", "thelac", "cellid", "start", "end").join(sites, ["thelac", "cellid"], "inner")
-    cs = cs.join(broadcast_if_small(alarm_intervals(alarms)), "site_id", "left")
-    flag = in_any_interval(F.col("start"), F.col("end"), F.col("intervals"))
+    cs = with_alarm_flag(cs, alarm_intervals(alarms), ["site_id"])
+    flag = F.col("alarms") == ALARM
     out = cs.groupBy("site_id", F.to_date("start").alias("day")).agg(
         F.count(F.lit(1)).alias("calls"), F.count_if(flag).alias("alarm_calls"))
     return out.withColumn("alarm_share", F.col("alarm_calls").cast("double") / F.col("calls").cast("double"))

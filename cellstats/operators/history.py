@@ -158,11 +158,13 @@ def enrich_calls(calls: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
 
 
 def alarm_intervals(alarms: DataFrame, start=None, end=None) -> DataFrame:
-    """Per site, the array of its alarm intervals ``[alarm_time_start, stop]``.
+    """Per site and day, the intervals ``[alarm_time_start, stop]`` of the site's alarms
+    that cover that day.
 
     The stop is ``alarm_time_stop``, else the forecast stop; an alarm with neither
-    never matches and is left out.  Redelivered alarms count once.  With a time range,
-    only alarms overlapping it are kept, which bounds the table for a history window.
+    never matches and is left out.  Redelivered alarms count once.  Keying by day keeps
+    every array bounded by one site's alarms of one day, however many alarms a site
+    has overall.  With a time range, only alarms overlapping it are kept.
     """
     a = alarms
     # Copies are identical, so the time filters can run before de-duplication and reach the scan.
@@ -174,15 +176,16 @@ def alarm_intervals(alarms: DataFrame, start=None, end=None) -> DataFrame:
          .dropDuplicates(["alarm_id"])
          .select("site_id", F.col("alarm_time_start").alias("s"),
                  F.coalesce("alarm_time_stop", "prdv_time_stop_webmap").alias("e"))
-         .filter(F.col("e").isNotNull()))
-    return a.groupBy("site_id").agg(F.collect_list(F.struct("s", "e")).alias("intervals"))
+         .filter(F.col("e").isNotNull() & (F.col("e") >= F.col("s"))))
+    a = a.withColumn("day", F.explode(F.sequence(F.to_date("s"), F.to_date("e"))))
+    return a.groupBy("site_id", "day").agg(F.collect_list(F.struct("s", "e")).alias("intervals"))
 
 
 def cell_alarm_intervals(cells: DataFrame, alarms: DataFrame, start=None, end=None) -> DataFrame:
-    """Per listed cell ``(thelac, cellid)``, the alarm intervals of all its sites."""
+    """Per listed cell ``(thelac, cellid)`` and day, the alarm intervals of all its sites."""
     cs = cells.select(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid"), "site_id").distinct()
     j = cs.join(alarm_intervals(alarms, start, end), on="site_id", how="inner")
-    return j.groupBy("thelac", "cellid").agg(F.flatten(F.collect_list("intervals")).alias("intervals"))
+    return j.groupBy("thelac", "cellid", "day").agg(F.flatten(F.collect_list("intervals")).alias("intervals"))
 
 
 def in_any_interval(start: Column, end: Column, intervals: Column, overlap: bool = False) -> Column:
@@ -196,14 +199,42 @@ def in_any_interval(start: Column, end: Column, intervals: Column, overlap: bool
                       F.lit(False))
 
 
+def with_alarm_flag(calls: DataFrame, day_intervals: DataFrame, keys: list[str], out: str = "alarms",
+                    overlap: bool = False) -> DataFrame:
+    """Add ``out`` ('Авария'/'Нет') from per-(key, day) alarm intervals.
+
+    An alarm holding the call's start covers the start's day, one holding its end
+    covers the end's day, so the two days' arrays decide; both lookups are one-to-one
+    joins and add no rows.  With ``overlap`` an alarm inside a call that spans more
+    than two days is only found on those two days.
+    """
+    iv = broadcast_if_small(day_intervals)
+    a = iv.select(*[F.col(k).alias(f"_a{k}") for k in keys], F.col("day").alias("_aday"), F.col("intervals").alias("_ia"))
+    b = iv.select(*[F.col(k).alias(f"_b{k}") for k in keys], F.col("day").alias("_bday"), F.col("intervals").alias("_ib"))
+    c = calls.withColumn("_ds", F.to_date("start")).withColumn("_de", F.to_date("end"))
+    ca = [c[k] == a[f"_a{k}"] for k in keys] + [c["_ds"] == a["_aday"]]
+    c = c.join(a, _all(ca), "left")
+    cb = [c[k] == b[f"_b{k}"] for k in keys] + [c["_de"] == b["_bday"]]
+    c = c.join(b, _all(cb), "left")
+    hit = (in_any_interval(F.col("start"), F.col("end"), F.col("_ia"), overlap)
+           | in_any_interval(F.col("start"), F.col("end"), F.col("_ib"), overlap))
+    c = c.withColumn(out, F.when(hit, F.lit(ALARM)).otherwise(F.lit(NO_ALARM)))
+    return c.drop("_ds", "_de", "_ia", "_ib", "_aday", "_bday", *[f"_a{k}" for k in keys], *[f"_b{k}" for k in keys])
+
+
+def _all(conds):
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
+
+
 def flag_alarms(calls: DataFrame, cells: DataFrame, alarms: DataFrame, overlap: bool = False) -> DataFrame:
     """``'Авария'`` for a call whose start or end falls inside an alarm on one of its
-    sites, else ``'Нет'``.  One row per call; the interval test runs on an array per
-    cell, so the join is one-to-one and adds no rows."""
-    iv = broadcast_if_small(cell_alarm_intervals(cells, alarms))
-    j = calls.select("record_id", "thelac", "cellid", "start", "end").join(iv, ["thelac", "cellid"], "left")
-    flag = in_any_interval(F.col("start"), F.col("end"), F.col("intervals"), overlap)
-    return j.select("record_id", F.when(flag, F.lit(ALARM)).otherwise(F.lit(NO_ALARM)).alias("alarms"))
+    sites, else ``'Нет'``.  One row per call."""
+    c = calls.select("record_id", "thelac", "cellid", "start", "end")
+    flagged = with_alarm_flag(c, cell_alarm_intervals(cells, alarms), ["thelac", "cellid"], overlap=overlap)
+    return flagged.select("record_id", "alarms")
 
 
 # --- site problems ------------------------------------------------------------------------
@@ -298,10 +329,7 @@ def call_history(voice: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
     calls = normalize_cdr(v)
     calls = drop_switch_duplicates(calls)
     calls = enrich_calls(calls, clear_codes, cells, handsets, one_listing=True)
-    iv = broadcast_if_small(alarm_intervals(alarms, start, end))
-    calls = calls.join(iv, "site_id", "left")
-    calls = calls.withColumn("alarms", F.when(in_any_interval(F.col("start"), F.col("end"), F.col("intervals")),
-                                              F.lit(ALARM)).otherwise(F.lit(NO_ALARM))).drop("intervals")
+    calls = with_alarm_flag(calls, alarm_intervals(alarms, start, end), ["site_id"])
     calls = attach_site_problems(calls, cells, problem_dict)
     calls = with_row_number(calls, "subscriber", _start_order(), "start", "id")
     # Cut the lineage at the stage boundaries: the plan stays small, and a lost executor

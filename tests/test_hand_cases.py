@@ -242,3 +242,20 @@ def test_latest_keep_ties(spark):
                                 "record_id long, date_occurrence timestamp_ntz, msisdn string, imei string, lac long, cellid long")
     assert {r["cellid"] for r in activity.latest_per_subscriber(vlr, keep_ties=True).collect()} == {100, 101}
     assert [r["cellid"] for r in activity.latest_per_subscriber(vlr).collect()] == [101]
+
+
+def test_alarm_spanning_days_and_call_crossing_midnight(spark):
+    day = dt.datetime(2024, 1, 1)
+    calls = spark.createDataFrame(
+        [(1, 10, 100, day + dt.timedelta(hours=23, minutes=59), day + dt.timedelta(days=1, minutes=1)),
+         (2, 10, 100, day + dt.timedelta(days=2, hours=5), day + dt.timedelta(days=2, hours=5, minutes=1)),
+         (3, 10, 100, day + dt.timedelta(days=5), day + dt.timedelta(days=5, minutes=1))],
+        "record_id long, thelac long, cellid long, start timestamp_ntz, end timestamp_ntz")
+    cells = spark.createDataFrame([(5, 10, 100)], "site_id long, lac long, cell_id long")
+    al = spark.createDataFrame(
+        [(1, 5, day + dt.timedelta(days=1), day + dt.timedelta(days=3), None),      # covers the end of call 1, call 2
+         (1, 5, day + dt.timedelta(days=1), day + dt.timedelta(days=3), None)],     # redelivered copy
+        "alarm_id long, site_id long, alarm_time_start timestamp_ntz, alarm_time_stop timestamp_ntz, "
+        "prdv_time_stop_webmap timestamp_ntz")
+    got = {r["record_id"]: r["alarms"] for r in history.flag_alarms(calls, cells, al).collect()}
+    assert got == {1: "Авария", 2: "Авария", 3: "Нет"}
