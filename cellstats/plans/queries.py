@@ -68,7 +68,9 @@ def cell_activity_report(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     base = work_location(spark, "cell_activity_report")
     store, log_path = f"{base}/report", f"{base}/task_log"
-    reports.build_report(t.vlr_records, t.data_sessions, t.voice_cdr, t.handsets, t.cell_sites, store, log_path)
+    start, end = reports.feed_time_range(t.vlr_records, t.data_sessions, t.voice_cdr)
+    reports.build_report(t.vlr_records, t.data_sessions, t.voice_cdr, t.handsets, t.cell_sites, store, log_path,
+                         start, end)
     return reports.read_report(spark, store)
 
 

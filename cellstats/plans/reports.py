@@ -37,6 +37,21 @@ def _feeds_in_range(vlr, sessions, voice, start, end):
             scan_window(voice, "event_date", start, end))
 
 
+def feed_time_range(vlr: DataFrame, sessions: DataFrame, voice: DataFrame):
+    """``[first, last + 1 s)`` over the three feeds' times (a scan of the time columns only)."""
+    parts = [vlr.select(F.col("date_occurrence").alias("t")), sessions.select(F.col("open_time").alias("t")),
+             voice.select(F.col("event_date").alias("t"))]
+    lo, hi = [], []
+    for p in parts:
+        r = p.agg(F.min("t"), F.max("t")).first()
+        if r[0] is not None:
+            lo.append(r[0])
+            hi.append(r[1])
+    if not lo:
+        return None, None
+    return min(lo), max(hi) + _dt.timedelta(seconds=1)
+
+
 def slots_in_range(spark: SparkSession, start: _dt.datetime, end: _dt.datetime, hours: int = 3) -> DataFrame:
     """Ends of the midnight-aligned slots whose window overlaps ``[start, end)``."""
     first = start.replace(hour=(start.hour // hours) * hours, minute=0, second=0, microsecond=0)
