@@ -260,7 +260,8 @@ def attach_site_problems(calls: DataFrame, cells: DataFrame, problem_dict: DataF
 # --- legs and sequence --------------------------------------------------------------------
 
 
-def collapse_call_legs(calls: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def collapse_call_legs(calls: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                       number_as: str | None = None) -> DataFrame:
     """Keep one record per call start; remove extra legs (types 11, 12) and repeated
     failures (type 17) that follow the previous call within seconds.
 
@@ -269,14 +270,15 @@ def collapse_call_legs(calls: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SE
     the row's own value at the edges and taken before anything is removed.  The
     predicate keeps SQL's three-valued logic, so a NULL type that meets a gap test goes.
     Neighbours are found per subscriber and hour bucket (see ``plans.sequences``), so a
-    subscriber with a huge history is spread over many tasks.
+    subscriber with a huge history is spread over many tasks.  ``number_as`` names a
+    column that numbers each subscriber's rows in start order before removal.
     """
     same_start = Window.partitionBy("subscriber", "start").orderBy(F.col("rec_type").asc_nulls_last())
     c = calls.withColumn("_rank", F.rank().over(same_start))
     c = with_neighbours(c, "subscriber", _end_order(), "end", prev={"_prev_end": "end"},
                         bucket_seconds=bucket_seconds)
     c = with_neighbours(c, "subscriber", _start_order(), "start", nxt={"_next_start": "start"}, first_flag="_first",
-                        bucket_seconds=bucket_seconds)
+                        row_number=number_as, bucket_seconds=bucket_seconds)
     c = (c.withColumn("_prev_end", F.coalesce(F.col("_prev_end"), F.col("end")))
          .withColumn("_next_start", F.coalesce(F.col("_next_start"), F.col("start"))))
     gap_prev = seconds_between(F.col("_prev_end"), F.col("start"))
@@ -331,10 +333,8 @@ def call_history(voice: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
     calls = enrich_calls(calls, clear_codes, cells, handsets, one_listing=True)
     calls = with_alarm_flag(calls, alarm_intervals(alarms, start, end), ["site_id"])
     calls = attach_site_problems(calls, cells, problem_dict)
-    calls = with_row_number(calls, "subscriber", _start_order(), "start", "id")
-    # Cut the lineage at the stage boundaries: the plan stays small, and a lost executor
-    # only recomputes from the last checkpoint in the shared folder.
-    ensure_checkpoint_dir(voice.sparkSession)
-    calls = materialize(collapse_call_legs(materialize(calls, "history_calls")), "history_kept")
+    # Cut the lineage around the ordered passes: the plan stays small, and a lost
+    # executor only recomputes from the last stage table in the shared folder.
+    calls = materialize(collapse_call_legs(materialize(calls, "history_calls"), number_as="id"), "history_kept")
     calls = call_sequence_features(calls)
     return calls.select(HISTORY_COLUMNS).sortWithinPartitions("subscriber", "start", "id")

@@ -37,10 +37,12 @@ def _join_summary(d: DataFrame, summary: DataFrame, key: str) -> DataFrame:
 def with_neighbours(df: DataFrame, key: str, order: list[Column], time_col: str,
                     prev: dict[str, str] | None = None, nxt: dict[str, str] | None = None,
                     first_flag: str | None = None, last_flag: str | None = None,
+                    row_number: str | None = None,
                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add the previous row's values (``prev``: output -> source column) and the next
     row's values (``nxt``) in the per-key order; NULL where there is no such row.
-    ``first_flag``/``last_flag`` name boolean columns marking the key's first/last row."""
+    ``first_flag``/``last_flag`` name boolean columns marking the key's first/last row;
+    ``row_number`` names a column numbering the key's rows in order from 1."""
     prev, nxt = prev or {}, nxt or {}
     base = df.withColumn(_B, floor_time(F.col(time_col), bucket_seconds))
     w = Window.partitionBy(key, _B).orderBy(*order)
@@ -53,11 +55,19 @@ def with_neighbours(df: DataFrame, key: str, order: list[Column], time_col: str,
     order_key = F.struct(*[o.alias(f"_k{i}") for i, o in enumerate(order)])
     last_vals = F.struct(F.lit(1).alias("_x"), *[F.col(src).alias(out) for out, src in prev.items()])
     first_vals = F.struct(F.lit(1).alias("_x"), *[F.col(src).alias(out) for out, src in nxt.items()])
+    if row_number:
+        d = d.withColumn("_seq_rn", F.row_number().over(w))
     summary = base.groupBy(key, _B).agg(F.max_by(last_vals, order_key).alias("_seq_last"),
-                                        F.min_by(first_vals, order_key).alias("_seq_first"))
+                                        F.min_by(first_vals, order_key).alias("_seq_first"),
+                                        F.count(F.lit(1)).alias("_seq_n"))
     sw = Window.partitionBy(key).orderBy(_B)
-    summary = summary.select(key, _B, F.lag("_seq_last", 1).over(sw).alias("_seq_prev"), F.lead("_seq_first", 1).over(sw).alias("_seq_next"))
+    before = sw.rowsBetween(Window.unboundedPreceding, -1)
+    summary = summary.select(key, _B, F.lag("_seq_last", 1).over(sw).alias("_seq_prev"),
+                             F.lead("_seq_first", 1).over(sw).alias("_seq_next"),
+                             F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_off"))
     d = _join_summary(d, summary, key)
+    if row_number:
+        d = d.withColumn(row_number, (F.col("_seq_rn") + F.col("_seq_off")).cast("int")).drop("_seq_rn")
     for out in prev:
         d = d.withColumn(out, F.when(F.col("_seq_no_prev"), F.col("_seq_prev")[out]).otherwise(F.col(out)))
     for out in nxt:
@@ -66,7 +76,7 @@ def with_neighbours(df: DataFrame, key: str, order: list[Column], time_col: str,
         d = d.withColumn(first_flag, F.col("_seq_no_prev") & F.col("_seq_prev").isNull())
     if last_flag:
         d = d.withColumn(last_flag, F.col("_seq_no_next") & F.col("_seq_next").isNull())
-    return d.drop("_seq_no_prev", "_seq_no_next", "_seq_prev", "_seq_next", _B)
+    return d.drop("_seq_no_prev", "_seq_no_next", "_seq_prev", "_seq_next", "_seq_off", _B)
 
 
 def with_row_number(df: DataFrame, key: str, order: list[Column], time_col: str, out: str,

@@ -121,8 +121,9 @@ def test_bucketed_neighbours_equal_plain_windows(spark, bucket):
     df = spark.createDataFrame(rows, "id long, k string, t timestamp_ntz, rt int, v string")
     order = [F.col("t"), F.col("rt").isNull(), F.col("rt"), F.col("id")]
     got = with_neighbours(df, "k", order, "t", prev={"pv": "v"}, nxt={"nv": "v"}, first_flag="f", last_flag="l",
-                          bucket_seconds=bucket)
-    got = with_row_number(got, "k", order, "t", "rn", bucket_seconds=bucket)
+                          row_number="rn", bucket_seconds=bucket)
+    got = with_row_number(got.withColumnRenamed("rn", "rn1"), "k", order, "t", "rn", bucket_seconds=bucket)
+    assert got.filter(F.col("rn") != F.col("rn1")).count() == 0
     w = Window.partitionBy("k").orderBy(*order)
     want = df.select("id", F.lag("v").over(w).alias("pv"), F.lead("v").over(w).alias("nv"),
                      F.lag("v").over(w).isNull().alias("f"), F.lead("v").over(w).isNull().alias("l"),
