@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstats.functions.columns import day_start, seconds_between, tac_of
+from cellstats.functions.columns import seconds_between, tac_of
 from cellstats.operators.history import ALARM, alarm_intervals, with_alarm_flag
 from cellstats.plans.joins import broadcast_if_small
 
@@ -151,6 +151,3 @@ def late_row_audit(feeds: dict[str, tuple[DataFrame, str]], log: DataFrame, hour
                                                 .alias("max_delay_seconds"))
             .filter(F.col("late_rows") > 0))
 
-
-__all__ = ["unknown_cell_audit", "unknown_tac_audit", "cell_key_audit", "alarm_call_impact",
-           "approx_cell_subscribers", "arrival_order", "late_row_audit", "day_start"]

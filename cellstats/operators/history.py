@@ -27,8 +27,8 @@ from pyspark.sql import functions as F
 from cellstats.functions.columns import (add_seconds, epoch_seconds, ntz, seconds_between, strip_leading_seven,
                                          tac_of)
 from cellstats.plans.joins import broadcast_if_small
-from cellstats.plans.sequences import DEFAULT_BUCKET_SECONDS, with_neighbours, with_row_number
-from cellstats.session import ensure_checkpoint_dir, materialize
+from cellstats.plans.sequences import DEFAULT_BUCKET_SECONDS, with_neighbours
+from cellstats.session import materialize
 from cellstats.sources.tables import blanks_as_null, scan_window
 
 # Display defaults applied after the lookups.

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cellstats.operators.activity import REPORT_COLUMNS, FixedSlot, Slots, cell_activity_report, last_closed_slot
+from cellstats.operators.activity import REPORT_COLUMNS, Slots, cell_activity_report, last_closed_slot
 from cellstats.operators.slots import report_holes
 from cellstats.plans.storage import append_log, completion_rows, read_store, replace_slots
 from cellstats.session import ensure_checkpoint_dir, materialize
@@ -116,5 +116,3 @@ def backfill(vlr, sessions, voice, handsets, cells, log: DataFrame, start: _dt.d
         append_log(completion_rows(holes), log_path)
     return summary
 
-
-__all__ = ["REPORT_SCHEMA", "read_report", "build_report", "build_latest_slot", "backfill", "FixedSlot"]

@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from cellstats.functions.columns import ntz, slot_end
 from cellstats.operators.activity import cell_activity_report
-from cellstats.plans.storage import exists, replace_slots
+from cellstats.plans.storage import replace_slots
 from cellstats.sources.ingest import SESSION_SCHEMA, VLR_SCHEMA, VOICE_SCHEMA
 
 FEEDS = ("location", "data", "voice")
@@ -148,5 +148,3 @@ def stream_cell_activity(spark: SparkSession, sources: dict[str, str], handsets:
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start()
 
-
-__all__ = ["stream_cell_activity", "SlotEmitter", "feed_stream", "LANDING_SCHEMA", "ntz", "exists"]
