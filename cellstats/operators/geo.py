@@ -323,8 +323,11 @@ def approx_threshold(matches: DataFrame, scores: DataFrame, q: float = HOTSPOT_Q
 def top_sites(scores: DataFrame, k: int = 20) -> DataFrame:
     """The ``k`` sites with the highest score (ties: lowest site id), ranked 1..k.
 
-    Spark takes the top ``k`` of each partition and merges them, so no global sort runs.
+    Spark takes the top ``k`` of each partition and merges them, so no global sort runs;
+    the ranks come from one sorted array of at most ``k`` rows.
     """
     top = scores.filter(F.col("e").isNotNull()).orderBy(F.col("e").desc(), F.col("site_id").asc()).limit(k)
-    w = Window.orderBy(F.col("e").desc(), F.col("site_id").asc())
-    return top.select(F.row_number().over(w).alias("rank"), "site_id", "e", "inquiries")
+    ranked = top.agg(F.array_sort(F.collect_list(F.struct((-F.col("e")).alias("k0"), F.col("site_id").alias("k1"),
+                                                          "site_id", "e", "inquiries"))).alias("a"))
+    out = ranked.select(F.posexplode("a").alias("pos", "r"))
+    return out.select((F.col("pos") + 1).cast("int").alias("rank"), "r.site_id", "r.e", "r.inquiries")
