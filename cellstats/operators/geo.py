@@ -58,8 +58,8 @@ def sector_tiles(sectors: DataFrame, radius: Column, tile: float = DEFAULT_TILE_
     r = radius / F.lit(EARTH_RADIUS_KM)  # angular radius, radians
     dlat = F.degrees(r) * F.lit(1.01) + F.lit(1e-9)
     lat_rad = F.radians(F.col("latitude"))
-    ratio = F.sin(r) / F.cos(lat_rad)
-    full = ratio >= F.lit(0.999)
+    ratio = F.try_divide(F.sin(r), F.cos(lat_rad))
+    full = F.coalesce(ratio >= F.lit(0.999), F.lit(True)) | (F.abs(F.col("latitude")) >= F.lit(89.999))
     dlon = F.when(full, F.lit(180.0)).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) * F.lit(1.01)
                                                  + F.lit(1e-9))
     lat_lo = F.floor((F.col("latitude") - dlat) / tile).cast("bigint")
@@ -174,7 +174,8 @@ def site_scores_as_of(matches: DataFrame, assigned: DataFrame | None, as_of: _dt
     m = _unassigned(matches.filter(F.col("registration_date") < ntz(as_of)), assigned)
     m = m.withColumn("age", F.round(days_between(F.col("registration_date"), ntz(as_of)), 0) + F.lit(1))
     w = Window.partitionBy("site_id", "inquiry_id").orderBy(
-        (F.col("age") / F.col("radius")).desc(), F.col("radius").asc(), F.col("distance").asc(), F.col("bearing").asc())
+        F.try_divide(F.col("age"), F.col("radius")).desc_nulls_last(), F.col("radius").asc(), F.col("distance").asc(),
+        F.col("bearing").asc())
     one = m.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
     return one.groupBy("site_id").agg(F.sum(_pre_e(F.col("age"))).alias("e"), F.count(F.lit(1)).alias("inquiries"))
 

@@ -190,6 +190,8 @@ def period_start(ts: Column, policy: Policy) -> Column:
     if p == "HOUR":
         return floor_time(ts, 3600)
     if p == "MINUTE":
+        if policy.part_gran <= 0:
+            raise ValueError("part_gran must be a positive number of minutes")
         # N-minute periods start at multiples of N minutes past the hour.
         hour = floor_time(ts, 3600)
         mins = F.floor(F.minute(ts) / F.lit(policy.part_gran)) * F.lit(policy.part_gran)
