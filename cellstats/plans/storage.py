@@ -302,6 +302,31 @@ def apply_retention(spark: SparkSession, path: str, policy: Policy, as_of: _dt.d
     return spark.createDataFrame(out, OUTCOME_SCHEMA)
 
 
+def apply_retention_to_table(spark: SparkSession, table: str, policy: Policy, as_of: _dt.datetime,
+                             label_col: str = "period_label") -> DataFrame:
+    """Retention for a partitioned table of the session catalog: the periods the policy
+    marks ``drop`` go with ``ALTER TABLE ... DROP PARTITION``, so the catalog removes
+    their data; a failed drop is logged and skipped."""
+    out = []
+    for row in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        spec = dict(kv.split("=", 1) for kv in row[0].split("/"))
+        label = urllib.parse.unquote(spec.get(label_col, ""))
+        try:
+            start = label_to_start(label, policy)
+        except ValueError:
+            continue
+        bound = start if policy.boundary == "start" else start + _period_length(start, policy)
+        if policy.keep_days is None or not bound < as_of - _dt.timedelta(days=policy.keep_days):
+            continue
+        try:
+            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION ({label_col} = '{label}')")
+            out.append((label, start, "drop", "DONE", None, None))
+        except Exception as exc:
+            log.warning("could not drop %s of %s: %s", label, table, exc)
+            out.append((label, start, "drop", "FAILED", None, str(exc)[:500]))
+    return spark.createDataFrame(out, OUTCOME_SCHEMA)
+
+
 def archive_cold(spark: SparkSession, hot: str, cold: str, policy: Policy, as_of: _dt.datetime,
                  schema: T.StructType, label_col: str = "period_label", compression: str = "zstd") -> DataFrame:
     """Move ``archive`` periods from the hot table to the compressed cold table.

@@ -13,7 +13,7 @@ def data_dir():
 
 @pytest.fixture(scope="session")
 def spark():
-    extra = {}
+    extra = {"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="cellstats-warehouse-")}
     session = local_session(cores=4, shuffle_partitions=8, app="cellstats-tests", extra=extra)
     if not session.conf.get("spark.checkpoint.dir", None):
         session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="cellstats-tests-"))

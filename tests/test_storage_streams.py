@@ -159,3 +159,17 @@ def test_voice_stream_exactly_once(spark, data_dir):
     got = spark.read.parquet(f"{base}/t")
     good, _ = ingest.prepare_voice(spark.read.schema(ingest.VOICE_SCHEMA).parquet(f"{root}/voice_cdr.parquet"))
     assert got.count() == got.select("record_id").distinct().count() == good.count()
+
+
+def test_retention_on_a_catalog_table(spark):
+    days = [dt.datetime(2024, 1, d, 5) for d in range(1, 11)]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(days)], "id long, t timestamp_ntz")
+    pol = storage.Policy(period="DAY", keep_days=7)
+    name = "retention_" + uuid.uuid4().hex[:8]
+    df.withColumn("period_label", storage.period_label(F.col("t"), pol)).write.partitionBy("period_label") \
+        .saveAsTable(name)
+    for _ in range(2):
+        storage.apply_retention_to_table(spark, name, pol, dt.datetime(2024, 1, 10, 12))
+    left = sorted(r["period_label"] for r in spark.table(name).select("period_label").distinct().collect())
+    assert left == [f"202401{d:02d}" for d in range(4, 11)]
+    spark.sql(f"DROP TABLE {name}")
