@@ -173,3 +173,43 @@ def test_retention_on_a_catalog_table(spark):
     left = sorted(r["period_label"] for r in spark.table(name).select("period_label").distinct().collect())
     assert left == [f"202401{d:02d}" for d in range(4, 11)]
     spark.sql(f"DROP TABLE {name}")
+
+
+def test_stream_survives_a_failed_batch(spark, data_dir):
+    """A batch that dies after landing its rows is replayed on restart without duplicates."""
+    from cellstats.streaming import cell_activity as ca
+    root = os.path.join(data_dir, "sf0.001")
+    t = Tables(spark, root)
+    base = work_location(spark, "test_stream_failure")
+    sources = {}
+    for feed, table, schema in (("location", "vlr_records", ingest.VLR_SCHEMA), ("data", "data_sessions", ingest.SESSION_SCHEMA),
+                                ("voice", "voice_cdr", ingest.VOICE_SCHEMA)):
+        _stage(spark.read.schema(schema).parquet(f"{root}/{table}.parquet"), f"{base}/in/{feed}", 3)
+        sources[feed] = f"{base}/in/{feed}"
+
+    class FailsOnce(ca.SlotEmitter):
+        failed = False
+
+        def __call__(self, batch, batch_id):
+            if batch_id == 1 and not FailsOnce.failed:
+                FailsOnce.failed = True
+                super().__call__(batch.limit(10), batch_id)  # part of the batch lands, then the task dies
+                raise RuntimeError("simulated executor loss")
+            super().__call__(batch, batch_id)
+
+    def run(emitter):
+        w = (ca.feed_stream(spark, sources, 1).writeStream.foreachBatch(emitter)
+             .option("checkpointLocation", f"{base}/ckpt").trigger(availableNow=True))
+        return w.start()
+
+    q = run(FailsOnce(t.handsets, t.cell_sites, f"{base}/report", f"{base}/state"))
+    with pytest.raises(Exception):
+        q.awaitTermination()
+    run(ca.SlotEmitter(t.handsets, t.cell_sites, f"{base}/report", f"{base}/state")).awaitTermination()
+    got = read_report(spark, f"{base}/report")
+    batch = activity.cell_activity_report(t.vlr_records, t.data_sessions, t.voice_cdr, t.handsets, t.cell_sites)
+    limit = min(r[0] for r in [t.vlr_records.agg(F.max("date_occurrence")).first(),
+                               t.data_sessions.agg(F.max("open_time")).first(),
+                               t.voice_cdr.agg(F.max("event_date")).first()])
+    closed = batch.filter(F.col("report_time") <= ntz(limit - dt.timedelta(hours=1)))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, closed.collect()))
