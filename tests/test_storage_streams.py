@@ -213,3 +213,31 @@ def test_stream_survives_a_failed_batch(spark, data_dir):
                                t.voice_cdr.agg(F.max("event_date")).first()])
     closed = batch.filter(F.col("report_time") <= ntz(limit - dt.timedelta(hours=1)))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, closed.collect()))
+
+
+def test_voice_stream_survives_a_failed_batch(spark, data_dir):
+    from cellstats.streaming import ingest as sing
+    root = os.path.join(data_dir, "sf0.001")
+    base = work_location(spark, "test_voice_failure")
+    _stage(spark.read.schema(ingest.VOICE_SCHEMA).parquet(f"{root}/voice_cdr.parquet"), f"{base}/in", 3)
+
+    class FailsOnce(sing.VoiceBatchLoader):
+        failed = False
+
+        def __call__(self, batch, batch_id):
+            super().__call__(batch, batch_id)  # the rows are written, then the batch is lost before its commit
+            if batch_id == 1 and not FailsOnce.failed:
+                FailsOnce.failed = True
+                raise RuntimeError("simulated executor loss")
+
+    def run(loader):
+        w = (spark.readStream.schema(ingest.VOICE_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{base}/in")
+             .writeStream.foreachBatch(loader).option("checkpointLocation", f"{base}/ckpt").trigger(availableNow=True))
+        return w.start()
+
+    with pytest.raises(Exception):
+        run(FailsOnce(f"{base}/t", f"{base}/q")).awaitTermination()
+    run(sing.VoiceBatchLoader(f"{base}/t", f"{base}/q")).awaitTermination()
+    got = spark.read.parquet(f"{base}/t")
+    good, _ = ingest.prepare_voice(spark.read.schema(ingest.VOICE_SCHEMA).parquet(f"{root}/voice_cdr.parquet"))
+    assert got.count() == got.select("record_id").distinct().count() == good.count()
