@@ -109,21 +109,24 @@ def approx_cell_subscribers(vlr: DataFrame, rsd: float = 0.02, exact_below: int
 
 
 def arrival_order(df: DataFrame, ts: str) -> DataFrame:
-    """Estimate when each row arrived from its position in the file: the latest event
-    time among the rows written up to it.
+    """Estimate when each row arrived: the latest event time among the rows written up
+    to and including it, in write order.
 
-    Rows are numbered in file order; a running maximum is taken within each input
-    split, and the maxima of earlier splits are carried in from a small per-split
-    table, so no window spans the whole table.
+    Write order is (file modification time, file, row index in the file), read from
+    the file source's ``_metadata`` columns, so ``df`` must be a table read from files.
+    The running maximum is taken per file, and the maxima of earlier files are carried
+    in from a per-file summary, so no window spans more than one file.
     """
-    tagged = df.withColumn("_split", F.spark_partition_id()).withColumn("_pos", F.monotonically_increasing_id())
-    w = Window.partitionBy("_split").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    tagged = df.select("*", F.col("_metadata.file_modification_time").alias("_mtime"),
+                       F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    w = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
     tagged = tagged.withColumn("_run", F.max(ts).over(w))
-    per = tagged.groupBy("_split").agg(F.max(ts).alias("_split_max"))
-    carry = per.withColumn("_carry", F.max("_split_max").over(
-        Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))).select("_split", "_carry")
-    out = tagged.join(F.broadcast(carry), "_split", "left")
-    return out.withColumn("arrived", F.greatest(F.col("_run"), F.col("_carry"))).drop("_split", "_pos", "_run", "_carry")
+    per_file = tagged.groupBy("_mtime", "_file").agg(F.max(ts).alias("_file_max"))
+    earlier = Window.orderBy("_mtime", "_file").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_file.select("_file", F.max("_file_max").over(earlier).alias("_carry"))
+    out = tagged.join(broadcast_if_small(carry), "_file", "left")
+    return (out.withColumn("arrived", F.greatest(F.col("_run"), F.col("_carry")))
+            .drop("_mtime", "_file", "_row", "_run", "_carry"))
 
 
 def late_row_audit(feeds: dict[str, tuple[DataFrame, str]], log: DataFrame, hours: int = 3,
@@ -138,7 +141,7 @@ def late_row_audit(feeds: dict[str, tuple[DataFrame, str]], log: DataFrame, hour
              .groupBy("report_time", "feed").agg(F.max("stop_time").alias("built_at")))
     parts = []
     for feed, (df, ts) in feeds.items():
-        a = arrival_order(df.select("record_id", ts), ts).filter(F.col(ts).isNotNull())
+        a = arrival_order(df, ts).select("record_id", ts, "arrived").filter(F.col(ts).isNotNull())
         a = a.select(F.lit(feed).alias("feed"), slot_end(F.col(ts), hours).alias("report_time"), "arrived")
         parts.append(a)
     u = parts[0]
