@@ -241,3 +241,18 @@ def test_voice_stream_survives_a_failed_batch(spark, data_dir):
     got = spark.read.parquet(f"{base}/t")
     good, _ = ingest.prepare_voice(spark.read.schema(ingest.VOICE_SCHEMA).parquet(f"{root}/voice_cdr.parquet"))
     assert got.count() == got.select("record_id").distinct().count() == good.count()
+
+
+def test_period_partitions_are_pruned(spark, data_dir):
+    from cellstats.sources.tables import scan_window
+    root = os.path.join(data_dir, "sf0.001")
+    path = work_location(spark, "test_prune")
+    pol = storage.Policy(period="DAY")
+    storage.write_time_partitioned(Tables(spark, root).voice_cdr, path, "event_date", pol)
+    df = spark.read.parquet(path)
+    out = scan_window(df, "event_date", dt.datetime(2026, 4, 1), dt.datetime(2026, 4, 8), partition_col="period_label",
+                      partition_start="20260401", partition_end="20260407")
+    plan = out._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(period_label" in plan and "20260401" in plan
+    assert out.count() == scan_window(Tables(spark, root).voice_cdr, "event_date", dt.datetime(2026, 4, 1),
+                                      dt.datetime(2026, 4, 8)).count()
