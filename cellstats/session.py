@@ -70,3 +70,42 @@ def materialize(df, name: str):
     path = work_location(spark, f"stage/{name}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+class Stages:
+    """The intermediate tables of one run of a job, in one folder under the shared folder.
+
+    ``save`` writes a table and reads it back, as ``materialize`` does.  ``drop`` removes a
+    table once nothing reads it any more; leaving the ``with`` block removes all that are
+    left except those saved with ``keep=True``, which back the DataFrame a job returns.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.folder = work_location(spark, f"stage/{job}")
+        self._open: set[str] = set()
+
+    def path(self, name: str) -> str:
+        """A folder of this run for files that a job writes itself."""
+        self._open.add(name)
+        return f"{self.folder}/{name}"
+
+    def save(self, df, name: str, keep: bool = False):
+        path = f"{self.folder}/{name}"
+        df.write.parquet(path)
+        if not keep:
+            self._open.add(name)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        jvm = self.spark.sparkContext._jvm
+        for name in names:
+            path = jvm.org.apache.hadoop.fs.Path(f"{self.folder}/{name}")
+            path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+            self._open.discard(name)
+
+    def __enter__(self) -> "Stages":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.drop(*sorted(self._open))
