@@ -17,12 +17,16 @@ def new_file(folder: str, suffix: str) -> str:
     return f"{folder}/{uuid.uuid4().hex}{suffix}"
 
 
-def write_bytes(uri: str, *parts: bytes) -> None:
+def new_stream(uri: str):
+    """An output stream for a new file; its folder is made if need be."""
     system, path = file_system(uri)
     system.create_dir(path.rpartition("/")[0], recursive=True)
-    with system.open_output_stream(path) as out:
-        for part in parts:
-            out.write(part)
+    return system.open_output_stream(path, compression=None)
+
+
+def write_bytes(uri: str, content: bytes) -> None:
+    with new_stream(uri) as out:
+        out.write(content)
 
 
 def read_bytes(uri: str, offset: int = 0, length: int | None = None) -> bytes:

@@ -5,12 +5,25 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cellstats.llm import near_duplicates, token_store
+from cellstats.llm import near_duplicates, sharding, token_store, url_filter, warc
 from cellstats.session import Stages
 from cellstats.sources.tables import Tables
 
 
+SHARDS = 16
+
+# The site lists in force: verdict, and host with the start of the path.
+URL_RULES = (
+    ("allow", "org/"),
+    ("block", "example.org/es/"),
+    ("block", "example.org/en/1"),
+    ("allow", "com/fr/"),
+    ("block", "com/de/"),
+)
+
+
 def tokenizer_file() -> str:
     """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -26,3 +39,28 @@ def token_files(spark: SparkSession, root: str) -> DataFrame:
     with Stages(spark, "token_files") as stages:
         listed = token_store.write_tokens(Tables(spark, root).documents, "doc_id", "text", tokenizer_file(), f"{stages.folder}/tokens")
         return token_store.read_tokens(stages.save(listed, "list", keep=True), "doc_id")
+
+
+def page_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive all pages as WARC records, repeated payloads as revisits, and read every record back."""
+    pages = Tables(spark, root).pages
+    with Stages(spark, "page_archive") as stages:
+        index = warc.write_archives(warc.with_originals(pages, "page_id", "url", "html"), f"{stages.folder}/archives")
+        records = warc.read_archives(stages.save(index, "index", keep=True), payload=False)
+    kind = pages.schema["page_id"].dataType
+    return records.select(F.col("page_id").cast(kind), "payload_bytes", "payload_digest", "record_type", F.col("refers_to").cast(kind))
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Allow or block every page by the site lists and by what holds for its aliases."""
+    return url_filter.judged_pages(Tables(spark, root).pages, "page_id", "url", "html", URL_RULES)
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """Put all documents into shards of near-equal bytes through a versioned map of virtual slots."""
+    with Stages(spark, "document_shards") as stages:
+        rows = stages.save(sharding.slotted_rows(Tables(spark, root).documents, "doc_id", "text"), "rows", keep=True)
+        even = sharding.first_map(spark, SHARDS)
+        slot_map = stages.save(sharding.rebalanced_map(even, rows, SHARDS), "slot_map_2", keep=True)
+    return sharding.placed_rows(rows, slot_map).select(
+        F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
