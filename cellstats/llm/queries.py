@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellstats.llm import near_duplicates, sharding, token_store, url_filter, warc
+from cellstats.llm import (decontamination, near_duplicates, packing, quality, sharding, token_counts, token_store,
+                           url_filter, vector_search, warc)
 from cellstats.session import Stages
 from cellstats.sources.tables import Tables
 
 
 SHARDS = 16
+SEARCH_FACTOR = 0.5
 
 # The site lists in force: verdict, and host with the start of the path.
 URL_RULES = (
@@ -64,3 +66,41 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
         slot_map = stages.save(sharding.rebalanced_map(even, rows, SHARDS), "slot_map_2", keep=True)
     return sharding.placed_rows(rows, slot_map).select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def held_out(doc_id: str) -> Column:
+    """Documents whose labels are kept for judging a model: a third, by the checksum of the id."""
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1
+
+
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Score every document with a model fitted on the labels that are not held out."""
+    t = Tables(spark, root)
+    model = quality.train(t.documents, t.labels, "doc_id", "text", "quality", ~held_out("doc_id"))
+    scored = quality.with_scores(t.documents.select("doc_id", "text"), "text", model)
+    return scored.select("doc_id", held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    vectors = Tables(spark, root).embeddings
+    with Stages(spark, "nearest_vectors") as stages:
+        index = stages.save(vector_search.build_index(vectors, "vec_id", "embedding", f"{stages.folder}/trees"), "index", keep=True)
+    return vector_search.search(index, vectors.where("vec_id % 20 = 0"), "vec_id", "embedding", 20, SEARCH_FACTOR)
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Every document that holds a copy of a benchmark item, with the item and the passage."""
+    t = Tables(spark, root)
+    return decontamination.leaks(t.documents, "doc_id", "text", t.benchmark, "item_id", "text")
+
+
+def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """How many tokens each document has under a unigram model over the public piece vocabulary."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return token_counts.token_counts(Tables(spark, root).documents, "doc_id", "text", vocabulary)
+
+
+def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into sequences of at most 1024 tokens."""
+    return packing.pack_documents(Tables(spark, root).documents, "doc_id", "text", tokenizer_file())
