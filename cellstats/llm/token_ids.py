@@ -83,10 +83,10 @@ class Encoder:
             lengths = np.fromiter(map(len, ids), np.int64, len(ids))
             begin = len(self.pool) + np.cumsum(lengths) - lengths
             self.pool = np.concatenate([self.pool, np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum()))])
-            hashes = np.concatenate([self.hashes, distinct[new]])
-            order = np.argsort(hashes, kind="stable")
-            self.hashes = hashes[order]
-            self.starts, self.lengths = np.concatenate([self.starts, begin])[order], np.concatenate([self.lengths, lengths])[order]
+            order = np.argsort(distinct[new])
+            place = np.searchsorted(self.hashes, distinct[new][order])
+            self.hashes = np.insert(self.hashes, place, distinct[new][order])
+            self.starts, self.lengths = np.insert(self.starts, place, begin[order]), np.insert(self.lengths, place, lengths[order])
             at = np.searchsorted(self.hashes, distinct)
         return self.starts[at], self.lengths[at]
 
