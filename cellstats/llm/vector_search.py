@@ -21,7 +21,7 @@ from cellstats.llm import files
 
 SHARD_ROWS = 16_384  # vectors in a tree, about
 BLOCK_QUERIES = 2_048  # queries that go through a tree together, about
-LEAF = 64
+LEAF = 128
 
 
 def usable(vector: Column) -> Column:
@@ -60,6 +60,8 @@ class _Search:
         if len(node) == 1:
             rows, k = node[0], self.best.shape[1]
             score = self.queries[at] @ self.vectors[rows].T
+            better = score.max(axis=1) >= self.best[at, -1]
+            at, score = at[better], score[better]
             ids = np.broadcast_to(self.ids[rows], score.shape)
             score = np.where(ids == self.own[at, None], -np.inf, score)
             score, ids = np.hstack([self.best[at], score]), np.hstack([self.found[at], ids])

@@ -23,6 +23,7 @@ from cellstats.llm import files
 FILE_BYTES = 1 << 30  # an archive file is closed at this size
 READ_BYTES = 8 << 20  # records are read together up to this many bytes
 GAP_BYTES = 64 << 10  # and across unwanted records up to this size
+TASK_BYTES = 32 << 20  # archive bytes that a reading task takes, about
 
 _INDEX = "file string, offset long, length long, url string, digest string"
 _PRINTABLE = "".join(map(chr, range(33, 127)))
@@ -120,5 +121,6 @@ def read_archives(index: DataFrame, payload: bool = True) -> DataFrame:
                                                  ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"])
                 wanted = wanted[n:]
 
-    return index.select("file", "offset", "length").repartitionByRange("file", "offset").sortWithinPartitions("file", "offset").mapInArrow(
+    tasks = max(1, (index.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES)  # an index is small, what it names is not
+    return index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset").mapInArrow(
         read, "page_id string, payload_bytes long, payload_digest string, record_type string, refers_to string, payload string")
