@@ -14,7 +14,7 @@ from cellstats.sources.tables import Tables
 
 
 SHARDS = 16
-SEARCH_FACTOR = 0.5
+SEARCH_FACTOR = 0.25
 
 # The site lists in force: verdict, and host with the start of the path.
 URL_RULES = (
