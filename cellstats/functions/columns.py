@@ -106,7 +106,7 @@ def mask_last_three(c: Column) -> Column:
 
 # A decimal literal: optional sign, digits with at most one '.', at least one digit,
 # then an optional exponent.
-DECIMAL_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_LITERAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def is_decimal_literal(c: Column) -> Column:
@@ -160,7 +160,7 @@ def device_bucket(device_type: Column) -> Column:
 # --- geometry -----------------------------------------------------------------------------
 
 EARTH_RADIUS_KM = 6371.0
-DEG_TO_RAD = 0.0174532925  # degrees to radians, as the station tables were calibrated
+DEG_TO_RAD = 0.0174532925  # degrees to radians, to the ten places that results are defined with
 
 
 def sphere_distance_km(lat_a: Column, lon_a: Column, lat_b: Column, lon_b: Column) -> Column:

@@ -80,32 +80,17 @@ def alarm_call_impact(calls: DataFrame, cells: DataFrame, alarms: DataFrame) ->
     return out.withColumn("alarm_share", F.col("alarm_calls").cast("double") / F.col("calls").cast("double"))
 
 
-def approx_cell_subscribers(vlr: DataFrame, rsd: float = 0.02, exact_below: int = 200) -> DataFrame:
+def approx_cell_subscribers(vlr: DataFrame, precision: int = 12) -> DataFrame:
     """Estimated distinct subscribers per day and cell.
 
-    Large groups use HyperLogLog++ (relative error ``rsd``), merged map-side, so a busy
-    cell costs one small state per task and repeated rows cannot change it.  In tiny
-    groups a single register collision is a large relative error, so groups estimated
-    at ``exact_below`` or fewer are counted exactly: their rows are picked with a
-    semi-join and counted by a two-stage distinct aggregation.
+    Every group is one HyperLogLog sketch of ``2**precision`` registers, merged map-side, so a
+    busy cell costs one small state per task and repeated rows cannot change it.  The relative
+    error is about ``0.83 / sqrt(2**precision)``; small groups come out exact.
     """
-    keys = ["day", "lac", "cellid"]
-    rows = (vlr.filter(F.col("msisdn").isNotNull() & F.col("date_occurrence").isNotNull())
-            .select(F.to_date("date_occurrence").alias("day"), "lac", "cellid", "msisdn"))
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct("msisdn", rsd).alias("_est"))
-    small = est.filter(F.col("_est") <= exact_below).select(*[F.col(k).alias(f"_s{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = rows[k].eqNullSafe(small[f"_s{k}"])
-        cond = c if cond is None else cond & c
-    exact = (rows.join(small, cond, "left_semi").distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("_exact"))
-             .select(*[F.col(k).alias(f"_x{k}") for k in keys], "_exact"))
-    jcond = None
-    for k in keys:
-        c = est[k].eqNullSafe(exact[f"_x{k}"])
-        jcond = c if jcond is None else jcond & c
-    out = est.join(exact, jcond, "left")
-    return out.select(*keys, F.coalesce(F.col("_exact"), F.col("_est")).cast("double").alias("subscribers_est"))
+    rows = vlr.filter(F.col("msisdn").isNotNull() & F.col("date_occurrence").isNotNull())
+    return rows.groupBy(F.to_date("date_occurrence").alias("day"), "lac", "cellid").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("msisdn", precision)).cast("double").alias("subscribers_est"))
+
 
 
 def arrival_order(df: DataFrame, ts: str) -> DataFrame:

@@ -24,7 +24,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstats.functions.columns import (add_seconds, epoch_seconds, ntz, seconds_between, strip_leading_seven,
+from cellstats.functions.columns import (add_seconds, blank_to_null, epoch_seconds, ntz, seconds_between, strip_leading_seven,
                                          tac_of)
 from cellstats.plans.joins import broadcast_if_small
 from cellstats.plans.sequences import DEFAULT_BUCKET_SECONDS, with_neighbours
@@ -65,7 +65,7 @@ def normalize_cdr(voice: DataFrame, dedupe_keys=("record_id",)) -> DataFrame:
 
     Empty text is NULL.  Forwarding records (type 3, and a NULL type for the two party
     numbers) take the forwarding fields; others strip one leading ``7`` from the
-    numbers.  A missing cell falls back to the forwarding first cell (65535 read as 0).
+    numbers, and a number that is only that ``7`` is NULL.  A missing cell falls back to the forwarding first cell (65535 read as 0).
     ``dedupe_keys`` names the key of a record (``("subscriber", "record_id")`` lets a
     caller that already partitioned by subscriber avoid another shuffle).
     """
@@ -82,9 +82,9 @@ def normalize_cdr(voice: DataFrame, dedupe_keys=("record_id",)) -> DataFrame:
     out = v.select(
         "record_id", F.col("msisdn").alias("subscriber"), "rec_type", F.col("exchange_id").alias("msc"),
         F.when(fwd, F.coalesce("orig_calling_number", "msisdn"))
-        .otherwise(strip_leading_seven(F.col("calling_number"))).alias("msisdn"),
+        .otherwise(blank_to_null(strip_leading_seven(F.col("calling_number")))).alias("msisdn"),
         F.when(fwd, F.col("forwarding_number"))
-        .otherwise(strip_leading_seven(F.col("called_number"))).alias("called_number"),
+        .otherwise(blank_to_null(strip_leading_seven(F.col("called_number")))).alias("called_number"),
         F.when(is3, F.col("forwarded_to_number")).otherwise(F.lit(NO_VALUE)).alias("number_c"),
         F.when(is3, F.col("forwarding_imei")).when(is2, F.col("called_imei")).otherwise(F.col("calling_imei")).alias("imei"),
         F.when(is3, F.col("forwarding_imsi")).when(is2, F.col("called_imsi")).otherwise(F.col("calling_imsi")).alias("imsi"),
@@ -205,10 +205,15 @@ def with_alarm_flag(calls: DataFrame, day_intervals: DataFrame, keys: list[str],
 
     An alarm holding the call's start covers the start's day, one holding its end
     covers the end's day, so the two days' arrays decide; both lookups are one-to-one
-    joins and add no rows.  With ``overlap`` an alarm inside a call that spans more
-    than two days is only found on those two days.
+    joins and add no rows.  With ``overlap`` every day of the call is looked up.
     """
     iv = broadcast_if_small(day_intervals)
+    if overlap:
+        spans = calls.select(*keys, "start", "end").distinct().withColumn(
+            "day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
+        hits = (spans.join(iv, [*keys, "day"]).where(in_any_interval(F.col("start"), F.col("end"), F.col("intervals"), True))
+                .select(*keys, "start", "end", F.lit(ALARM).alias(out)).distinct())
+        return calls.join(hits, [*keys, "start", "end"], "left").withColumn(out, F.coalesce(F.col(out), F.lit(NO_ALARM)))
     a = iv.select(*[F.col(k).alias(f"_a{k}") for k in keys], F.col("day").alias("_aday"), F.col("intervals").alias("_ia"))
     b = iv.select(*[F.col(k).alias(f"_b{k}") for k in keys], F.col("day").alias("_bday"), F.col("intervals").alias("_ib"))
     c = calls.withColumn("_ds", F.to_date("start")).withColumn("_de", F.to_date("end"))
@@ -216,8 +221,8 @@ def with_alarm_flag(calls: DataFrame, day_intervals: DataFrame, keys: list[str],
     c = c.join(a, _all(ca), "left")
     cb = [c[k] == b[f"_b{k}"] for k in keys] + [c["_de"] == b["_bday"]]
     c = c.join(b, _all(cb), "left")
-    hit = (in_any_interval(F.col("start"), F.col("end"), F.col("_ia"), overlap)
-           | in_any_interval(F.col("start"), F.col("end"), F.col("_ib"), overlap))
+    hit = (in_any_interval(F.col("start"), F.col("end"), F.col("_ia"))
+           | in_any_interval(F.col("start"), F.col("end"), F.col("_ib")))
     c = c.withColumn(out, F.when(hit, F.lit(ALARM)).otherwise(F.lit(NO_ALARM)))
     return c.drop("_ds", "_de", "_ia", "_ib", "_aday", "_bday", *[f"_a{k}" for k in keys], *[f"_b{k}" for k in keys])
 
@@ -331,7 +336,8 @@ def call_history(voice: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
     calls = normalize_cdr(v)
     calls = drop_switch_duplicates(calls)
     calls = enrich_calls(calls, clear_codes, cells, handsets, one_listing=True)
-    calls = with_alarm_flag(calls, alarm_intervals(alarms, start, end), ["site_id"])
+    # A call may end after the range does, so alarms have no upper bound here.
+    calls = with_alarm_flag(calls, alarm_intervals(alarms, start), ["site_id"])
     calls = attach_site_problems(calls, cells, problem_dict)
     # Cut the lineage around the ordered passes: the plan stays small, and a lost
     # executor only recomputes from the last stage table in the shared folder.

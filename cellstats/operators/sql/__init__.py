@@ -6,5 +6,6 @@ from importlib import resources
 
 
 def load(name: str) -> str:
-    """The SQL text of ``name.sql`` in this folder."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL text of ``name.sql`` in this folder; ``{monthly_call_stats}`` in it stands for that statement."""
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    return text.replace("{monthly_call_stats}", load("monthly_call_stats")) if "{monthly_call_stats}" in text else text

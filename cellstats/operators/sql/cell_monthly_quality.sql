@@ -1,32 +1,6 @@
--- Monthly call quality per cell from the monthly statistics.
-WITH s AS (WITH v AS (
-  SELECT DISTINCT ON (record_id) * FROM voice_cdr
-), calls AS (
-  SELECT date_trunc('month', v.event_date)::DATE AS mmonth, v.msisdn, v.cellid, v.lac, v.rec_type,
-         coalesce(v.mcz_duration, v.az_duration) AS duration, c.category
-  FROM v LEFT JOIN clear_codes c ON c.clearcode = v.cause_for_termination
-), z AS (
-  SELECT date_trunc('month', call_start_time)::DATE AS mmonth, direction_number AS msisdn, cell_id AS cellid,
-         a_lac AS lac, count(direction_number) AS zero_calls
-  FROM (SELECT DISTINCT * FROM zero_calls) WHERE call_start_time IS NOT NULL
-  GROUP BY ALL
-), u AS (
-  SELECT mmonth, msisdn, cellid, lac, 0 AS succ_calls, 0 AS drop_calls, zero_calls FROM z
-  UNION ALL
-  SELECT mmonth, msisdn, cellid, lac, count(msisdn), 0, NULL FROM calls
-  WHERE duration > 0 AND category IN ('Ok', 'error_Sub', 'error_Other') AND rec_type IN (1, 2, 3) GROUP BY ALL
-  UNION ALL
-  SELECT mmonth, msisdn, cellid, lac, 0, count(msisdn), NULL FROM calls
-  WHERE duration > 0 AND category IN ('error_Bss', 'error_Nss', 'error_Ext') AND rec_type IN (1, 2, 3, 17) GROUP BY ALL
-)
-SELECT mmonth, msisdn, cellid, lac, CAST(sum(succ_calls) AS BIGINT) AS succ_calls,
-       CAST(sum(drop_calls) AS BIGINT) AS drop_calls, CAST(sum(zero_calls) AS BIGINT) AS zero_calls
-FROM u GROUP BY mmonth, msisdn, cellid, lac
-)
-SELECT mmonth, lac, cellid,
-  count(DISTINCT msisdn) FILTER (WHERE coalesce(succ_calls, 0) + coalesce(drop_calls, 0) > 0) AS subscribers,
-  CAST(sum(coalesce(succ_calls, 0)) AS BIGINT) AS succ_calls, CAST(sum(coalesce(drop_calls, 0)) AS BIGINT) AS drop_calls,
-  CAST(sum(coalesce(zero_calls, 0)) AS BIGINT) AS zero_calls,
-  CASE WHEN sum(coalesce(succ_calls, 0)) + sum(coalesce(drop_calls, 0)) = 0 THEN NULL
-       ELSE sum(coalesce(drop_calls, 0)) / (sum(coalesce(succ_calls, 0)) + sum(coalesce(drop_calls, 0))) END AS drop_rate
-FROM s GROUP BY mmonth, lac, cellid
+-- The monthly statistics summed by cell.
+SELECT mmonth, lac, cellid, count(DISTINCT msisdn) FILTER (WHERE succ_calls + drop_calls > 0) AS subscribers,
+       CAST(sum(succ_calls) AS BIGINT) AS succ_calls, CAST(sum(drop_calls) AS BIGINT) AS drop_calls,
+       CAST(coalesce(sum(zero_calls), 0) AS BIGINT) AS zero_calls,
+       CASE WHEN sum(succ_calls + drop_calls) > 0 THEN sum(drop_calls) / sum(succ_calls + drop_calls) END AS drop_rate
+FROM ({monthly_call_stats}) AS stats GROUP BY mmonth, lac, cellid

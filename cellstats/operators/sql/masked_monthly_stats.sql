@@ -1,30 +1,3 @@
--- Monthly statistics with numbers masked in their last three characters.
-WITH s AS (WITH v AS (
-  SELECT DISTINCT ON (record_id) * FROM voice_cdr
-), calls AS (
-  SELECT date_trunc('month', v.event_date)::DATE AS mmonth, v.msisdn, v.cellid, v.lac, v.rec_type,
-         coalesce(v.mcz_duration, v.az_duration) AS duration, c.category
-  FROM v LEFT JOIN clear_codes c ON c.clearcode = v.cause_for_termination
-), z AS (
-  SELECT date_trunc('month', call_start_time)::DATE AS mmonth, direction_number AS msisdn, cell_id AS cellid,
-         a_lac AS lac, count(direction_number) AS zero_calls
-  FROM (SELECT DISTINCT * FROM zero_calls) WHERE call_start_time IS NOT NULL
-  GROUP BY ALL
-), u AS (
-  SELECT mmonth, msisdn, cellid, lac, 0 AS succ_calls, 0 AS drop_calls, zero_calls FROM z
-  UNION ALL
-  SELECT mmonth, msisdn, cellid, lac, count(msisdn), 0, NULL FROM calls
-  WHERE duration > 0 AND category IN ('Ok', 'error_Sub', 'error_Other') AND rec_type IN (1, 2, 3) GROUP BY ALL
-  UNION ALL
-  SELECT mmonth, msisdn, cellid, lac, 0, count(msisdn), NULL FROM calls
-  WHERE duration > 0 AND category IN ('error_Bss', 'error_Nss', 'error_Ext') AND rec_type IN (1, 2, 3, 17) GROUP BY ALL
-)
-SELECT mmonth, msisdn, cellid, lac, CAST(sum(succ_calls) AS BIGINT) AS succ_calls,
-       CAST(sum(drop_calls) AS BIGINT) AS drop_calls, CAST(sum(zero_calls) AS BIGINT) AS zero_calls
-FROM u GROUP BY mmonth, msisdn, cellid, lac
-)
-SELECT mmonth,
-  CASE WHEN msisdn IS NULL OR msisdn = '' THEN NULL
-       ELSE left(msisdn, greatest(length(msisdn) - 3, 0)) || regexp_replace(right(msisdn, 3), '[0-9]', '*', 'g') END AS msisdn,
-  cellid, lac, succ_calls, drop_calls, zero_calls
-FROM s
+-- The monthly statistics with the digits among a number's last three characters hidden.
+SELECT * REPLACE (nullif(left(msisdn, -3) || regexp_replace(right(msisdn, 3), '[0-9]', '*', 'g'), '') AS msisdn)
+FROM ({monthly_call_stats}) AS stats

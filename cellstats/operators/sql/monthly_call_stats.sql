@@ -1,24 +1,19 @@
--- Monthly successful, dropped and zero calls per number and cell: two call scans and the zero calls, unioned.
-WITH v AS (
-  SELECT DISTINCT ON (record_id) * FROM voice_cdr
-), calls AS (
-  SELECT date_trunc('month', v.event_date)::DATE AS mmonth, v.msisdn, v.cellid, v.lac, v.rec_type,
-         coalesce(v.mcz_duration, v.az_duration) AS duration, c.category
-  FROM v LEFT JOIN clear_codes c ON c.clearcode = v.cause_for_termination
-), z AS (
-  SELECT date_trunc('month', call_start_time)::DATE AS mmonth, direction_number AS msisdn, cell_id AS cellid,
-         a_lac AS lac, count(direction_number) AS zero_calls
-  FROM (SELECT DISTINCT * FROM zero_calls) WHERE call_start_time IS NOT NULL
-  GROUP BY ALL
-), u AS (
-  SELECT mmonth, msisdn, cellid, lac, 0 AS succ_calls, 0 AS drop_calls, zero_calls FROM z
+-- One event per call that counts and per zero-duration call, then counts by month, number and cell.
+WITH outcomes(category, outcome) AS (
+  VALUES ('Ok', 'served'), ('error_Sub', 'served'), ('error_Other', 'served'),
+         ('error_Bss', 'dropped'), ('error_Nss', 'dropped'), ('error_Ext', 'dropped')
+), events AS (
+  SELECT event_date AS happened, msisdn, cellid, lac, outcome
+  FROM (SELECT DISTINCT * FROM voice_cdr) AS record
+  JOIN clear_codes ON clearcode = cause_for_termination
+  JOIN outcomes USING (category)
+  WHERE coalesce(mcz_duration, az_duration) > 0
+    AND (rec_type BETWEEN 1 AND 3 OR (rec_type = 17 AND outcome = 'dropped'))
   UNION ALL
-  SELECT mmonth, msisdn, cellid, lac, count(msisdn), 0, NULL FROM calls
-  WHERE duration > 0 AND category IN ('Ok', 'error_Sub', 'error_Other') AND rec_type IN (1, 2, 3) GROUP BY ALL
-  UNION ALL
-  SELECT mmonth, msisdn, cellid, lac, 0, count(msisdn), NULL FROM calls
-  WHERE duration > 0 AND category IN ('error_Bss', 'error_Nss', 'error_Ext') AND rec_type IN (1, 2, 3, 17) GROUP BY ALL
+  SELECT call_start_time, direction_number, cell_id, a_lac, 'zero' FROM (SELECT DISTINCT * FROM zero_calls) AS attempt
 )
-SELECT mmonth, msisdn, cellid, lac, CAST(sum(succ_calls) AS BIGINT) AS succ_calls,
-       CAST(sum(drop_calls) AS BIGINT) AS drop_calls, CAST(sum(zero_calls) AS BIGINT) AS zero_calls
-FROM u GROUP BY mmonth, msisdn, cellid, lac
+SELECT CAST(date_trunc('month', happened) AS DATE) AS mmonth, msisdn, cellid, lac,
+       count(msisdn) FILTER (WHERE outcome = 'served') AS succ_calls,
+       count(msisdn) FILTER (WHERE outcome = 'dropped') AS drop_calls,
+       CASE WHEN bool_or(outcome = 'zero') THEN count(msisdn) FILTER (WHERE outcome = 'zero') END AS zero_calls
+FROM events WHERE happened IS NOT NULL GROUP BY mmonth, msisdn, cellid, lac

@@ -1,31 +1,8 @@
--- March 2026 statistics when both preparation fields of March are ready (no row otherwise).
-WITH s AS (WITH v AS (
-  SELECT DISTINCT ON (record_id) * FROM voice_cdr
-), calls AS (
-  SELECT date_trunc('month', v.event_date)::DATE AS mmonth, v.msisdn, v.cellid, v.lac, v.rec_type,
-         coalesce(v.mcz_duration, v.az_duration) AS duration, c.category
-  FROM v LEFT JOIN clear_codes c ON c.clearcode = v.cause_for_termination
-), z AS (
-  SELECT date_trunc('month', call_start_time)::DATE AS mmonth, direction_number AS msisdn, cell_id AS cellid,
-         a_lac AS lac, count(direction_number) AS zero_calls
-  FROM (SELECT DISTINCT * FROM zero_calls) WHERE call_start_time IS NOT NULL
-  GROUP BY ALL
-), u AS (
-  SELECT mmonth, msisdn, cellid, lac, 0 AS succ_calls, 0 AS drop_calls, zero_calls FROM z
-  UNION ALL
-  SELECT mmonth, msisdn, cellid, lac, count(msisdn), 0, NULL FROM calls
-  WHERE duration > 0 AND category IN ('Ok', 'error_Sub', 'error_Other') AND rec_type IN (1, 2, 3) GROUP BY ALL
-  UNION ALL
-  SELECT mmonth, msisdn, cellid, lac, 0, count(msisdn), NULL FROM calls
-  WHERE duration > 0 AND category IN ('error_Bss', 'error_Nss', 'error_Ext') AND rec_type IN (1, 2, 3, 17) GROUP BY ALL
-)
-SELECT mmonth, msisdn, cellid, lac, CAST(sum(succ_calls) AS BIGINT) AS succ_calls,
-       CAST(sum(drop_calls) AS BIGINT) AS drop_calls, CAST(sum(zero_calls) AS BIGINT) AS zero_calls
-FROM u GROUP BY mmonth, msisdn, cellid, lac
-), d AS (
-  SELECT feed, count(*) AS n, count(*) FILTER (WHERE status IS NULL OR status <> 'Ok') AS bad FROM task_log
-  WHERE report_name = 'call_stats_day' AND date_trunc('month', report_time) = DATE '2026-03-01'
-    AND feed IN ('status_calls', 'status_zerocalls') GROUP BY feed
-)
-SELECT * FROM s WHERE mmonth = DATE '2026-03-01'
-  AND (SELECT count(*) FROM d WHERE n > 0 AND bad = 0) = 2
+-- The statistics of March 2026, if no day of either preparation field is open.
+SELECT * FROM ({monthly_call_stats}) AS stats
+WHERE mmonth = DATE '2026-03-01' AND 2 = (
+  SELECT count(*) FROM (
+    SELECT feed FROM task_log
+    WHERE report_name = 'call_stats_day' AND feed IN ('status_calls', 'status_zerocalls')
+      AND report_time >= DATE '2026-03-01' AND report_time < DATE '2026-04-01'
+    GROUP BY feed HAVING bool_and(coalesce(status = 'Ok', false))) AS ready)

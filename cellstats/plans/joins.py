@@ -14,20 +14,10 @@ from pyspark.sql import functions as F
 DEFAULT_BROADCAST_ROWS = 2_000_000
 
 
-_decisions: dict[tuple[int, int], bool] = {}
-
-
 def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
     The check reads at most ``max_rows + 1`` rows of the (already filtered and
-    projected) side, so it is cheap for real dimensions and bounded otherwise.  The
-    answer is remembered per plan for the session, so a dimension used by several
-    jobs is counted once.
+    projected) side, so it is cheap for real dimensions and bounded otherwise.
     """
-    key = (df.semanticHash(), max_rows)
-    small = _decisions.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _decisions[key] = small
-    return F.broadcast(df) if small else df
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

@@ -33,7 +33,7 @@ def maintain_tables(spark: SparkSession, tables: dict[str, tuple[DataFrame, str]
             steps.append(archive_cold(spark, hot, cold, policy, as_of, schema))
         except Exception as exc:
             log.warning("maintenance of %s failed: %s", name, exc)
-            steps.append(spark.createDataFrame([(None, None, "load", "FAILED", None, str(exc)[:500])], OUTCOME_SCHEMA))
+            steps.append(spark.createDataFrame([(None, None, "load", "FAILED", None, str(exc))], OUTCOME_SCHEMA))
         for s in steps:
             outcomes.append(s.withColumn("table_name", F.lit(name)))
     out = outcomes[0]

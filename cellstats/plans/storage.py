@@ -99,7 +99,7 @@ def partition_value_text(value) -> str:
 
 def write_partitions(df: DataFrame, path: str, column: str, compression: str | None = None) -> None:
     """Write ``df`` partitioned by ``column``, replacing only the partitions it holds."""
-    w = (df.repartition(column).write.mode("overwrite")
+    w = (df.hint("rebalance", F.col(column)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(column))
     if compression:
         w = w.option("compression", compression)
@@ -298,7 +298,7 @@ def apply_retention(spark: SparkSession, path: str, policy: Policy, as_of: _dt.d
             out.append((label, start, action, "DONE", None, None))
         except Exception as exc:  # keep going with the other periods
             log.warning("could not drop %s: %s", folder, exc)
-            out.append((label, start, action, "FAILED", None, str(exc)[:500]))
+            out.append((label, start, action, "FAILED", None, str(exc)))
     return spark.createDataFrame(out, OUTCOME_SCHEMA)
 
 
@@ -323,7 +323,7 @@ def apply_retention_to_table(spark: SparkSession, table: str, policy: Policy, as
             out.append((label, start, "drop", "DONE", None, None))
         except Exception as exc:
             log.warning("could not drop %s of %s: %s", label, table, exc)
-            out.append((label, start, "drop", "FAILED", None, str(exc)[:500]))
+            out.append((label, start, "drop", "FAILED", None, str(exc)))
     return spark.createDataFrame(out, OUTCOME_SCHEMA)
 
 
@@ -350,7 +350,7 @@ def archive_cold(spark: SparkSession, hot: str, cold: str, policy: Policy, as_of
             rows = spark.read.schema(data_schema).parquet(*files) if files else part.limit(0)
             n_hot = rows.count()
             target = f"{cold.rstrip('/')}/{label_col}={urllib.parse.quote(label)}"
-            rows.repartition(max(1, min(64, n_hot // 1_000_000 + 1))).write.mode("overwrite") \
+            rows.hint("rebalance").write.mode("overwrite") \
                 .option("compression", compression).parquet(target)
             mark_table(spark, cold)
             n_cold = spark.read.schema(data_schema).parquet(target).count()
@@ -363,7 +363,7 @@ def archive_cold(spark: SparkSession, hot: str, cold: str, policy: Policy, as_of
             out.append((label, start, action, "DONE", n_hot, None))
         except Exception as exc:
             log.warning("could not archive %s: %s", folder, exc)
-            out.append((label, start, action, "FAILED", None, str(exc)[:500]))
+            out.append((label, start, action, "FAILED", None, str(exc)))
     return spark.createDataFrame(out, OUTCOME_SCHEMA)
 
 

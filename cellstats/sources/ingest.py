@@ -77,13 +77,17 @@ def append_new(rows: DataFrame, target: str, key: list[str], day_col: str = "loa
         rows = materialize(rows.join(have, [*key, day_col], "left_anti"), "ingest_new")
     n = rows.count()
     if n:
-        rows.repartition(day_col).write.mode("append").partitionBy(day_col).parquet(target)
+        rows.hint("rebalance", F.col(day_col)).write.mode("append").partitionBy(day_col).parquet(target)
         mark_table(spark, target)
     return n
 
 
 def _quarantine(bad: DataFrame, path: str | None) -> None:
+    """Store each distinct bad row once, however often it is delivered or the load is run."""
     if path:
+        bad = bad.distinct()
+        if exists(bad.sparkSession, path):
+            bad = bad.subtract(bad.sparkSession.read.parquet(path).select(bad.columns))
         bad.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(path)
 
 
@@ -158,7 +162,7 @@ def ingest_zero_calls(spark: SparkSession, source: str, target: str, quarantine:
         rows = materialize(rows.join(have, cond, "left_anti"), "ingest_new")
     n = rows.count()
     if n:
-        rows.repartition("load_day").write.mode("append").partitionBy("load_day").parquet(target)
+        rows.hint("rebalance", F.col("load_day")).write.mode("append").partitionBy("load_day").parquet(target)
         mark_table(spark, target)
     return n
 

@@ -102,7 +102,7 @@ class SlotEmitter:
              .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
              .parquet(self.progress))
             landed = rows.filter((F.col("feed") != "voice") | F.col("rec_type").isin(1, 2))
-            (landed.repartition("slot_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            (landed.hint("rebalance", F.col("slot_day")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("slot_day", "batch_id").parquet(self.landing))
             batch_slots = {r[0] for r in rows.select("report_time").distinct().collect()}
         finally:
