@@ -32,7 +32,7 @@ def rebalanced_map(slot_map: DataFrame, rows: DataFrame, shards: int) -> DataFra
     """The next version of ``slot_map`` for ``shards`` shards, near equal in bytes.
 
     Slots are taken from the largest down.  Each stays in its shard while that has room up to the
-    mean, and else goes to the shard with the fewest bytes so far.
+    mean, and else goes to the shard with the fewest bytes so far.  Empty slots don't move.
     """
     loads = rows.groupBy("virtual_slot").agg(F.sum("size").alias("bytes"))
     slots = slot_map.join(loads, "virtual_slot", "left").select("version", "virtual_slot", "shard", F.coalesce("bytes", F.lit(0)).alias("bytes"))
@@ -42,7 +42,8 @@ def rebalanced_map(slot_map: DataFrame, rows: DataFrame, shards: int) -> DataFra
 
     def place(state, slot):
         loads, own = state["loads"], slot["shard"]
-        stays = (own < shards) & ((F.element_at(loads, F.least(own + 1, F.lit(shards))) - slot["less"]) * shards <= F.col("total"))
+        room = (F.element_at(loads, F.least(own + 1, F.lit(shards))) - slot["less"]) * shards <= F.col("total")
+        stays = (own < shards) & (room | (slot["less"] == 0))
         shard = F.when(stays, own).otherwise((F.array_position(loads, F.array_min(loads)) - 1).cast("int"))
         return F.struct(F.transform(loads, lambda x, i: x - F.when(i == shard, slot["less"]).otherwise(F.lit(0))).alias("loads"),
                         F.concat(state["shards"], F.array(shard)).alias("shards"))
