@@ -15,7 +15,7 @@ from cellstats.llm import files
 from cellstats.llm.token_ids import Encoder
 from cellstats.llm.wavelet import WaveletMatrix, pack
 
-FILE_TOKENS = 1 << 22  # a file is closed at this many tokens; a longer document has a file of its own
+FILE_TOKENS = 1 << 20  # a file is closed at this many tokens; a longer document has a file of its own
 
 
 def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
