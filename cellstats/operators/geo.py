@@ -21,6 +21,7 @@ import math
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.storagelevel import StorageLevel
 
 from cellstats.functions.columns import (EARTH_RADIUS_KM, bearing_to_complaint, days_between, ntz, parse_decimal,
                                          sphere_distance_km)
@@ -223,45 +224,47 @@ def best_scores(matches: DataFrame, scores: DataFrame) -> DataFrame:
     return best.select("inquiry_id", F.col("b.site_id").alias("site_id"), F.round(F.col("b.e"), 6).alias("best_e"))
 
 
-def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000, direct_limit: int = 100_000):
+def exact_quantile(df: DataFrame, col: str, q: float, accuracy: int = 10000):
     """Continuous (interpolated) quantile of a column, exactly, without gathering the column.
 
-    Up to ``direct_limit`` values Spark's exact ``percentile`` is used.  Beyond it an
-    approximate quantile brackets the two ranks needed, values below the bracket are
-    counted, and only the bracket's distinct values (about ``4 / accuracy`` of the
-    rows) come to the driver to finish the interpolation.  Returns None for no values.
+    Approximate quantiles give three values around the wanted rank and counts tell where
+    the rank lies among them.  If it is none of the three, the search goes on between its
+    neighbours, with about ``4 / accuracy`` of the values left, so a few passes suffice at
+    any size.  Only those values and counts reach the caller.  Returns None for no values.
     """
-    vals = df.select(F.col(col).cast("double").alias("v")).filter(F.col("v").isNotNull())
-    n = vals.count()
-    if n == 0:
-        return None
-    if n <= direct_limit:
-        return vals.agg(F.percentile("v", q)).collect()[0][0]
-    pos = q * (n - 1)
-    lo, hi = int(math.floor(pos)), int(math.ceil(pos))
-    eps = 2.0 / accuracy
-    while True:
-        ql, qh = max(0.0, lo / n - eps), min(1.0, (hi + 1) / n + eps)
-        a, b = vals.agg(F.percentile_approx("v", [ql, qh], accuracy)).collect()[0][0]
-        if ql == 0.0:
-            a = vals.agg(F.min("v")).collect()[0][0]
-        if qh == 1.0:
-            b = vals.agg(F.max("v")).collect()[0][0]
-        below = vals.filter(F.col("v") < F.lit(a)).count()
-        slice_ = vals.filter(F.col("v").between(a, b)).groupBy("v").count().orderBy("v").collect()
-        total = sum(r[1] for r in slice_)
-        if below <= lo and hi < below + total:
-            break
-        eps *= 4
-    def at(rank):
-        seen = below
-        for v, c in slice_:
-            seen += c
-            if rank < seen:
-                return v
-        return slice_[-1][0]
-    v_lo, v_hi = at(lo), at(hi)
-    return v_lo + (pos - lo) * (v_hi - v_lo)
+    v = F.col("v")
+    vals = df.select(F.col(col).cast("double").alias("v")).filter(v.isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = vals.count()
+        if n == 0:
+            return None
+        pos = q * (n - 1)
+        rank = int(math.floor(pos))
+        rest, below, size = vals, 0, n
+        while True:
+            p = (rank - below + 0.5) / size
+            around = [max(0.0, p - 2.0 / accuracy), p, min(1.0, p + 2.0 / accuracy)]
+            cuts = rest.agg(F.percentile_approx("v", around, accuracy)).collect()[0][0]
+            counts = rest.agg(*[F.count_if(c) for x in cuts for c in (v < F.lit(x), v <= F.lit(x))]).collect()[0]
+            places = [(x, below + counts[2 * i], below + counts[2 * i + 1]) for i, x in enumerate(cuts)]
+            hit = [(x, upto) for x, under, upto in places if under <= rank < upto]
+            if hit:
+                break
+            lower = [(x, upto) for x, _, upto in places if upto <= rank]
+            upper = [(x, under) for x, under, _ in places if under > rank]
+            end = below + size
+            if lower:
+                rest, below = rest.filter(v > F.lit(lower[-1][0])), lower[-1][1]
+            if upper:
+                rest, end = rest.filter(v < F.lit(upper[0][0])), upper[0][1]
+            size = end - below
+        value, upto = hit[0]
+        if pos == rank or rank + 1 < upto:
+            return value
+        following = vals.filter(v > F.lit(value)).agg(F.min("v")).collect()[0][0]
+        return value + (pos - rank) * (following - value)
+    finally:
+        vals.unpersist()
 
 
 def carried_matches(assigned: DataFrame | None) -> DataFrame | None:

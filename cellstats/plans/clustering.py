@@ -1,10 +1,10 @@
 """Complaint clustering jobs: the full rebuild and incremental weekly rounds.
 
 The rebuild writes three tables under its folder: sector matches, site scores and
-complaint assignments (each replaced whole).  A round reads the assignment table,
-matches and scores the window's unassigned complaints, and appends its hotspot
-assignments; its result is fixed (checkpointed) before the append, so the append
-cannot feed back into it, and a rerun finds those complaints assigned.
+complaint assignments (each replaced whole).  A round matches and scores the window's
+complaints that earlier rounds left unassigned.  The assignment table has one partition
+per round, named by the start of its window, and a round replaces its own partition, so
+running a round again gives the same table.
 """
 
 from __future__ import annotations
@@ -12,11 +12,13 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cellstats.functions.columns import ntz
 from cellstats.operators import geo
-from cellstats.plans.storage import exists
-from cellstats.session import ensure_checkpoint_dir, materialize
+from cellstats.plans.storage import read_latest, read_store, replace_slots, write_version
+from cellstats.session import Stages
 
 ASSIGNED_SCHEMA = T.StructType([
     T.StructField("sp_id", T.StringType()), T.StructField("site_id_agr", T.LongType()),
@@ -27,10 +29,18 @@ ASSIGNED_SCHEMA = T.StructType([
 ])
 
 
+ROUND = "round_start"
+SCORE_SCHEMA = T.StructType([T.StructField("site_id", T.LongType()), T.StructField("e", T.DoubleType()),
+                             T.StructField("inquiries", T.LongType())])
+
+
+def _read_rounds(spark: SparkSession, path: str) -> DataFrame:
+    return read_store(spark, path, T.StructType(ASSIGNED_SCHEMA.fields + [T.StructField(ROUND, T.TimestampNTZType())]))
+
+
 def read_assigned(spark: SparkSession, path: str) -> DataFrame:
-    if not exists(spark, path):
-        return spark.createDataFrame([], ASSIGNED_SCHEMA)
-    return spark.read.schema(ASSIGNED_SCHEMA).parquet(path)
+    """The assignments of all rounds."""
+    return _read_rounds(spark, path).select(ASSIGNED_SCHEMA.names)
 
 
 def rebuild_clusters(complaints: DataFrame, cells: DataFrame, grid: DataFrame, as_of: _dt.datetime,
@@ -49,17 +59,18 @@ def rebuild_clusters(complaints: DataFrame, cells: DataFrame, grid: DataFrame, a
 
 def cluster_round(complaints: DataFrame, cells: DataFrame, assigned_path: str, start: _dt.datetime,
                   end: _dt.datetime, symmetric_wrap: bool = False) -> DataFrame:
-    """One incremental round over ``[start, end)``; returns the rows it appended."""
+    """One incremental round over ``[start, end)``, replacing what this round assigned before.
+
+    Complaints assigned by rounds with an earlier start are left out.  Returns the round's rows.
+    """
     spark = complaints.sparkSession
-    ensure_checkpoint_dir(spark)
-    assigned = read_assigned(spark, assigned_path)
-    assigned = materialize(assigned, "assigned")
-    matches = geo.match_sectors_window(complaints, cells, assigned, start, end, symmetric_wrap)
-    matches = materialize(matches, "window_matches")
-    scores = materialize(geo.site_scores_as_of(matches, assigned, end), "window_scores")
-    rows = materialize(geo.assign_hotspots(complaints, matches, scores, assigned, start, end), "round_rows")
-    rows.write.mode("append").parquet(assigned_path)
-    return rows
+    with Stages(spark, "cluster_round") as st:
+        earlier = _read_rounds(spark, assigned_path).filter(F.col(ROUND) < ntz(start)).select(ASSIGNED_SCHEMA.names)
+        matches = st.save(geo.match_sectors_window(complaints, cells, earlier, start, end, symmetric_wrap), "matches")
+        scores = st.save(geo.site_scores_as_of(matches, earlier, end), "scores")
+        rows = st.save(geo.assign_hotspots(complaints, matches, scores, earlier, start, end), "rows")
+        replace_slots(rows.withColumn(ROUND, ntz(start)), assigned_path, [start], ROUND)
+    return _read_rounds(spark, assigned_path).filter(F.col(ROUND) == ntz(start)).select(ASSIGNED_SCHEMA.names)
 
 
 def cluster_rounds(complaints: DataFrame, cells: DataFrame, assigned_path: str, start: _dt.datetime,
@@ -70,3 +81,10 @@ def cluster_rounds(complaints: DataFrame, cells: DataFrame, assigned_path: str,
         cluster_round(complaints, cells, assigned_path, t, min(t + step, end))
         t += step
     return read_assigned(complaints.sparkSession, assigned_path)
+
+
+def add_scores(new: DataFrame, path: str) -> DataFrame:
+    """Add site scores to the stored score table and return it; each call adds once more."""
+    spark = new.sparkSession
+    write_version(geo.merge_scores(read_latest(spark, path, SCORE_SCHEMA), new), path)
+    return read_latest(spark, path, SCORE_SCHEMA)

@@ -86,9 +86,7 @@ def cell_report_latest_slot(spark: SparkSession, root: str) -> DataFrame:
 def slot_completeness(spark: SparkSession, root: str) -> DataFrame:
     """Per-slot load flags, merged into a stored slot status table that is returned."""
     t = Tables(spark, root)
-    path = work_location(spark, "slot_status")
-    slot_ops.merge_slot_status(None, t.task_log).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return reports.update_slot_status(t.task_log, work_location(spark, "slot_status"))
 
 
 def report_holes(spark: SparkSession, root: str) -> DataFrame:
@@ -402,7 +400,7 @@ def complaint_clustering(spark: SparkSession, root: str) -> DataFrame:
 
 
 def complaint_cluster_increment(spark: SparkSession, root: str) -> DataFrame:
-    """One incremental clustering round over May, appended to an assignment table."""
+    """One incremental clustering round over May, stored in an assignment table."""
     from cellstats.plans.clustering import cluster_round
     t = Tables(spark, root)
     base = work_location(spark, "complaint_cluster_increment")
@@ -501,13 +499,15 @@ def lifecycle_plan(spark: SparkSession, root: str) -> DataFrame:
 
 
 def table_maintenance(spark: SparkSession, root: str) -> DataFrame:
-    """Daily maintenance of the three feeds: load new periods, drop expired ones, archive old ones."""
+    """Maintenance of the three feeds on two days a month apart: load open periods, drop expired ones
+    (also from cold storage), archive old ones."""
     from cellstats.plans.maintenance import maintain_tables
     t = Tables(spark, root)
     base = work_location(spark, "table_maintenance")
     configs = {"voice_cdr": (t.voice_cdr, "event_date"), "vlr_records": (t.vlr_records, "date_occurrence"),
                "data_sessions": (t.data_sessions, "open_time")}
-    return maintain_tables(spark, configs, base, lifecycle_policy(), LIFECYCLE_AS_OF)
+    month_before = maintain_tables(spark, configs, base, lifecycle_policy(), LIFECYCLE_AS_OF - _dt.timedelta(days=31))
+    return month_before.unionByName(maintain_tables(spark, configs, base, lifecycle_policy(), LIFECYCLE_AS_OF))
 
 
 # --- traffic ------------------------------------------------------------------------------

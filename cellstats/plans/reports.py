@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellstats.operators.activity import REPORT_COLUMNS, Slots, cell_activity_report, last_closed_slot
-from cellstats.operators.slots import report_holes
-from cellstats.plans.storage import append_log, completion_rows, read_store, replace_slots
+from cellstats.operators.slots import merge_slot_status, report_holes
+from cellstats.plans.storage import (append_log, completion_rows, read_latest, read_store, replace_slots,
+                                     write_version)
 from cellstats.session import ensure_checkpoint_dir, materialize
 from cellstats.sources.tables import scan_window
 
@@ -26,6 +27,18 @@ REPORT_SCHEMA = T.StructType([
     T.StructField("latitude", T.DoubleType()), T.StructField("longitude", T.DoubleType()),
 ] + [T.StructField(c, T.LongType()) for c in REPORT_COLUMNS[8:]])
 
+STATUS_SCHEMA = T.StructType([
+    T.StructField("report_time", T.TimestampNTZType()), T.StructField("flag", T.LongType()),
+    T.StructField("state", T.StringType()), T.StructField("loaded_feeds", T.ArrayType(T.StringType())),
+])
+
+
+def update_slot_status(log: DataFrame, path: str) -> DataFrame:
+    """Merge the loads of new task-log rows into the stored slot status table and return it."""
+    spark = log.sparkSession
+    write_version(merge_slot_status(read_latest(spark, path, STATUS_SCHEMA), log), path)
+    return read_latest(spark, path, STATUS_SCHEMA)
+
 
 def read_report(spark: SparkSession, store: str) -> DataFrame:
     return read_store(spark, store, REPORT_SCHEMA).select(REPORT_COLUMNS)

@@ -156,6 +156,26 @@ def replace_slots(df: DataFrame, path: str, slots=None, slot_col: str = "report_
     return spark.createDataFrame(summary, schema)
 
 
+# --- small tables replaced whole ----------------------------------------------------------
+
+
+def _versions(spark: SparkSession, path: str) -> dict[int, str]:
+    return {int(k): f for k, f in list_partitions(spark, path, "version").items()}
+
+
+def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """The newest finished version of a table written by ``write_version`` (empty if none)."""
+    done = {k: f for k, f in _versions(spark, path).items() if exists(spark, f"{f}/_SUCCESS")}
+    return spark.read.schema(schema).parquet(done[max(done)]) if done else spark.createDataFrame([], schema)
+
+
+def write_version(df: DataFrame, path: str) -> None:
+    """Store ``df`` as the next version of the table; it may be computed from the present one.
+    An interrupted write leaves the present version in force."""
+    number = max(_versions(df.sparkSession, path), default=0) + 1
+    df.write.parquet(f"{path.rstrip('/')}/version={number}")
+
+
 # --- time partitions ----------------------------------------------------------------------
 
 PERIOD_FORMATS = {"MONTH": "yyyyMM", "DAY": "yyyyMMdd", "HOUR": "yyyyMMdd_HH", "MINUTE": "yyyyMMdd_HH_mm"}
@@ -249,6 +269,11 @@ def _action(start: Column, policy: Policy, as_of: _dt.datetime) -> Column:
     return F.when(drop, F.lit("drop")).when(move, F.lit("archive")).otherwise(F.lit("keep"))
 
 
+def period_action(ts: Column, policy: Policy, as_of: _dt.datetime) -> Column:
+    """What the policy says of the period holding ``ts``: ``drop``, ``archive`` or ``keep``."""
+    return _action(period_start(ts, policy), policy, as_of)
+
+
 def lifecycle_plan(df: DataFrame, ts: str, policy: Policy, as_of: _dt.datetime) -> DataFrame:
     """One row per period holding rows: its start, row count and action.
 
@@ -327,40 +352,65 @@ def apply_retention_to_table(spark: SparkSession, table: str, policy: Policy, as
     return spark.createDataFrame(out, OUTCOME_SCHEMA)
 
 
+def _write_note(spark: SparkSession, path: str, lines: list[str]) -> None:
+    p, fs = _path(spark, path)
+    out = fs.create(p, True)
+    out.write(bytearray("\n".join(lines), "utf-8"))
+    out.close()
+
+
+def _read_note(spark: SparkSession, path: str) -> list[str]:
+    p, fs = _path(spark, path)
+    stream = fs.open(p)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8").splitlines()
+    finally:
+        stream.close()
+
+
 def archive_cold(spark: SparkSession, hot: str, cold: str, policy: Policy, as_of: _dt.datetime,
                  schema: T.StructType, label_col: str = "period_label", compression: str = "zstd") -> DataFrame:
     """Move ``archive`` periods from the hot table to the compressed cold table.
 
-    Periods already in the cold table are skipped.  For each period the job lists the
-    hot files, copies exactly those files' rows, compares the row counts and only
-    then removes the copied files, so rows that land in the hot period meanwhile stay.
+    For each period the job lists the hot files, copies exactly those files' rows,
+    compares the row counts and only then removes the copied files, so rows that land in
+    the hot period meanwhile stay.  Notes in the cold period say how far its move came:
+    ``_copied`` follows the list of copied files once the counts match, ``_moved`` their
+    removal.  The next run copies a period without the first note again, finishes the
+    removal of one without the second, and skips the rest as already cold.
     """
     cold_parts = list_partitions(spark, cold, label_col)
     out = []
     data_schema = T.StructType([f for f in schema.fields if f.name != label_col])
     for label, start, action, folder in plan_partitions(spark, hot, policy, as_of, label_col):
-        if action != "archive":
+        target = f"{cold.rstrip('/')}/{label_col}={urllib.parse.quote(label)}"
+        copied = label in cold_parts and exists(spark, f"{target}/_copied")
+        if action != "archive" and not copied:
             continue
-        if label in cold_parts:
+        if copied and exists(spark, f"{target}/_moved"):
             out.append((label, start, action, "SKIPPED", None, "already cold"))
             continue
         try:
-            part = spark.read.schema(data_schema).parquet(folder)
-            files = part.inputFiles()
-            rows = spark.read.schema(data_schema).parquet(*files) if files else part.limit(0)
-            n_hot = rows.count()
-            target = f"{cold.rstrip('/')}/{label_col}={urllib.parse.quote(label)}"
-            rows.hint("rebalance").write.mode("overwrite") \
-                .option("compression", compression).parquet(target)
-            mark_table(spark, cold)
-            n_cold = spark.read.schema(data_schema).parquet(target).count()
-            if n_cold != n_hot:
-                raise RuntimeError(f"copied {n_cold} rows of {n_hot}")
-            remove_files(spark, hot, files)
+            if not copied:
+                part = spark.read.schema(data_schema).parquet(folder)
+                files = part.inputFiles()
+                rows = spark.read.schema(data_schema).parquet(*files) if files else part.limit(0)
+                n = rows.count()
+                rows.hint("rebalance").write.mode("overwrite").option("compression", compression).parquet(target)
+                mark_table(spark, cold)
+                n_cold = spark.read.schema(data_schema).parquet(target).count()
+                if n_cold != n:
+                    raise RuntimeError(f"copied {n_cold} rows of {n}")
+                _write_note(spark, f"{target}/_files", list(files))
+                _write_note(spark, f"{target}/_copied", [])
+            else:
+                n = spark.read.schema(data_schema).parquet(target).count()
+            remove_files(spark, hot, _read_note(spark, f"{target}/_files"))
+            _write_note(spark, f"{target}/_moved", [])
             p, fs = _path(spark, folder)
             if len(fs.listStatus(p)) == 0:
                 fs.delete(p, False)
-            out.append((label, start, action, "DONE", n_hot, None))
+            out.append((label, start, action, "DONE", n, None))
         except Exception as exc:
             log.warning("could not archive %s: %s", folder, exc)
             out.append((label, start, action, "FAILED", None, str(exc)))

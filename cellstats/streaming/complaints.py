@@ -4,9 +4,10 @@ Complaints arrive as a file stream.  Each micro-batch lands its rows (replaced b
 batch id, so a replay rewrites the same files) and tracks the latest registration
 time seen.  A week ``[start, start + 7 d)`` is closed once that time has passed its
 end plus the allowed lateness; every newly closed week runs one incremental round
-(``cluster_round``) over all landed complaints, which appends its hotspot
-assignments.  A round excludes complaints assigned earlier, so rerunning a week
-after a restart assigns nothing twice.
+(``cluster_round``) over all landed complaints.  A complaint that arrives for a week
+already closed makes that week and the closed weeks after it run again.  A round
+replaces its own assignments, so the table always equals the rounds over all landed
+complaints, whatever the order of arrival, also after a restart.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from cellstats.plans.clustering import cluster_round
 from cellstats.sources.ingest import COMPLAINT_SCHEMA
 
 WEEK = _dt.timedelta(days=7)
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_ts", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
+PROGRESS_SCHEMA = T.StructType([T.StructField("min_ts", T.TimestampNTZType()),
+                                T.StructField("max_ts", T.TimestampNTZType()), T.StructField("batch_id", T.LongType())])
 
 
 class WeeklyRounds:
@@ -40,15 +42,19 @@ class WeeklyRounds:
         rows = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
             self.landing)
-        (rows.agg(F.max("registration_date").alias("max_ts")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        (rows.agg(F.min("registration_date").alias("min_ts"), F.max("registration_date").alias("max_ts")).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id")
          .parquet(self.progress))
         prog = spark.read.schema(PROGRESS_SCHEMA).parquet(self.progress)
         before = prog.filter(F.col("batch_id") < batch_id).agg(F.max("max_ts")).collect()[0][0]
         now = prog.filter(F.col("batch_id") <= batch_id).agg(F.max("max_ts")).collect()[0][0]
+        oldest = prog.filter(F.col("batch_id") == batch_id).agg(F.min("min_ts")).collect()[0][0]
+        first = self._weeks_closed(before)
+        if oldest is not None:
+            first = min(first, max(0, (oldest - self.origin) // WEEK))
         complaints = spark.read.schema(T.StructType(COMPLAINT_SCHEMA.fields + [T.StructField("batch_id", T.LongType())])
                                        ).parquet(self.landing).drop("batch_id")
-        for k in range(self._weeks_closed(before), self._weeks_closed(now)):
+        for k in range(first, self._weeks_closed(now)):
             start = self.origin + k * WEEK
             cluster_round(complaints, self.cells, self.assigned, start, start + WEEK)
 

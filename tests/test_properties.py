@@ -71,7 +71,7 @@ def test_exact_quantile_matches_numpy(spark, n, q):
     vals = np.round(rnd.gamma(2.0, 3.0, n), 3)
     vals[: n // 10] = vals[0]  # ties
     df = spark.createDataFrame([(float(v),) for v in vals] + [(None,)], "v double")
-    got = geo.exact_quantile(df, "v", q, accuracy=200, direct_limit=100)
+    got = geo.exact_quantile(df, "v", q, accuracy=200)
     assert got == pytest.approx(float(np.quantile(vals, q)), rel=1e-12, abs=1e-12)
 
 

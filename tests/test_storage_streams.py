@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from cellstats.functions.columns import ntz
 from cellstats.operators import activity
 from cellstats.plans import storage
+from cellstats.plans.maintenance import maintain_tables
 from cellstats.plans.reports import read_report
 from cellstats.session import work_location
 from cellstats.sources import ingest
@@ -84,6 +85,45 @@ def test_retention_and_archive(spark):
     assert 99 in remaining  # rows without a time are never dropped
 
 
+def _places(spark, base, schema):
+    """(row id, location) of every stored row."""
+    return sorted((r["id"], where) for where in ("hot", "cold")
+                  for r in storage.read_store(spark, f"{base}/{where}", schema).collect())
+
+
+@pytest.mark.parametrize("step", ["_write_note", "remove_files"])
+def test_interrupted_archive_is_finished_by_the_next_run(spark, monkeypatch, step):
+    base = work_location(spark, "test_interrupted")
+    df = spark.createDataFrame([(i, dt.datetime(2024, 1, 1, i)) for i in range(10)], "id long, t timestamp_ntz")
+    schema = T.StructType(df.schema.fields + [T.StructField("period_label", T.StringType())])
+    pol = storage.Policy(period="DAY", move_after_days=4)
+    as_of = dt.datetime(2024, 1, 10)
+    storage.write_partitions(df.repartition(3).withColumn("period_label", F.lit("20240101")), f"{base}/hot", "period_label")
+
+    def stop(*args):
+        raise RuntimeError("lost")
+
+    with monkeypatch.context() as m:
+        m.setattr(storage, step, stop)
+        out = storage.archive_cold(spark, f"{base}/hot", f"{base}/cold", pol, as_of, schema)
+        assert [r["status"] for r in out.collect()] == ["FAILED"]
+    for _ in range(2):
+        storage.archive_cold(spark, f"{base}/hot", f"{base}/cold", pol, as_of, schema)
+        assert _places(spark, base, schema) == [(i, "cold") for i in range(10)]
+
+
+def test_daily_maintenance_keeps_each_row_in_one_place(spark):
+    base = work_location(spark, "test_maintenance")
+    df = spark.createDataFrame([(d, dt.datetime(2024, 1, d, 5)) for d in range(1, 11)] + [(99, None)],
+                               "id long, t timestamp_ntz")
+    schema = T.StructType(df.schema.fields + [T.StructField("period_label", T.StringType())])
+    pol = storage.Policy(period="DAY", keep_days=6, move_after_days=3)
+    for today in (8, 9, 9, 11):
+        maintain_tables(spark, {"calls": (df, "t")}, base, pol, dt.datetime(2024, 1, today))
+        want = [(d, "cold" if d < today - 3 else "hot") for d in range(1, 11) if d >= today - 6] + [(99, "hot")]
+        assert _places(spark, f"{base}/calls", schema) == want
+
+
 def test_ingest_rerun_adds_nothing(spark, data_dir):
     src = os.path.join(data_dir, "odd", "voice_cdr.parquet")
     base = work_location(spark, "test_ingest")
