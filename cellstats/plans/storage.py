@@ -13,6 +13,7 @@ from __future__ import annotations
 import datetime as _dt
 import logging
 import urllib.parse
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -369,7 +370,8 @@ def _read_note(spark: SparkSession, path: str) -> list[str]:
 
 
 def archive_cold(spark: SparkSession, hot: str, cold: str, policy: Policy, as_of: _dt.datetime,
-                 schema: T.StructType, label_col: str = "period_label", compression: str = "zstd") -> DataFrame:
+                 schema: T.StructType, label_col: str = "period_label", compression: str = "zstd",
+                 parallel: int = 8) -> DataFrame:
     """Move ``archive`` periods from the hot table to the compressed cold table.
 
     For each period the job lists the hot files, copies exactly those files' rows,
@@ -380,41 +382,44 @@ def archive_cold(spark: SparkSession, hot: str, cold: str, policy: Policy, as_of
     removal of one without the second, and skips the rest as already cold.
     """
     cold_parts = list_partitions(spark, cold, label_col)
-    out = []
     data_schema = T.StructType([f for f in schema.fields if f.name != label_col])
-    for label, start, action, folder in plan_partitions(spark, hot, policy, as_of, label_col):
+
+    def move(label, start, action, folder):
         target = f"{cold.rstrip('/')}/{label_col}={urllib.parse.quote(label)}"
-        copied = label in cold_parts and exists(spark, f"{target}/_copied")
-        if action != "archive" and not copied:
-            continue
-        if copied and exists(spark, f"{target}/_moved"):
-            out.append((label, start, action, "SKIPPED", None, "already cold"))
-            continue
         try:
-            if not copied:
+            copied = label in cold_parts and exists(spark, f"{target}/_copied")
+            if action != "archive" and not copied:
+                return None
+            if copied and exists(spark, f"{target}/_moved"):
+                return label, start, action, "SKIPPED", None, "already cold"
+            if copied:
+                n = spark.read.schema(data_schema).parquet(target).count()
+            else:
                 part = spark.read.schema(data_schema).parquet(folder)
                 files = part.inputFiles()
                 rows = spark.read.schema(data_schema).parquet(*files) if files else part.limit(0)
                 n = rows.count()
                 rows.hint("rebalance").write.mode("overwrite").option("compression", compression).parquet(target)
-                mark_table(spark, cold)
                 n_cold = spark.read.schema(data_schema).parquet(target).count()
                 if n_cold != n:
                     raise RuntimeError(f"copied {n_cold} rows of {n}")
                 _write_note(spark, f"{target}/_files", list(files))
                 _write_note(spark, f"{target}/_copied", [])
-            else:
-                n = spark.read.schema(data_schema).parquet(target).count()
             remove_files(spark, hot, _read_note(spark, f"{target}/_files"))
             _write_note(spark, f"{target}/_moved", [])
             p, fs = _path(spark, folder)
             if len(fs.listStatus(p)) == 0:
                 fs.delete(p, False)
-            out.append((label, start, action, "DONE", n, None))
+            return label, start, action, "DONE", n, None
         except Exception as exc:
             log.warning("could not archive %s: %s", folder, exc)
-            out.append((label, start, action, "FAILED", None, str(exc)))
-    return spark.createDataFrame(out, OUTCOME_SCHEMA)
+            return label, start, action, "FAILED", None, str(exc)
+
+    # Periods are independent, so several are moved at a time.
+    mark_table(spark, cold)
+    with ThreadPoolExecutor(parallel) as pool:
+        done = list(pool.map(lambda period: move(*period), plan_partitions(spark, hot, policy, as_of, label_col)))
+    return spark.createDataFrame([r for r in done if r], OUTCOME_SCHEMA)
 
 
 def period_inventory(spark: SparkSession, locations: dict[str, str], schema: T.StructType, policy: Policy,
