@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellstats.functions.columns import BUCKET_COLUMNS, device_bucket, ntz, slot_end, tac_of
-from cellstats.plans.joins import broadcast_if_small
 from cellstats.sources.tables import time_filter
 
 # Name of the branch written into every report row.
@@ -107,7 +106,7 @@ def latest_per_subscriber(vlr: DataFrame, slots=Slots(), keep_ties: bool = False
 
 
 def _device_types(handsets: DataFrame) -> DataFrame:
-    return broadcast_if_small(handsets.select("tac", F.col("device_type")))
+    return handsets.select("tac", F.col("device_type"))
 
 
 def classify_devices(vlr: DataFrame, handsets: DataFrame) -> DataFrame:
@@ -173,8 +172,7 @@ def combine_reports(loc: DataFrame, dat: DataFrame, voi: DataFrame, cells: DataF
     in one aggregation instead of a key union and three joins.  Rows with a NULL key
     part get zero counts; site fields come from every listing of the cell.
     """
-    listed = broadcast_if_small(cells.select("lac", F.col("cell_id").alias("cellid")).distinct()
-                                .withColumn("_listed", F.lit(True)))
+    listed = cells.select("lac", F.col("cell_id").alias("cellid")).distinct().withColumn("_listed", F.lit(True))
     dat_k = (dat.join(listed, on=["lac", "cellid"], how="left")
              .select("report_time", "lac", "cellid", "data_count",
                      F.coalesce(F.col("_listed"), F.lit(False)).alias("_key")))
@@ -189,8 +187,7 @@ def combine_reports(loc: DataFrame, dat: DataFrame, voi: DataFrame, cells: DataF
     agg = agg.select("report_time", "lac", "cellid",
                      *[F.when(null_key, F.lit(0)).otherwise(F.coalesce(F.col(c), F.lit(0))).cast("bigint").alias(c)
                        for c in count_cols])
-    sites = broadcast_if_small(cells.select("site_id", "lac", F.col("cell_id").alias("cellid"),
-                                            "bs_type", "latitude", "longitude"))
+    sites = cells.select("site_id", "lac", F.col("cell_id").alias("cellid"), "bs_type", "latitude", "longitude")
     joined = agg.join(sites, on=["lac", "cellid"], how="left")
     return joined.select(
         "report_time", F.lit(branch).alias("branch"), "site_id", "lac", "cellid", "bs_type", "latitude",

@@ -1,22 +1,21 @@
 """Data-quality audits of the feeds and dimensions, and dashboard estimates.
 
-Each audit is one scan of its inputs and one aggregation; dimension lookups are
-broadcast after a size check.
+Each audit is one scan of its inputs and one aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstats.functions.columns import seconds_between, tac_of
+from cellstats.functions.columns import seconds_between, slot_end, tac_of
 from cellstats.operators.history import ALARM, alarm_intervals, with_alarm_flag
-from cellstats.plans.joins import broadcast_if_small
 
 
 def _listed_cells(cells: DataFrame) -> DataFrame:
-    return broadcast_if_small(cells.select("lac", F.col("cell_id").alias("cell")).distinct()
-                              .withColumn("_listed", F.lit(True)))
+    return cells.select("lac", F.col("cell_id").alias("cell")).distinct().withColumn("_listed", F.lit(True))
 
 
 def unknown_cell_audit(vlr: DataFrame, sessions: DataFrame, voice: DataFrame, zero_calls: DataFrame,
@@ -49,7 +48,7 @@ def unknown_tac_audit(vlr: DataFrame, handsets: DataFrame) -> DataFrame:
     """Type allocation codes seen in the location feed but missing from the handset table."""
     recs = vlr.select("record_id", "imei", "msisdn").dropDuplicates(["record_id"]).filter(F.col("imei").isNotNull())
     recs = recs.withColumn("tac", tac_of(F.col("imei")))
-    unknown = recs.join(broadcast_if_small(handsets.select("tac").distinct()), "tac", "left_anti")
+    unknown = recs.join(handsets.select("tac").distinct(), "tac", "left_anti")
     return unknown.groupBy("tac").agg(F.count(F.lit(1)).alias("records"),
                                       F.count_distinct("msisdn").alias("subscribers"))
 
@@ -70,8 +69,7 @@ def alarm_call_impact(calls: DataFrame, cells: DataFrame, alarms: DataFrame) ->
     A call belongs to every distinct site listing its cell.  Alarm intervals are kept
     as one array per site and day, so the flag is a one-to-one lookup.
     """
-    sites = broadcast_if_small(cells.select(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid"),
-                                            "site_id").distinct())
+    sites = cells.select(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid"), "site_id").distinct()
     cs = calls.select("record_id", "thelac", "cellid", "start", "end").join(sites, ["thelac", "cellid"], "inner")
     cs = with_alarm_flag(cs, alarm_intervals(alarms), ["site_id"])
     flag = F.col("alarms") == ALARM
@@ -92,50 +90,29 @@ def approx_cell_subscribers(vlr: DataFrame, precision: int = 12) -> DataFrame:
         F.hll_sketch_estimate(F.hll_sketch_agg("msisdn", precision)).cast("double").alias("subscribers_est"))
 
 
-
-def arrival_order(df: DataFrame, ts: str) -> DataFrame:
-    """Estimate when each row arrived: the latest event time among the rows written up
-    to and including it, in write order.
-
-    Write order is (file modification time, file, row index in the file), read from
-    the file source's ``_metadata`` columns, so ``df`` must be a table read from files.
-    The running maximum is taken per file, and the maxima of earlier files are carried
-    in from a per-file summary, so no window spans more than one file.
-    """
-    tagged = df.select("*", F.col("_metadata.file_modification_time").alias("_mtime"),
-                       F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    w = Window.partitionBy("_file").orderBy("_row").rowsBetween(Window.unboundedPreceding, 0)
-    tagged = tagged.withColumn("_run", F.max(ts).over(w))
-    per_file = tagged.groupBy("_mtime", "_file").agg(F.max(ts).alias("_file_max"))
-    earlier = Window.orderBy("_mtime", "_file").rowsBetween(Window.unboundedPreceding, -1)
-    carry = per_file.select("_file", F.max("_file_max").over(earlier).alias("_carry"))
-    out = tagged.join(broadcast_if_small(carry), "_file", "left")
-    return (out.withColumn("arrived", F.greatest(F.col("_run"), F.col("_carry")))
-            .drop("_mtime", "_file", "_row", "_run", "_carry"))
-
-
-def late_row_audit(feeds: dict[str, tuple[DataFrame, str]], log: DataFrame, hours: int = 3,
+def late_row_audit(feeds: dict[str, tuple[DataFrame, str, DataFrame]], log: DataFrame, hours: int = 3,
                    report_name: str = "cell_activity") -> DataFrame:
-    """Per feed and slot: rows that arrived after the slot's load of that feed was logged.
+    """Per feed and slot with late rows: how many records, how many late, and by how long at most.
 
-    Arrival is estimated by ``arrival_order``; a slot's build time is its last ``DONE``
-    log row for the feed.  Slots with late rows are the ones to recompute.
+    ``feeds`` gives each feed's records, time column and load times (one row per delivery).
+    A record is late when its first delivery was loaded after the slot's last ``DONE`` load of
+    that feed was logged.  Records without a load time count in ``unknown_rows``, not as late.
+    Slots with late rows are the ones to recompute.
     """
-    from cellstats.functions.columns import slot_end
     built = (log.filter((F.col("report_name") == report_name) & (F.col("status") == "DONE"))
              .groupBy("report_time", "feed").agg(F.max("stop_time").alias("built_at")))
     parts = []
-    for feed, (df, ts) in feeds.items():
-        a = arrival_order(df, ts).select("record_id", ts, "arrived").filter(F.col(ts).isNotNull())
-        a = a.select(F.lit(feed).alias("feed"), slot_end(F.col(ts), hours).alias("report_time"), "arrived")
-        parts.append(a)
-    u = parts[0]
-    for p in parts[1:]:
-        u = u.unionByName(p)
-    j = u.join(built, ["report_time", "feed"], "inner")
-    late = F.col("arrived") > F.col("built_at")
-    return (j.groupBy("feed", "report_time").agg(F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
-                                                F.max(F.when(late, seconds_between(F.col("built_at"), F.col("arrived"))))
-                                                .alias("max_delay_seconds"))
+    for feed, (records, ts, loads) in feeds.items():
+        records = records.select("record_id", F.col(ts).alias("at")).filter(F.col("at").isNotNull())
+        rows = (records.withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))
+                .unionByName(loads.select("record_id", "loaded_at"), allowMissingColumns=True)
+                .groupBy("record_id").agg(F.min("at").alias("at"), F.min("loaded_at").alias("loaded_at")))
+        parts.append(rows.filter(F.col("at").isNotNull())
+                     .select(F.lit(feed).alias("feed"), slot_end(F.col("at"), hours).alias("report_time"), "loaded_at"))
+    late = F.col("loaded_at") > F.col("built_at")
+    delay = F.when(late, seconds_between(F.col("built_at"), F.col("loaded_at")))
+    return (reduce(DataFrame.unionByName, parts).join(built, ["report_time", "feed"])
+            .groupBy("feed", "report_time").agg(
+                F.count(F.lit(1)).alias("rows"), F.count_if(late).alias("late_rows"),
+                F.count_if(F.col("loaded_at").isNull()).alias("unknown_rows"), F.max(delay).alias("max_delay_seconds"))
             .filter(F.col("late_rows") > 0))
-

@@ -25,7 +25,6 @@ from pyspark.storagelevel import StorageLevel
 
 from cellstats.functions.columns import (EARTH_RADIUS_KM, bearing_to_complaint, days_between, ntz, parse_decimal,
                                          sphere_distance_km)
-from cellstats.plans.joins import broadcast_if_small
 
 DEFAULT_TILE_DEG = 0.05
 GRID_TILE_DEG = 0.1
@@ -76,7 +75,7 @@ def sector_tiles(sectors: DataFrame, radius: Column, tile: float = DEFAULT_TILE_
 def _pairs(points: DataFrame, sectors: DataFrame, radius: Column, tile: float) -> DataFrame:
     s = sectors.select("site_id", "cell_id", "lac", "width", "azimuth", "latitude", "longitude", "avg_ms_bs_distance")
     s = sector_tiles(s, radius, tile).withColumnsRenamed({"latitude": "s_lat", "longitude": "s_lon"})
-    j = points.join(broadcast_if_small(s), ["ti", "tj"], "inner")
+    j = points.join(s, ["ti", "tj"], "inner")
     return (j.withColumn("distance", sphere_distance_km(F.col("s_lat"), F.col("s_lon"), F.col("lat"), F.col("lon")))
             .withColumn("bearing", bearing_to_complaint(F.col("s_lat"), F.col("s_lon"), F.col("lat"), F.col("lon"))))
 
@@ -146,7 +145,7 @@ def site_priority(cells: DataFrame, grid: DataFrame, tile: float = GRID_TILE_DEG
                                                     F.floor(F.col("lat2") / tile).cast("bigint"))))
              .withColumn("tj", F.explode(F.sequence(F.floor(F.col("lon1") / tile).cast("bigint"),
                                                     F.floor(F.col("lon2") / tile).cast("bigint")))))
-    j = pts.join(broadcast_if_small(rects), ["ti", "tj"], "inner").filter(
+    j = pts.join(rects, ["ti", "tj"], "inner").filter(
         (F.col("lat1") < F.col("latitude")) & (F.col("latitude") <= F.col("lat2"))
         & (F.col("lon1") < F.col("longitude")) & (F.col("longitude") <= F.col("lon2")))
     best = j.groupBy("site_id").agg(F.max("color_priority").alias("priority"))
@@ -164,7 +163,7 @@ def site_scores(matches: DataFrame, priority: DataFrame) -> DataFrame:
     priority multiplies the sum once, after aggregation."""
     per = matches.groupBy("site_id").agg(F.sum(_pre_e(F.col("age"))).alias("_s"),
                                          F.count(F.lit(1)).alias("inquiries"))
-    j = per.join(broadcast_if_small(priority), "site_id", "left")
+    j = per.join(priority, "site_id", "left")
     return j.select("site_id", (F.col("priority") * F.col("_s")).alias("e"), "inquiries")
 
 
@@ -204,7 +203,7 @@ def assign_best_site(complaints: DataFrame, matches: DataFrame, scores: DataFram
     The greatest ``e`` wins, a NULL score counting as greatest unless ``nulls_last``;
     ties go to the lowest site id.  Complaints without a match keep a NULL site.
     """
-    cand = matches.select("inquiry_id", "site_id").distinct().join(broadcast_if_small(scores.select("site_id", "e")),
+    cand = matches.select("inquiry_id", "site_id").distinct().join(scores.select("site_id", "e"),
                                                                     "site_id", "left")
     null_first = F.col("e").isNotNull() if not nulls_last else F.col("e").isNull()
     key = F.struct(null_first.alias("k0"), (-F.col("e")).alias("k1"), F.col("site_id").alias("k2"))
@@ -217,7 +216,7 @@ def assign_best_site(complaints: DataFrame, matches: DataFrame, scores: DataFram
 def best_scores(matches: DataFrame, scores: DataFrame) -> DataFrame:
     """Per matched complaint: its best site (greatest ``e``, ties lowest site id) and that
     score rounded to 6 decimals."""
-    cand = matches.select("inquiry_id", "site_id").distinct().join(broadcast_if_small(scores.select("site_id", "e")),
+    cand = matches.select("inquiry_id", "site_id").distinct().join(scores.select("site_id", "e"),
                                                                     "site_id", "left")
     key = F.struct(F.col("e").isNull().alias("k0"), (-F.col("e")).alias("k1"), F.col("site_id").alias("k2"))
     best = cand.groupBy("inquiry_id").agg(F.min_by(F.struct("site_id", "e"), key).alias("b"))

@@ -16,7 +16,7 @@ The steps, each usable alone:
 de-duplicated by record id, switch copies are found per (subscriber, second), and
 all ordered steps (numbering, neighbours) run per subscriber and hour with the edge
 rows carried between hours, so no subscriber's history has to fit in one task.
-Lookups are broadcast joins after a size check.
+Lookups are plain joins; Spark broadcasts those whose size in bytes allows it.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from cellstats.functions.columns import (add_seconds, blank_to_null, epoch_seconds, ntz, seconds_between, strip_leading_seven,
                                          tac_of)
-from cellstats.plans.joins import broadcast_if_small
 from cellstats.plans.sequences import DEFAULT_BUCKET_SECONDS, with_neighbours
 from cellstats.session import materialize
 from cellstats.sources.tables import blanks_as_null, scan_window
@@ -109,12 +108,11 @@ def drop_switch_duplicates(calls: DataFrame) -> DataFrame:
 
 
 def _handset_dim(handsets: DataFrame) -> DataFrame:
-    return broadcast_if_small(handsets.select("tac", "marketing_name", "model_name", "band"))
+    return handsets.select("tac", "marketing_name", "model_name", "band")
 
 
 def _code_dim(clear_codes: DataFrame) -> DataFrame:
-    return broadcast_if_small(clear_codes.select(F.col("clearcode").alias("cause_for_termination"), "category",
-                                                 "description_full"))
+    return clear_codes.select(F.col("clearcode").alias("cause_for_termination"), "category", "description_full")
 
 
 def _apply_defaults(df: DataFrame) -> DataFrame:
@@ -148,7 +146,7 @@ def enrich_calls(calls: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
                  .agg(F.min(F.struct("site_id", "latitude", "longitude", "bs_type", "bs_band")).alias("s"))
                  .select("thelac", "cellid", "s.*"))
     j = (calls.join(_code_dim(clear_codes), on="cause_for_termination", how="left")
-         .join(broadcast_if_small(sites), on=["thelac", "cellid"], how="left")
+         .join(sites, on=["thelac", "cellid"], how="left")
          .withColumn("tac", tac_of(F.col("imei")))
          .join(_handset_dim(handsets), on="tac", how="left"))
     return _apply_defaults(j).select(*calls.columns, *[c for c in ENRICHED_COLUMNS if c not in calls.columns])
@@ -207,7 +205,7 @@ def with_alarm_flag(calls: DataFrame, day_intervals: DataFrame, keys: list[str],
     covers the end's day, so the two days' arrays decide; both lookups are one-to-one
     joins and add no rows.  With ``overlap`` every day of the call is looked up.
     """
-    iv = broadcast_if_small(day_intervals)
+    iv = day_intervals
     if overlap:
         spans = calls.select(*keys, "start", "end").distinct().withColumn(
             "day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
@@ -255,9 +253,9 @@ def cell_problems(cells: DataFrame) -> DataFrame:
 
 def attach_site_problems(calls: DataFrame, cells: DataFrame, problem_dict: DataFrame) -> DataFrame:
     """Add the serving site's known problem; a call without one looks up index 0."""
-    j = calls.join(broadcast_if_small(cell_problems(cells)), ["thelac", "cellid"], "left")
+    j = calls.join(cell_problems(cells), ["thelac", "cellid"], "left")
     j = j.withColumn("problem_index", F.coalesce(F.col("problem_index"), F.lit(0)).cast("bigint"))
-    d = broadcast_if_small(problem_dict.select("problem_index", "problem_desc_short", "problem_desc"))
+    d = problem_dict.select("problem_index", "problem_desc_short", "problem_desc")
     j = j.join(d, "problem_index", "left")
     return j.withColumn("problem_desc_short", F.coalesce(F.col("problem_desc_short"), F.lit(NO_VALUE)))
 

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellstats.functions.columns import month_start_date, ntz
-from cellstats.plans.joins import broadcast_if_small
 
 # Clear-code categories of successful and of dropped calls.
 SUCCESS_CATEGORIES = ["Ok", "error_Sub", "error_Other"]
@@ -35,11 +34,21 @@ def calls_with_category(voice: DataFrame, clear_codes: DataFrame) -> DataFrame:
     """Call records with their clear-code category and duration (copies not yet removed)."""
     calls = voice.select("record_id", "event_date", "rec_type", "msisdn", "cause_for_termination",
                          "mcz_duration", "az_duration", "lac", "cellid")
-    codes = broadcast_if_small(clear_codes.select(F.col("clearcode").alias("cause_for_termination"), "category"))
+    codes = clear_codes.select(F.col("clearcode").alias("cause_for_termination"), "category")
     return (calls.join(codes, on="cause_for_termination", how="left")
             .withColumn("duration", F.coalesce("mcz_duration", "az_duration")))
 
 
+def call_outcomes(voice: DataFrame, clear_codes: DataFrame) -> DataFrame:
+    """Call records of positive duration that ``succeeded`` or ``dropped``, by category and record
+    type (copies not yet removed)."""
+    calls = calls_with_category(voice, clear_codes)
+    positive = F.col("duration") > 0
+    succ = positive & F.col("category").isin(*SUCCESS_CATEGORIES) & F.col("rec_type").isin(*SUCCESS_REC_TYPES)
+    drop = positive & F.col("category").isin(*DROP_CATEGORIES) & F.col("rec_type").isin(*DROP_REC_TYPES)
+    return calls.withColumn("succeeded", succ).withColumn("dropped", drop).filter(succ | drop)
+
+
 def monthly_call_stats(voice: DataFrame, clear_codes: DataFrame, zero_calls: DataFrame,
                        month: _dt.date | None = None) -> DataFrame:
     """Per calendar month and ``(msisdn, cellid, lac)``: successful, dropped and zero calls.
@@ -55,21 +64,18 @@ def monthly_call_stats(voice: DataFrame, clear_codes: DataFrame, zero_calls: Dat
     numeric buffers and combine map-side, and the record id spreads a busy number
     over all tasks.
     """
-    calls = calls_with_category(voice, clear_codes)
+    calls = call_outcomes(voice, clear_codes)
     zeros = zero_calls.select("call_start_time", "direction_number", "a_lac", "cell_id")
     if month is not None:
         lo = _dt.datetime(month.year, month.month, 1)
         hi = _dt.datetime(lo.year + (lo.month == 12), lo.month % 12 + 1, 1)
         calls = calls.filter((F.col("event_date") >= ntz(lo)) & (F.col("event_date") < ntz(hi)))
         zeros = zeros.filter((F.col("call_start_time") >= ntz(lo)) & (F.col("call_start_time") < ntz(hi)))
-    positive = F.col("duration") > 0
-    succ = positive & F.col("category").isin(*SUCCESS_CATEGORIES) & F.col("rec_type").isin(*SUCCESS_REC_TYPES)
-    drop = positive & F.col("category").isin(*DROP_CATEGORIES) & F.col("rec_type").isin(*DROP_REC_TYPES)
     has_number = F.col("msisdn").isNotNull()
-    per_record = (calls.filter(succ | drop)
+    per_record = (calls
                   .select(month_start_date(F.col("event_date")).alias("mmonth"), "msisdn", "cellid", "lac", "record_id",
-                          F.when(succ & has_number, 1).otherwise(0).alias("s"),
-                          F.when(drop & has_number, 1).otherwise(0).alias("d"))
+                          F.when(F.col("succeeded") & has_number, 1).otherwise(0).alias("s"),
+                          F.when(F.col("dropped") & has_number, 1).otherwise(0).alias("d"))
                   .groupBy("mmonth", "msisdn", "cellid", "lac", "record_id")
                   .agg(F.max("s").alias("s"), F.max("d").alias("d"))
                   .select("mmonth", "msisdn", "cellid", "lac", "s", "d", F.lit(None).cast("int").alias("z")))

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import re
 from importlib import resources
 
 
 def load(name: str) -> str:
-    """The SQL text of ``name.sql`` in this folder; ``{monthly_call_stats}`` in it stands for that statement."""
+    """The SQL text of ``name.sql`` in this folder; ``{other}`` in it stands for the statement ``other``."""
     text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
-    return text.replace("{monthly_call_stats}", load("monthly_call_stats")) if "{monthly_call_stats}" in text else text
+    return re.sub(r"\{([a-z_]+)\}", lambda other: load(other[1]), text)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from cellstats.functions.columns import floor_time
 from cellstats.operators.monthly import DROP_CATEGORIES
-from cellstats.plans.joins import broadcast_if_small
 
 SERVED_TYPES = [1, 2, 3]
 
@@ -23,7 +22,7 @@ def cell_hourly_load(voice: DataFrame, clear_codes: DataFrame) -> DataFrame:
     """Per hour and cell ``(lac, cellid)``: served call records (types 1, 2, 3), those
     that ended with a dropped-call category, distinct callers and call minutes
     (``mcz_duration``, else ``az_duration``).  NULL cell parts are values."""
-    codes = broadcast_if_small(clear_codes.select(F.col("clearcode").alias("cause_for_termination"), "category"))
+    codes = clear_codes.select(F.col("clearcode").alias("cause_for_termination"), "category")
     v = (voice.filter(F.col("rec_type").isin(*SERVED_TYPES) & F.col("event_date").isNotNull())
          .select("record_id", "msisdn", "lac", "cellid", "cause_for_termination",
                  floor_time(F.col("event_date"), 3600).alias("hour"),

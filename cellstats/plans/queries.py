@@ -18,6 +18,7 @@ from cellstats.operators import activity as act
 from cellstats.operators import history as hist
 from cellstats.operators import monthly as mon
 from cellstats.operators import slots as slot_ops
+from cellstats.operators import stations
 from cellstats.plans import reports
 from cellstats.plans.storage import TASK_LOG_SCHEMA, read_store
 from cellstats.session import ensure_checkpoint_dir, materialize, work_location
@@ -303,11 +304,12 @@ def approx_cell_subscribers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_row_audit(spark: SparkSession, root: str) -> DataFrame:
-    """Per feed and slot: records that arrived after the slot's report was built."""
+    """Per feed and slot: records loaded after the slot's report was built."""
     from cellstats.operators.audits import late_row_audit as audit
     t = Tables(spark, root)
-    return audit({"location": (t.vlr_records, "date_occurrence"), "data": (t.data_sessions, "open_time"),
-                  "voice": (t.voice_cdr, "event_date")}, t.task_log)
+    return audit({"location": (t.vlr_records, "date_occurrence", t.vlr_loads),
+                  "data": (t.data_sessions, "open_time", t.session_loads),
+                  "voice": (t.voice_cdr, "event_date", t.voice_loads)}, t.task_log)
 
 
 def masked_monthly_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -416,6 +418,34 @@ def complaint_cluster_rounds(spark: SparkSession, root: str) -> DataFrame:
                           _dt.datetime(2026, 6, 1), _dt.timedelta(days=7))
 
 
+def coverage_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Complaints that no sector covers, with the nearest base station and its distance."""
+    from cellstats.operators.coverage import coverage_gaps as gaps
+    t = Tables(spark, root)
+    return gaps(t.complaints, match_sectors(spark, root), t.cell_sites)
+
+
+# --- base stations ------------------------------------------------------------------------
+
+def site_downtime(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly outages, seconds down and availability of each base station."""
+    return stations.site_downtime(Tables(spark, root).site_alarms)
+
+
+def site_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Daily moves of subscribers between base stations."""
+    t = Tables(spark, root)
+    return stations.site_movement(t.vlr_records, t.cell_sites)
+
+
+def complaint_investigation(spark: SparkSession, root: str) -> DataFrame:
+    """Every complaint with what its best site went through in the week before."""
+    t = Tables(spark, root)
+    best = assign_best_site(spark, root).select("inquiry_id", "registration_date", F.col("site_id_agr").alias("site_id"))
+    return stations.complaint_investigation(materialize(best, "complaint_sites"), t.voice_cdr, t.clear_codes,
+                                            t.site_alarms, t.cell_sites, t.problem_dict)
+
+
 # --- ingestion ----------------------------------------------------------------------------
 
 def _ingest(spark: SparkSession, root: str, table: str, loader, columns) -> DataFrame:

@@ -170,11 +170,14 @@ def read_latest(spark: SparkSession, path: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(done[max(done)]) if done else spark.createDataFrame([], schema)
 
 
-def write_version(df: DataFrame, path: str) -> None:
-    """Store ``df`` as the next version of the table; it may be computed from the present one.
-    An interrupted write leaves the present version in force."""
+def write_version(df: DataFrame, path: str) -> str:
+    """Store ``df`` as the next version of the table and return its folder; ``df`` may be computed
+    from the present version.  An interrupted write leaves the present version in force."""
     number = max(_versions(df.sparkSession, path), default=0) + 1
-    df.write.parquet(f"{path.rstrip('/')}/version={number}")
+    folder = f"{path.rstrip('/')}/version={number}"
+    df.write.parquet(folder)
+    mark_table(df.sparkSession, path)
+    return folder
 
 
 # --- time partitions ----------------------------------------------------------------------

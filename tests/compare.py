@@ -10,7 +10,7 @@ import os
 import duckdb
 
 TABLES = ["cell_sites", "handsets", "clear_codes", "problem_dict", "map_grid", "voice_cdr", "vlr_records",
-          "data_sessions", "zero_calls", "site_alarms", "complaints", "task_log"]
+          "data_sessions", "zero_calls", "site_alarms", "complaints", "task_log", "vlr_loads", "session_loads", "voice_loads"]
 
 
 def duck(sql: str, root: str):

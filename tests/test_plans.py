@@ -13,7 +13,8 @@ PURE = ["assign_slots", "latest_per_subscriber", "classify_devices", "location_r
         "numeric_column_profile", "unknown_cell_audit", "unknown_tac_audit", "cell_key_audit", "alarm_call_impact",
         "approx_cell_subscribers", "late_row_audit", "match_sectors", "match_sectors_window", "site_priority",
         "site_scores", "site_scores_as_of", "assign_best_site", "assign_hotspots", "top_complaint_sites",
-        "scan_window", "lifecycle_plan", "cell_hourly_load"]
+        "scan_window", "lifecycle_plan", "cell_hourly_load", "site_downtime", "site_movement", "coverage_gaps",
+        "complaint_investigation"]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "PythonUDF", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
 

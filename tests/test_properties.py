@@ -131,22 +131,3 @@ def test_bucketed_neighbours_equal_plain_windows(spark, bucket):
     g = {r["id"]: (r["pv"], r["nv"], r["f"], r["l"], r["rn"]) for r in got.collect()}
     x = {r["id"]: (r["pv"], r["nv"], r["f"], r["l"], r["rn"]) for r in want.collect()}
     assert g == x
-
-
-def test_arrival_order_follows_files_and_rows(spark):
-    import time
-    from cellstats.operators.audits import arrival_order
-    from cellstats.session import work_location
-    path = work_location(spark, "test_arrival")
-    t0 = dt.datetime(2024, 1, 1)
-    first = [(1, t0 + dt.timedelta(hours=5)), (2, t0 + dt.timedelta(hours=1)), (3, t0 + dt.timedelta(hours=6))]
-    second = [(4, t0 + dt.timedelta(hours=2)), (5, t0 + dt.timedelta(hours=7)), (6, t0 + dt.timedelta(hours=3))]
-    for rows in (first, second):
-        spark.createDataFrame(rows, "record_id long, t timestamp_ntz").coalesce(1).write.mode("append").parquet(path)
-        time.sleep(1.5)  # distinct modification times
-    got = {r["record_id"]: r["arrived"] for r in arrival_order(spark.read.parquet(path), "t").collect()}
-    want, run = {}, None
-    for rid, t in first + second:
-        run = t if run is None or t > run else run
-        want[rid] = run
-    assert got == want
