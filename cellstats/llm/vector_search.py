@@ -1,14 +1,16 @@
-"""Nearest vectors by inner product: a vantage-point tree per shard.
+"""Nearest vectors by inner product: vantage-point trees over vectors of similar length.
 
-One more coordinate, sqrt(longest**2 - |x|**2), gives all vectors the same length, so the largest
-inner product is the smallest distance and the triangle inequality holds.  A branch is skipped
-when its nearest possible vector is farther than ``factor`` times the distance of the k-th best
-so far: 1 is exact, less is faster.
+A tree holds vectors whose lengths differ by less than ``BAND``.  Divided by the longest one's
+length and with one more coordinate, sqrt(1 - |x|**2), all have length 1, and so has the query
+divided by its own length.  The largest inner product then is the smallest distance, and the
+triangle inequality holds.  A branch is skipped when its nearest possible vector is farther than
+``factor`` times the distance of the k-th best so far: 1 is exact, less is faster.
 """
 
 from __future__ import annotations
 
 import functools
+import math
 import pickle
 from collections.abc import Iterator
 
@@ -22,6 +24,8 @@ from cellstats.llm import files
 SHARD_ROWS = 16_384  # vectors in a tree, about
 BLOCK_QUERIES = 2_048  # queries that go through a tree together, about
 LEAF = 128
+BAND = 1.25  # the longest vector of a tree is less than so many times as long as the shortest
+_SHORTEST = 1e-150  # shorter lengths count as this one; their squares are no longer exact
 
 
 def usable(vector: Column) -> Column:
@@ -45,13 +49,12 @@ class _Search:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, longest: float, own: np.ndarray, queries: np.ndarray, k: int, factor: float):
         self.ids, self.vectors, self.own, self.queries, self.factor = ids, vectors, own, queries, factor
-        self.square = (queries ** 2).sum(axis=1) + longest ** 2
-        self.extra = np.sqrt(np.maximum(0, longest ** 2 - (vectors ** 2).sum(axis=1)))
+        self.lengths = longest * np.maximum(_SHORTEST, np.sqrt((queries ** 2).sum(axis=1)))
         self.best = np.full((len(queries), k), -np.inf)
         self.found = np.full((len(queries), k), np.iinfo(np.int64).max)
 
     def _distance(self, at: np.ndarray, score: np.ndarray) -> np.ndarray:
-        return np.sqrt(np.maximum(0, self.square[at] - 2 * score))
+        return np.sqrt(np.maximum(0, 2 - 2 * score / self.lengths[at]))
 
     def visit(self, node: tuple, at: np.ndarray) -> None:
         """Take the queries ``at`` through a branch, each into its nearer half first."""
@@ -73,35 +76,37 @@ class _Search:
         near = distance <= (reach + start) / 2
         self.visit(inner, at[near])
         self.visit(outer, at[~near])
-        limit = self.factor * self._distance(at, self.best[at, -1]) + 1e-9
+        limit = self.factor * self._distance(at, self.best[at, -1]) + 1e-7  # what rounding adds to a distance near 0
         self.visit(outer, at[near & (start - distance <= limit)])
         self.visit(inner, at[~near & (distance - reach <= limit)])
 
 
 def build_index(vectors: DataFrame, id_col: str, vector_col: str, folder: str) -> DataFrame:
-    """Write a tree per shard under ``folder``; returns the list of trees: dimensions, shard, shards, file.
+    """Write a tree per shard under ``folder``; returns the list of trees: dimensions, band, shard, shards, file.
 
-    All usable vectors are indexed; vectors of different lengths are in different trees.  Save the
+    All usable vectors are indexed; those that differ in dimensions or much in length are in different trees.  Save the
     list before searching: only the files on it count.
     """
     rows = vectors.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.size(vector_col).alias("dimensions"))
-    square = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)
-    spaces = rows.groupBy("dimensions").agg(F.sqrt(F.max(square)).alias("longest"), F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))
+    rows = rows.withColumn("length", F.greatest(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda a, x: a + x * x)), F.lit(_SHORTEST)))
+    rows = rows.withColumn("band", F.floor(F.log("length") / math.log(BAND)))
+    spaces = rows.groupBy("dimensions", "band").agg(F.max("length").alias("longest"), F.ceil(F.count("*") / SHARD_ROWS).cast("int").alias("shards"))
 
     def build(table: pa.Table) -> pa.Table:
         ids = table["id"].to_numpy()
         order = np.argsort(ids, kind="stable")
-        space = {c: table[c][0].as_py() for c in ("dimensions", "shard", "shards", "longest")}
+        space = {c: table[c][0].as_py() for c in ("dimensions", "band", "shard", "shards", "longest")}
         points = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)[order]
-        spare = np.sqrt(np.maximum(0, space["longest"] ** 2 - (points ** 2).sum(axis=1)))
-        tree = _grow(np.column_stack([points, spare]), np.arange(len(ids)), np.random.default_rng(space["shard"]))
+        scaled = points / space["longest"]
+        spare = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(axis=1)))
+        tree = _grow(np.column_stack([scaled, spare]), np.arange(len(ids)), np.random.default_rng(space["shard"]))
         file = files.new_file(folder, ".tree")
         files.write_bytes(file, pickle.dumps((ids[order], points, space["longest"], tree)))
-        return pa.table({"dimensions": [space["dimensions"]], "shard": [space["shard"]], "shards": [space["shards"]], "file": [file]})
+        return pa.table({"dimensions": [space["dimensions"]], "band": [space["band"]], "shard": [space["shard"]], "shards": [space["shards"]], "file": [file]})
 
-    return (rows.join(spaces, "dimensions").withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int"))
-            .groupBy("dimensions", "shard").applyInArrow(build, "dimensions long, shard long, shards long, file string"))
+    return (rows.join(spaces, ["dimensions", "band"]).withColumn("shard", F.pmod(F.xxhash64("id"), F.col("shards")).cast("int"))
+            .groupBy("dimensions", "band", "shard").applyInArrow(build, "dimensions long, band long, shard long, shards long, file string"))
 
 
 @functools.lru_cache(maxsize=1)

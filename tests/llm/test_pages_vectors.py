@@ -52,3 +52,19 @@ def test_factor_one_finds_the_nearest_vectors(spark):
         score = np.round(vectors @ vectors[q], 9)
         assert np.allclose(np.sort(score[got[q]]), np.sort(np.delete(score, q))[-5:])
     assert set(got) == set(range(0, 900, 20)) and got[100] == [101, 102, 103, 104, 105] if (vectors @ vectors[100]).max() <= vectors[100] @ vectors[100] else True
+
+
+def test_a_lower_factor_keeps_its_recall_when_lengths_differ(spark):
+    r = np.random.default_rng(5)
+    vectors = r.normal(size=(60, 16))[r.integers(0, 60, 4000)] + r.normal(size=(4000, 16)) * 0.3
+    vectors *= (np.exp(r.normal(size=4000)) / np.sqrt((vectors ** 2).sum(axis=1)))[:, None]
+    vectors[7] *= 40
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    stages = Stages(spark, "recall_test")
+    index = stages.save(vector_search.build_index(df, "vec_id", "embedding", stages.path("trees")), "index")
+    for factor, least in ((0.25, 0.9), (1.0, 1.0)):
+        found = vector_search.search(index, df.where("vec_id % 40 = 0"), "vec_id", "embedding", 10, factor).collect()
+        score = vectors @ vectors[::40].T
+        score[np.arange(0, 4000, 40), np.arange(100)] = -np.inf
+        tenth = np.sort(score, axis=0)[-10]
+        assert sum(f.score >= tenth[f.query_id // 40] - 1e-9 for f in found) >= least * 1000
