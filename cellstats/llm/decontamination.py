@@ -1,10 +1,11 @@
 """Benchmark leaks in training texts: rare n-gram seeds, then Smith-Waterman alignment.
 
-Every run of ``WINDOW`` successive n-grams of a test item has one seed: the n-gram that occurs in
-the fewest texts of the corpus.  A passage that shares ``NGRAM + WINDOW - 1`` words in a row with
-an item so shares a seed with it, and common phrases rarely are seeds.  Around each hit the
-passage is aligned with the whole item, word by word, which finds paraphrased and edited copies
-as well as exact ones.
+Every n-gram of a test item is a seed unless more than a share of ``COMMON`` of the texts, and more than ``FEW``, have it;
+of those, the rarest one in each run of ``WINDOW`` successive n-grams is.  A copy with a word
+replaced or left out here and there keeps ``NGRAM`` words in a row somewhere if it scores ``LEAK``
+or more, and so shares a seed with the item unless all that it keeps is common.  Around each hit
+the passage is aligned with the whole item, word by word, if it has enough of the item's words;
+that finds paraphrased and edited copies as well as exact ones.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from pyspark.sql import functions as F
 from cellstats.llm import text_arrays
 from cellstats.session import Stages
 
-NGRAM = 4
+NGRAM = 3
 WINDOW = 4
+COMMON = 0.01
+FEW = 1000
+SHORT = 4  # fewer words than these in common are no copy, unless they are all of the text and the item
 LEAK = 0.6  # share of the best possible alignment score from which a passage is a leak
 BLOCK_WORDS = 1_000_000  # benchmark words held against the corpus at a time
 MATCH, MISMATCH, GAP = 2, -1, -1
@@ -51,20 +55,22 @@ def item_words(benchmark: DataFrame, id_col: str, text_col: str) -> DataFrame:
         split, f"item_id {kind}, words array<long>, grams array<long>").where(F.size("words") > 0)
 
 
-def _text_counts(docs: DataFrame, text_col: str, grams: np.ndarray) -> dict[int, int]:
-    """In how many texts each of ``grams`` (sorted) occurs."""
+def _text_counts(docs: DataFrame, text_col: str, grams: np.ndarray) -> dict[int | None, int]:
+    """In how many texts each of ``grams`` (sorted) occurs; under None, how many texts there are."""
     shared = docs.sparkSession.sparkContext.broadcast(grams)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        grams, total = shared.value, np.zeros(len(shared.value), np.int64)
+        grams, total, rows = shared.value, np.zeros(len(shared.value), np.int64), 0
         for batch in batches:
+            rows += batch.num_rows
             for _, data, offsets in text_arrays.text_blocks(batch.column(0)):
                 _, _, gram, firsts = _ngrams(data, offsets)
                 at, hits = _lookup(grams, gram)
                 text = np.searchsorted(firsts, hits, "right")
                 total += np.bincount(np.unique(text * len(grams) + at) % len(grams), minlength=len(grams))
         seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(grams[seen].view(np.int64)), pa.array(total[seen])], ["gram", "texts"])
+        yield pa.RecordBatch.from_arrays([pa.array([*grams[seen].view(np.int64).tolist(), None], pa.int64()), pa.array([*total[seen].tolist(), rows], pa.int64())],
+                                         ["gram", "texts"])
 
     counts = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "gram long, texts long").groupBy("gram").agg(F.sum("texts"))
     return dict(map(tuple, counts.collect()))  # at most one row per benchmark n-gram of the block
@@ -101,11 +107,16 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
     return best[0] / (MATCH * len(item)), best[1], best[2]
 
 
+def _enough(length: int, least: float) -> float:
+    """The score from which a passage is a copy of an item of ``length`` words."""
+    return max(least, min(1.0, SHORT / length))
+
+
 def leaks(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFrame, item_id_col: str, item_text_col: str, least: float = LEAK) -> DataFrame:
     """Every text and item of which it holds a copy: ``id_col``, item_id, score, start_word and end_word of the best passage.
 
     The score is 1 for an exact copy.  Items go through the corpus in blocks of bounded size.
-    Items shorter than an n-gram leak if they are a whole text.  Null and empty texts and items
+    Items of fewer than ``SHORT`` words leak if they are a whole text.  Null and empty texts and items
     match nothing; repeated rows are judged one by one.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
@@ -134,10 +145,14 @@ def _block_leaks(docs: DataFrame, id_col: str, text_col: str, items: list, schem
     seeds: dict[int, set[tuple[int, int]]] = defaultdict(set)
     for k, gram in enumerate(grams):
         count = np.array([texts.get(g, 0) for g in gram.view(np.int64).tolist()])
+        there = np.flatnonzero(count)
+        places = set(there[count[there] <= max(FEW, COMMON * texts.get(None, 0))].tolist())
         for first in range(max(1, len(gram) - WINDOW + 1)):
-            place = first + int(count[first:first + WINDOW].argmin())
-            if count[place]:
-                seeds[int(gram[place])].add((k, place))
+            near = there[np.searchsorted(there, first):np.searchsorted(there, first + WINDOW)]
+            if len(near):
+                places.add(int(near[count[near].argmin()]))
+        for place in places:
+            seeds[int(gram[place])].add((k, place))
     known = np.array(sorted(seeds), np.uint64)
     shared = docs.sparkSession.sparkContext.broadcast((words, [i.item_id for i in items], known, [sorted(seeds[s]) for s in known.tolist()]))
 
@@ -154,12 +169,18 @@ def _block_leaks(docs: DataFrame, id_col: str, text_col: str, items: list, schem
                     for item, own in places[seed]:
                         spots[t, item].append(place - own)
                 for (t, item), begins in spots.items():
-                    best = (0.0, 0, 0)
-                    for low, high in _joined(sorted(begins), len(words[item])):
-                        low, high = max(0, low), min(int(bounds[t + 1] - bounds[t]), high)
-                        score, a, b = alignment(words[item], word[bounds[t] + low:bounds[t] + high])
+                    best, length, size = (0.0, 0, 0), len(words[item]), int(bounds[t + 1] - bounds[t])
+                    enough = _enough(length, least)
+                    if length < SHORT and size != length:
+                        continue
+                    for low, high in _joined(sorted(set(begins)), length):
+                        low, high = max(0, low), min(size, high)
+                        passage = word[bounds[t] + low:bounds[t] + high]
+                        if min(np.isin(passage, words[item]).sum(), np.isin(words[item], passage).sum()) < enough * length:
+                            continue
+                        score, a, b = alignment(words[item], passage)
                         best = max(best, (score, low + a, low + b))
-                    if best[0] >= least:
+                    if best[0] >= enough:
                         rows.append((row + t, item_ids[item], *best))
             if rows:
                 at, item, score, start, end = zip(*rows)

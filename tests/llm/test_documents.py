@@ -69,6 +69,18 @@ def test_leaks_are_found_when_copied_or_edited(spark):
     assert [(r.score, r.start_word, r.end_word) for r in got.where("doc_id = 1").collect()] == [(1.0, 50, 90)]
 
 
+@pytest.mark.parametrize("step", [4, 5, 6])
+def test_copies_with_an_edit_every_few_words_are_leaks(spark, step):
+    item = words(950, 40)
+    copy = ["x%d" % i if i % step == step - 1 else w for i, w in enumerate(item)]
+    short = ["who", "wrote", "the", "book", "first"]
+    docs = [(1, " ".join(words(1, 50) + copy + words(2, 50)), "s"), (2, " ".join(words(3, 20) + item), "s"), (3, " ".join(words(4, 60)), "s"),
+            (4, " ".join(words(5, 20) + short[:3] + words(6, 20)), "s"), (5, "who wrote", "s"), (6, "but who wrote", "s")]
+    items = spark.createDataFrame([(1, " ".join(item)), (2, " ".join(short)), (3, "who wrote")], "item_id long, text string")
+    got = decontamination.leaks(spark.createDataFrame(docs, TEXT), "doc_id", "text", items, "item_id", "text").collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 1), (5, 3)}
+
+
 def test_packing_places_every_piece_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = [(i, " ".join(words(i, i % 60)), "s") for i in range(200)] + [(900, "word " * 700, "s"), (901, None, "s"), (5, "again", "s")]
