@@ -5,7 +5,8 @@ of those, the rarest one in each run of ``WINDOW`` successive n-grams is.  A cop
 replaced or left out here and there keeps ``NGRAM`` words in a row somewhere if it scores ``LEAK``
 or more, and so shares a seed with the item unless all that it keeps is common.  Around each hit
 the passage is aligned with the whole item, word by word, if it has enough of the item's words;
-that finds paraphrased and edited copies as well as exact ones.
+that finds paraphrased and edited copies as well as exact ones.  Of long items a passage of
+``PASSAGE`` words is a copy too, however small its share of the item.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ COMMON = 0.01
 FEW = 1000
 SHORT = 4  # fewer words than these in common are no copy, unless they are all of the text and the item
 LEAK = 0.6  # share of the best possible alignment score from which a passage is a leak
+PASSAGE = 20  # matching words from which a passage is a leak whatever the item's length; an edit takes away half a word
 BLOCK_WORDS = 1_000_000  # benchmark words held against the corpus at a time
 MATCH, MISMATCH, GAP = 2, -1, -1
 
@@ -109,13 +111,14 @@ def alignment(item: np.ndarray, passage: np.ndarray) -> tuple[float, int, int]:
 
 def _enough(length: int, least: float) -> float:
     """The score from which a passage is a copy of an item of ``length`` words."""
-    return max(least, min(1.0, SHORT / length))
+    return min(max(least, min(1.0, SHORT / length)), PASSAGE / length)
 
 
 def leaks(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFrame, item_id_col: str, item_text_col: str, least: float = LEAK) -> DataFrame:
     """Every text and item of which it holds a copy: ``id_col``, item_id, score, start_word and end_word of the best passage.
 
-    The score is 1 for an exact copy.  Items go through the corpus in blocks of bounded size.
+    The score is 1 for an exact copy of the whole item, and less than ``least`` for a copied
+    passage of a long one.  Items go through the corpus in blocks of bounded size.
     Items of fewer than ``SHORT`` words leak if they are a whole text.  Null and empty texts and items
     match nothing; repeated rows are judged one by one.
     """

@@ -81,6 +81,15 @@ def test_copies_with_an_edit_every_few_words_are_leaks(spark, step):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 1), (5, 3)}
 
 
+def test_passages_copied_from_long_items_are_leaks(spark):
+    long, longer = words(960, 59), words(961, 500)
+    docs = [(1, " ".join(words(1, 50) + long[10:40] + words(2, 50)), "s"), (2, " ".join(words(3, 300) + longer[200:450]), "s"),
+            (3, " ".join(longer[470:] + words(4, 30)), "s"), (4, " ".join(words(5, 60) + long[:12] + words(6, 60) + longer[:12]), "s")]
+    items = spark.createDataFrame([(1, " ".join(long)), (2, " ".join(longer))], "item_id long, text string")
+    got = decontamination.leaks(spark.createDataFrame(docs, TEXT), "doc_id", "text", items, "item_id", "text").collect()
+    assert {(r.doc_id, r.item_id, r.start_word, r.end_word) for r in got} == {(1, 1, 50, 80), (2, 2, 300, 550), (3, 2, 0, 30)}
+
+
 def test_packing_places_every_piece_once(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = [(i, " ".join(words(i, i % 60)), "s") for i in range(200)] + [(900, "word " * 700, "s"), (901, None, "s"), (5, "again", "s")]
