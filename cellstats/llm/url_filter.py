@@ -52,15 +52,25 @@ def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]])
     return F.coalesce(*(F.when(fits(rule), F.struct(F.lit(rule).alias("rule"), F.lit(verdict).alias("verdict"))) for verdict, rule in ordered))
 
 
+def _resolved(to: Column, page: Column) -> Column:
+    """The URL that the link target ``to`` stands for on ``page``; empty if it names a scheme but no host."""
+    path, own = path_of(page), F.regexp_extract(to, "^[^?#]*", 0)
+    full = (F.when(own == "", path).when(own.startswith("/"), own)
+            .otherwise(F.concat(F.regexp_extract(F.concat(F.lit("/"), F.substring(path, 2, F.length(path))), "^.*/", 0), own)))
+    steps = F.aggregate(F.split(F.regexp_replace(full, r"(/\.\.?)$", "$1/"), "/"), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == ".", done).when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1)))).otherwise(F.concat(done, F.array(step)))))
+    return (F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to).when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), "")
+            .when(to.startswith("//"), F.concat(F.lit("http:"), to)).when(to.startswith("#"), page)
+            .otherwise(F.concat(F.lit("http://"), host_of(page), F.array_join(steps, "/"), F.regexp_extract(to, "[?#].*", 0))))
+
+
 def declared_links(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     """(a, b): each page's address and the one it names as canonical or sends its readers to."""
     html = F.col(html_col).cast("string")
     canonical = F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     links = pages.select(F.col(url_col).cast("string").alias("url"), F.explode(F.array(canonical, refresh)).alias("to")).where("to != ''")
-    there = (F.when(F.col("to").startswith("//"), F.concat(F.lit("http:"), F.col("to")))
-             .when(F.col("to").startswith("/"), F.concat(F.lit("http://"), host_of(F.col("url")), F.col("to"))).otherwise(F.col("to")))
-    return links.select(_address(F.col("url")).alias("a"), _address(there).alias("b")).where("a != '' and b != ''")
+    return links.select(_address(F.col("url")).alias("a"), _address(_resolved(F.col("to"), F.col("url"))).alias("b")).where("a != '' and b != ''")
 
 
 def judged_pages(pages: DataFrame, id_col: str, url_col: str, html_col: str, rules: Sequence[tuple[str, str]],

@@ -37,6 +37,17 @@ def test_verdicts_reach_aliases_and_allow_wins(spark):
     assert (got[8].host, got[8].path, got[8].rule) == ("sub.bad.example", "/x", "bad.example/") and (got[7].host, got[7].path) == ("", "")
 
 
+def test_link_targets_are_resolved_against_the_page(spark):
+    want = {"login.html": "h.example/d/login.html", "../a": "h.example/a", "?p=2": "h.example/d/p?p=2", "./x/../y/.": "h.example/d/y/",
+            "login?next=http://other.example/": "h.example/d/login?next=http://other.example/", "//o.example/z": "o.example/z",
+            "/../r?u": "h.example/r?u", "HTTPS://O.example/z#t": "o.example/z", "mailto:a@b?x=http://c/": None, "#top": "h.example/d/p?q=1"}
+    for page, targets in (("http://h.example/d/p?q=1", want), ("http://h.example", {"x": "h.example/x", "?p": "h.example?p"})):
+        for tag in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'):
+            pages = spark.createDataFrame([(page, tag.format(to)) for to in targets], "url string, html string")
+            got = sorted(r.b for r in url_filter.declared_links(pages, "url", "html").collect())
+            assert got == sorted(filter(None, targets.values()))
+
+
 def test_factor_one_finds_the_nearest_vectors(spark):
     r = np.random.default_rng(2)
     vectors = np.round(r.normal(size=(900, 8)) * r.integers(1, 5, (900, 1)), 2)
