@@ -22,17 +22,27 @@ def good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame
     return quality.with_scores(docs, "text", model, "_quality").where("_quality >= 0.5").drop("_quality")
 
 
+def _numbered(stages: Stages, docs: DataFrame) -> DataFrame:
+    """``docs`` with a stored key of each row, _row: ids may be missing or stand for several texts."""
+    return stages.save(docs.withColumn("_row", F.monotonically_increasing_id()), "rows", keep=True)
+
+
 def distinct_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """One document of each group of near-copies, that with the smallest id; one row of rows that repeat an id."""
-    groups = near_duplicates.near_duplicate_groups(docs, "doc_id", "text")
-    copies = groups.where("not kept").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of near-copies, that with the smallest id; one without an id only if none has one."""
+    with Stages(spark, "distinct_documents") as stages:
+        rows = _numbered(stages, docs)
+    groups = near_duplicates.near_duplicate_groups(rows, "_row", "text").select("_row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row"))
+    kept = groups.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return rows.join(kept, "_row", "left_semi").select(docs.columns)
 
 
 def clean_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents that hold no copy of a benchmark item."""
-    leaks = decontamination.leaks(docs, "doc_id", "text", Tables(spark, root).benchmark, "item_id", "text")
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    with Stages(spark, "clean_documents") as stages:
+        rows = _numbered(stages, docs)
+    leaks = decontamination.leaks(rows, "_row", "text", Tables(spark, root).benchmark, "item_id", "text")
+    return rows.join(leaks.select("_row"), "_row", "left_anti").select(docs.columns)
 
 
 def training_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
