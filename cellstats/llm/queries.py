@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellstats.llm import (decontamination, near_duplicates, packing, quality, sharding, token_counts, token_store,
+from cellstats.llm import (decontamination, fingerprints, near_duplicates, packing, quality, sharding, token_counts, token_store,
                            url_filter, vector_search, warc)
 from cellstats.session import Stages
 from cellstats.sources.tables import Tables
@@ -103,3 +103,8 @@ def unigram_token_counts(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of at most 1024 tokens."""
     return packing.pack_documents(Tables(spark, root).documents, "doc_id", "text", tokenizer_file())
+
+
+def fingerprint_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents have fingerprints that differ in three bits at most."""
+    return fingerprints.fingerprint_groups(Tables(spark, root).documents, "doc_id", "text")
