@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellstats.functions.columns import seconds_between, slot_end, tac_of
-from cellstats.operators.history import ALARM, alarm_intervals, with_alarm_flag
+from cellstats.operators.outages import ALARM, alarm_intervals, with_alarm_flag
 
 
 def _listed_cells(cells: DataFrame) -> DataFrame:
@@ -66,8 +66,7 @@ def cell_key_audit(cells: DataFrame) -> DataFrame:
 def alarm_call_impact(calls: DataFrame, cells: DataFrame, alarms: DataFrame) -> DataFrame:
     """Per site and day of call start: calls served and calls during an alarm on the site.
 
-    A call belongs to every distinct site listing its cell.  Alarm intervals are kept
-    as one array per site and day, so the flag is a one-to-one lookup.
+    A call belongs to every distinct site listing its cell.
     """
     sites = cells.select(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid"), "site_id").distinct()
     cs = calls.select("record_id", "thelac", "cellid", "start", "end").join(sites, ["thelac", "cellid"], "inner")
@@ -81,13 +80,14 @@ def alarm_call_impact(calls: DataFrame, cells: DataFrame, alarms: DataFrame) ->
 def approx_cell_subscribers(vlr: DataFrame, precision: int = 12) -> DataFrame:
     """Estimated distinct subscribers per day and cell.
 
-    Every group is one HyperLogLog sketch of ``2**precision`` registers, merged map-side, so a
+    Empty text is a number of its own, which sketches would leave out.  Every group is one HyperLogLog sketch of ``2**precision`` registers, merged map-side, so a
     busy cell costs one small state per task and repeated rows cannot change it.  The relative
     error is about ``0.83 / sqrt(2**precision)``; small groups come out exact.
     """
     rows = vlr.filter(F.col("msisdn").isNotNull() & F.col("date_occurrence").isNotNull())
     return rows.groupBy(F.to_date("date_occurrence").alias("day"), "lac", "cellid").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("msisdn", precision)).cast("double").alias("subscribers_est"))
+        (F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("msisdn", precision)), F.lit(0)) + F.max((F.col("msisdn") == "").cast("int")))
+        .cast("double").alias("subscribers_est"))
 
 
 def late_row_audit(feeds: dict[str, tuple[DataFrame, str, DataFrame]], log: DataFrame, hours: int = 3,

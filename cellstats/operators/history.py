@@ -24,20 +24,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstats.functions.columns import (add_seconds, blank_to_null, epoch_seconds, ntz, seconds_between, strip_leading_seven,
+from cellstats.functions.columns import (add_seconds, blank_to_null, epoch_seconds, seconds_between, strip_leading_seven,
                                          tac_of)
+from cellstats.operators.outages import ALARM, NO_ALARM, alarm_intervals, cell_alarm_intervals, with_alarm_flag
 from cellstats.plans.sequences import DEFAULT_BUCKET_SECONDS, with_neighbours
-from cellstats.session import materialize
+from cellstats.session import Stages
 from cellstats.sources.tables import blanks_as_null, scan_window
 
 # Display defaults applied after the lookups.
 UNDEFINED = "Не определен"
 ABSENT = "Отсутствует"
 NO_VALUE = "-"
-ALARM = "Авария"
-NO_ALARM = "Нет"
 # A forwarding first cell of 65535 means "unknown" and is read as 0.
 UNKNOWN_CELL = 65535
+TASK_CALLS = 1_000_000  # calls of one subscriber that one task puts in order
 
 NORMALIZED_COLUMNS = ["record_id", "subscriber", "rec_type", "msc", "msisdn", "called_number", "number_c", "imei",
                       "imsi", "duration", "cellid", "thelac", "first_cellid", "first_lac", "start", "end",
@@ -155,83 +155,6 @@ def enrich_calls(calls: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
 # --- alarms -------------------------------------------------------------------------------
 
 
-def alarm_intervals(alarms: DataFrame, start=None, end=None) -> DataFrame:
-    """Per site and day, the intervals ``[alarm_time_start, stop]`` of the site's alarms
-    that cover that day.
-
-    The stop is ``alarm_time_stop``, else the forecast stop; an alarm with neither
-    never matches and is left out.  Redelivered alarms count once.  Keying by day keeps
-    every array bounded by one site's alarms of one day, however many alarms a site
-    has overall.  With a time range, only alarms overlapping it are kept.
-    """
-    a = alarms
-    # Copies are identical, so the time filters can run before de-duplication and reach the scan.
-    if end is not None:
-        a = a.filter(F.col("alarm_time_start") <= ntz(end))
-    if start is not None:
-        a = a.filter(F.coalesce("alarm_time_stop", "prdv_time_stop_webmap") >= ntz(start))
-    a = (a.select("alarm_id", "site_id", "alarm_time_start", "alarm_time_stop", "prdv_time_stop_webmap")
-         .dropDuplicates(["alarm_id"])
-         .select("site_id", F.col("alarm_time_start").alias("s"),
-                 F.coalesce("alarm_time_stop", "prdv_time_stop_webmap").alias("e"))
-         .filter(F.col("e").isNotNull() & (F.col("e") >= F.col("s"))))
-    a = a.withColumn("day", F.explode(F.sequence(F.to_date("s"), F.to_date("e"))))
-    return a.groupBy("site_id", "day").agg(F.collect_list(F.struct("s", "e")).alias("intervals"))
-
-
-def cell_alarm_intervals(cells: DataFrame, alarms: DataFrame, start=None, end=None) -> DataFrame:
-    """Per listed cell ``(thelac, cellid)`` and day, the alarm intervals of all its sites."""
-    cs = cells.select(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid"), "site_id").distinct()
-    j = cs.join(alarm_intervals(alarms, start, end), on="site_id", how="inner")
-    return j.groupBy("thelac", "cellid", "day").agg(F.flatten(F.collect_list("intervals")).alias("intervals"))
-
-
-def in_any_interval(start: Column, end: Column, intervals: Column, overlap: bool = False) -> Column:
-    """Whether ``start`` or ``end`` lies inside one of the intervals (ends included).
-
-    With ``overlap`` any intersection counts, so an alarm lying wholly inside the call
-    is found too."""
-    if overlap:
-        return F.coalesce(F.exists(intervals, lambda iv: (iv["s"] <= end) & (iv["e"] >= start)), F.lit(False))
-    return F.coalesce(F.exists(intervals, lambda iv: start.between(iv["s"], iv["e"]) | end.between(iv["s"], iv["e"])),
-                      F.lit(False))
-
-
-def with_alarm_flag(calls: DataFrame, day_intervals: DataFrame, keys: list[str], out: str = "alarms",
-                    overlap: bool = False) -> DataFrame:
-    """Add ``out`` ('Авария'/'Нет') from per-(key, day) alarm intervals.
-
-    An alarm holding the call's start covers the start's day, one holding its end
-    covers the end's day, so the two days' arrays decide; both lookups are one-to-one
-    joins and add no rows.  With ``overlap`` every day of the call is looked up.
-    """
-    iv = day_intervals
-    if overlap:
-        spans = calls.select(*keys, "start", "end").distinct().withColumn(
-            "day", F.explode(F.sequence(F.to_date("start"), F.to_date("end"))))
-        hits = (spans.join(iv, [*keys, "day"]).where(in_any_interval(F.col("start"), F.col("end"), F.col("intervals"), True))
-                .select(*keys, "start", "end", F.lit(ALARM).alias(out)).distinct())
-        return calls.join(hits, [*keys, "start", "end"], "left").withColumn(out, F.coalesce(F.col(out), F.lit(NO_ALARM)))
-    a = iv.select(*[F.col(k).alias(f"_a{k}") for k in keys], F.col("day").alias("_aday"), F.col("intervals").alias("_ia"))
-    b = iv.select(*[F.col(k).alias(f"_b{k}") for k in keys], F.col("day").alias("_bday"), F.col("intervals").alias("_ib"))
-    c = calls.withColumn("_ds", F.to_date("start")).withColumn("_de", F.to_date("end"))
-    ca = [c[k] == a[f"_a{k}"] for k in keys] + [c["_ds"] == a["_aday"]]
-    c = c.join(a, _all(ca), "left")
-    cb = [c[k] == b[f"_b{k}"] for k in keys] + [c["_de"] == b["_bday"]]
-    c = c.join(b, _all(cb), "left")
-    hit = (in_any_interval(F.col("start"), F.col("end"), F.col("_ia"))
-           | in_any_interval(F.col("start"), F.col("end"), F.col("_ib")))
-    c = c.withColumn(out, F.when(hit, F.lit(ALARM)).otherwise(F.lit(NO_ALARM)))
-    return c.drop("_ds", "_de", "_ia", "_ib", "_aday", "_bday", *[f"_a{k}" for k in keys], *[f"_b{k}" for k in keys])
-
-
-def _all(conds):
-    out = conds[0]
-    for c in conds[1:]:
-        out = out & c
-    return out
-
-
 def flag_alarms(calls: DataFrame, cells: DataFrame, alarms: DataFrame, overlap: bool = False) -> DataFrame:
     """``'Авария'`` for a call whose start or end falls inside an alarm on one of its
     sites, else ``'Нет'``.  One row per call."""
@@ -263,9 +186,9 @@ def attach_site_problems(calls: DataFrame, cells: DataFrame, problem_dict: DataF
 # --- legs and sequence --------------------------------------------------------------------
 
 
-def collapse_call_legs(calls: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+def collapse_call_legs(calls: DataFrame, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
                        number_as: str | None = None) -> DataFrame:
-    """Keep one record per call start; remove extra legs (types 11, 12) and repeated
+    """Keep the first record of each call start in start order; remove extra legs (types 11, 12) and repeated
     failures (type 17) that follow the previous call within seconds.
 
     ``prev_end`` is the previous row's end in ``(end, record_id)`` order and
@@ -276,8 +199,8 @@ def collapse_call_legs(calls: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SE
     subscriber with a huge history is spread over many tasks.  ``number_as`` names a
     column that numbers each subscriber's rows in start order before removal.
     """
-    same_start = Window.partitionBy("subscriber", "start").orderBy(F.col("rec_type").asc_nulls_last())
-    c = calls.withColumn("_rank", F.rank().over(same_start))
+    same_start = Window.partitionBy("subscriber", "start").orderBy(F.col("rec_type").asc_nulls_last(), "record_id")
+    c = calls.withColumn("_rank", F.row_number().over(same_start))
     c = with_neighbours(c, "subscriber", _end_order(), "end", prev={"_prev_end": "end"},
                         bucket_seconds=bucket_seconds)
     c = with_neighbours(c, "subscriber", _start_order(), "start", nxt={"_next_start": "start"}, first_flag="_first",
@@ -302,7 +225,7 @@ def counterpart(rec_type: Column) -> Column:
             .otherwise(F.col("called_number")))
 
 
-def call_sequence_features(calls: DataFrame, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def call_sequence_features(calls: DataFrame, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``prev_b_num`` (previous counterpart, own for the first row), ``weight``
     (seconds since the previous end in end order; 10000 for the first row) and
     ``unix_time`` (epoch seconds of the start)."""
@@ -327,18 +250,23 @@ def call_history(voice: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
     subscriber.  ``id`` numbers a subscriber's calls in start order before legs are
     removed, so it has gaps.  Each call keeps one row: the serving cell's lowest-id
     listing gives its site, so duplicate listings cannot make a call its own neighbour.
+
+    The ordered steps run on the calls alone, and only what they keep is enriched.  One
+    subscriber's calls are ordered in one task if they are at most ``TASK_CALLS``.
     """
     v = scan_window(voice, "event_date", start, end, closed="both")
     if msisdn is not None:
         v = v.filter(F.col("msisdn") == F.lit(msisdn))
-    calls = normalize_cdr(v)
-    calls = drop_switch_duplicates(calls)
+    with Stages(voice.sparkSession, "call_history") as stages:
+        # Stored, the calls are computed once for all passes, and a lost executor only costs the last step.
+        calls = stages.save(drop_switch_duplicates(normalize_cdr(v)), "calls")
+        bucket = None if msisdn is not None and calls.count() <= TASK_CALLS else DEFAULT_BUCKET_SECONDS
+        kept = stages.save(collapse_call_legs(calls, bucket, number_as="id"), "kept", keep=True)
+    sites = cells.groupBy(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid")).agg(F.min("site_id").alias("site_id"))
+    moments = kept.select("thelac", "cellid", "start", "end").join(sites, ["thelac", "cellid"])
+    calls = call_sequence_features(kept.withColumn("msisdn", F.coalesce("msisdn", F.lit(UNDEFINED))), bucket)
     calls = enrich_calls(calls, clear_codes, cells, handsets, one_listing=True)
     # A call may end after the range does, so alarms have no upper bound here.
-    calls = with_alarm_flag(calls, alarm_intervals(alarms, start), ["site_id"])
+    calls = with_alarm_flag(calls, alarm_intervals(alarms, start), ["site_id"], moments=moments)
     calls = attach_site_problems(calls, cells, problem_dict)
-    # Cut the lineage around the ordered passes: the plan stays small, and a lost
-    # executor only recomputes from the last stage table in the shared folder.
-    calls = materialize(collapse_call_legs(materialize(calls, "history_calls"), number_as="id"), "history_kept")
-    calls = call_sequence_features(calls)
     return calls.select(HISTORY_COLUMNS).sortWithinPartitions("subscriber", "start", "id")

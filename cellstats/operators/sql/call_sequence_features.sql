@@ -67,7 +67,7 @@ SELECT record_id, subscriber, rec_type, msc, msisdn, called_number, number_c, im
 FROM r WHERE rn <> 2 AND called_number IS NOT NULL AND NOT starts_with(called_number, 'B')
 ), x AS (
   SELECT *,
-    rank() OVER (PARTITION BY subscriber, start ORDER BY rec_type ASC NULLS LAST) AS rk,
+    row_number() OVER (PARTITION BY subscriber, start ORDER BY rec_type ASC NULLS LAST, record_id) AS rk,
     coalesce(lag("end") OVER (PARTITION BY subscriber ORDER BY "end", record_id), "end") AS prev_end,
     coalesce(lead(start) OVER (PARTITION BY subscriber ORDER BY start, rec_type ASC NULLS LAST, record_id), start) AS next_start,
     row_number() OVER (PARTITION BY subscriber ORDER BY start, rec_type ASC NULLS LAST, record_id) AS pos

@@ -38,12 +38,20 @@ def with_neighbours(df: DataFrame, key: str, order: list[Column], time_col: str,
                     prev: dict[str, str] | None = None, nxt: dict[str, str] | None = None,
                     first_flag: str | None = None, last_flag: str | None = None,
                     row_number: str | None = None,
-                    bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add the previous row's values (``prev``: output -> source column) and the next
     row's values (``nxt``) in the per-key order; NULL where there is no such row.
     ``first_flag``/``last_flag`` name boolean columns marking the key's first/last row;
-    ``row_number`` names a column numbering the key's rows in order from 1."""
+    ``row_number`` names a column numbering the key's rows in order from 1.  Without
+    ``bucket_seconds`` a key's rows are ordered in one task: for keys known to be small."""
     prev, nxt = prev or {}, nxt or {}
+    if bucket_seconds is None:
+        w = Window.partitionBy(key).orderBy(*order)
+        added = {out: F.lag(src).over(w) for out, src in prev.items()} | {out: F.lead(src).over(w) for out, src in nxt.items()}
+        added |= {first_flag: F.lag(F.lit(1)).over(w).isNull()} if first_flag else {}
+        added |= {last_flag: F.lead(F.lit(1)).over(w).isNull()} if last_flag else {}
+        added |= {row_number: F.row_number().over(w)} if row_number else {}
+        return df.select("*", *(c.alias(out) for out, c in added.items()))
     base = df.withColumn(_B, floor_time(F.col(time_col), bucket_seconds))
     w = Window.partitionBy(key, _B).orderBy(*order)
     d = (base.withColumn("_seq_no_prev", F.lag(F.lit(1), 1).over(w).isNull())
