@@ -233,6 +233,18 @@ def subscriber_call_lookup(spark: SparkSession, root: str) -> DataFrame:
                              start, end, msisdn=who)
 
 
+def stored_call_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """One subscriber's April history from the ingested voice table, of which only files with the number are read."""
+    from cellstats.sources.ingest import ingest_voice_cdr as load, stored_calls
+    t = Tables(spark, root)
+    start, end = _dt.datetime(2026, 4, 1), _dt.datetime(2026, 4, 30, 23, 59, 59)
+    base = work_location(spark, "stored_call_lookup")
+    load(spark, f"{root}/voice_cdr.parquet", f"{base}/table", f"{base}/quarantine")
+    who = busiest_subscriber(t.voice_cdr, start, end)
+    return hist.call_history(stored_calls(spark, f"{base}/table", who, start, end), t.clear_codes, t.cell_sites, t.handsets, t.site_alarms,
+                             t.problem_dict, start, end, msisdn=who)
+
+
 def masked_call_history(spark: SparkSession, root: str) -> DataFrame:
     """The call history with every phone-number column masked for export."""
     from cellstats.operators.hygiene import mask_numbers

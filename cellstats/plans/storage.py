@@ -67,10 +67,12 @@ def list_partitions(spark: SparkSession, path: str, column: str) -> dict[str, st
 
 
 def remove_partition(spark: SparkSession, table: str, folder: str) -> bool:
-    """Delete one partition folder of a marked table; returns whether it went."""
+    """Delete one partition folder of a marked table, at any level; returns whether it went."""
     _require_marked(spark, table)
     p, fs = _path(spark, folder)
-    if p.getParent().toUri().getPath().rstrip("/") != _path(spark, table)[0].toUri().getPath().rstrip("/"):
+    root = _path(spark, table)[0].toUri().getPath().rstrip("/") + "/"
+    path = p.toUri().getPath().rstrip("/")
+    if not path.startswith(root) or not all("=" in level for level in path[len(root):].split("/")):
         raise ValueError(f"{folder} is not a partition of {table}")
     return bool(fs.delete(p, True))
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from cellstats.functions.columns import DECIMAL_LITERAL
 from cellstats.plans.storage import exists, mark_table
 from cellstats.session import ensure_checkpoint_dir, materialize
-from cellstats.sources.tables import blanks_as_null
+from cellstats.sources.tables import blanks_as_null, scan_window
 
 _S, _L, _I, _D, _TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
 
@@ -62,11 +62,23 @@ def split_bad(df: DataFrame, rules: dict[str, Column]) -> tuple[DataFrame, DataF
     return tagged.filter(F.col("reason") == "").drop("reason"), tagged.filter(F.col("reason") != "")
 
 
-def append_new(rows: DataFrame, target: str, key: list[str], day_col: str = "load_day") -> int:
+def append_clustered(rows: DataFrame, target: str, key: list[str], day_col: str, number_col: str) -> None:
+    """Append rows in one folder per day, each file holding a range of numbers in order.
+
+    A search for one number then opens only the files whose range holds it, and of those only row
+    groups whose bloom filter knows it.  A number with very many rows is spread over several files.
+    """
+    (rows.repartitionByRange(day_col, number_col, *key).sortWithinPartitions(day_col, number_col)
+     .write.mode("append").partitionBy(day_col).option(f"parquet.bloom.filter.enabled#{number_col}", "true")
+     .option("parquet.bloom.filter.adaptive.enabled", "true").parquet(target))
+
+
+def append_new(rows: DataFrame, target: str, key: list[str], day_col: str = "load_day", number_col: str | None = None) -> int:
     """Append rows whose key the target lacks, one folder per day; returns rows appended.
 
     Only the target's partitions for the incoming days are read for the check, and the
-    new rows are checkpointed first so the append cannot change what was checked.
+    new rows are checkpointed first so the append cannot change what was checked.  With
+    ``number_col`` the files are laid out for searches by that number.
     """
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
@@ -77,7 +89,10 @@ def append_new(rows: DataFrame, target: str, key: list[str], day_col: str = "loa
         rows = materialize(rows.join(have, [*key, day_col], "left_anti"), "ingest_new")
     n = rows.count()
     if n:
-        rows.hint("rebalance", F.col(day_col)).write.mode("append").partitionBy(day_col).parquet(target)
+        if number_col:
+            append_clustered(rows, target, key, day_col, number_col)
+        else:
+            rows.hint("rebalance", F.col(day_col)).write.mode("append").partitionBy(day_col).parquet(target)
         mark_table(spark, target)
     return n
 
@@ -128,14 +143,21 @@ def prepare_zero_calls(raw: DataFrame):
     return good.distinct().withColumn("load_day", F.to_date("call_start_time")), bad
 
 
-def ingest(good: DataFrame, bad: DataFrame, target: str, quarantine: str | None, key: list[str]) -> int:
+def ingest(good: DataFrame, bad: DataFrame, target: str, quarantine: str | None, key: list[str], number_col: str | None = None) -> int:
     _quarantine(bad, quarantine)
-    return append_new(good, target, key)
+    return append_new(good, target, key, number_col=number_col)
 
 
 def ingest_voice_cdr(spark: SparkSession, source: str, target: str, quarantine: str | None) -> int:
+    """Voice records are stored for lookups by subscriber number; ``stored_calls`` reads them."""
     good, bad = prepare_voice(read_declared(spark, source, VOICE_SCHEMA))
-    return ingest(good, bad, target, quarantine, ["record_id"])
+    return ingest(good, bad, target, quarantine, ["record_id"], number_col="msisdn")
+
+
+def stored_calls(spark: SparkSession, table: str, msisdn: str, start, end) -> DataFrame:
+    """One subscriber's records between two inclusive times, from the table that ``ingest_voice_cdr`` keeps."""
+    rows = spark.read.schema(_schema(*((f.name, f.dataType) for f in VOICE_SCHEMA), ("load_day", T.DateType()))).parquet(table)
+    return scan_window(rows, "event_date", start, end, "both", "load_day", start.date(), end.date()).filter(F.col("msisdn") == msisdn).drop("load_day")
 
 
 def ingest_vlr_records(spark: SparkSession, source: str, target: str, quarantine: str | None) -> int:
