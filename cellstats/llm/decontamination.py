@@ -114,13 +114,18 @@ def _enough(length: int, least: float) -> float:
     return min(max(least, min(1.0, SHORT / length)), PASSAGE / length)
 
 
-def leaks(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFrame, item_id_col: str, item_text_col: str, least: float = LEAK) -> DataFrame:
+def leaks(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFrame, item_id_col: str, item_text_col: str, least: float = LEAK,
+          common: float | None = COMMON) -> DataFrame:
     """Every text and item of which it holds a copy: ``id_col``, item_id, score, start_word and end_word of the best passage.
 
     The score is 1 for an exact copy of the whole item, and less than ``least`` for a copied
     passage of a long one.  Items go through the corpus in blocks of bounded size.
     Items of fewer than ``SHORT`` words leak if they are a whole text.  Null and empty texts and items
     match nothing; repeated rows are judged one by one.
+
+    ``common`` is the share of texts from which an n-gram is too common for a seed.  With None all
+    n-grams of the items are seeds: every passage with three words of an item in a row is weighed,
+    which finds copies of nothing but common phrases too, and takes longer.
     """
     spark, kind = docs.sparkSession, docs.schema[id_col].dataType.simpleString()
     item_kind = benchmark.schema[item_id_col].dataType.simpleString()
@@ -133,7 +138,7 @@ def leaks(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFrame, ite
         own = Window.partitionBy("part").orderBy("item_id", "words")
         items = stages.save(items.join(parts, "part").withColumn(
             "block", F.floor((F.col("before") + F.sum(F.size("words")).over(own)) / BLOCK_WORDS)).drop("part", "before"), "blocks")
-        found = [_block_leaks(docs, id_col, text_col, items.where(F.col("block") == b).orderBy("item_id").collect(), schema, least)
+        found = [_block_leaks(docs, id_col, text_col, items.where(F.col("block") == b).orderBy("item_id").collect(), schema, least, common)
                  for b, in sorted(map(tuple, items.select("block").distinct().collect()))]
     out = spark.createDataFrame([], schema)
     for f in found:
@@ -141,7 +146,7 @@ def leaks(docs: DataFrame, id_col: str, text_col: str, benchmark: DataFrame, ite
     return out
 
 
-def _block_leaks(docs: DataFrame, id_col: str, text_col: str, items: list, schema: str, least: float) -> DataFrame:
+def _block_leaks(docs: DataFrame, id_col: str, text_col: str, items: list, schema: str, least: float, common: float | None) -> DataFrame:
     words = [np.array(i.words, np.int64).view(np.uint64) for i in items]
     grams = [np.array(i.grams, np.int64).view(np.uint64) for i in items]
     texts = _text_counts(docs, text_col, np.unique(np.concatenate(grams)))
@@ -149,7 +154,7 @@ def _block_leaks(docs: DataFrame, id_col: str, text_col: str, items: list, schem
     for k, gram in enumerate(grams):
         count = np.array([texts.get(g, 0) for g in gram.view(np.int64).tolist()])
         there = np.flatnonzero(count)
-        places = set(there[count[there] <= max(FEW, COMMON * texts.get(None, 0))].tolist())
+        places = set(there[count[there] <= (np.inf if common is None else max(FEW, common * texts.get(None, 0)))].tolist())
         for first in range(max(1, len(gram) - WINDOW + 1)):
             near = there[np.searchsorted(there, first):np.searchsorted(there, first + WINDOW)]
             if len(near):

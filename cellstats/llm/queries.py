@@ -85,7 +85,7 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     vectors = Tables(spark, root).embeddings
     with Stages(spark, "nearest_vectors") as stages:
         index = stages.save(vector_search.build_index(vectors, "vec_id", "embedding", f"{stages.folder}/trees"), "index", keep=True)
-    return vector_search.search(index, vectors.where("vec_id % 20 = 0"), "vec_id", "embedding", 20)
+    return vector_search.search(index, vectors.where("vec_id % 20 = 0"), "vec_id", "embedding", f"{stages.folder}/queries", 20)
 
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:

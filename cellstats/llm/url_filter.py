@@ -34,8 +34,17 @@ def path_of(url: Column) -> Column:
 
 
 def _address(url: Column) -> Column:
-    """Host, path and query: the same page whatever the scheme and fragment."""
-    return F.concat(host_of(url), F.regexp_extract(_after_scheme(url), "^[^/?#]*([^#]*)", 1))
+    """Host, path and query: the same page whatever the scheme and fragment.  An empty path is the same as /."""
+    rest = F.regexp_extract(_after_scheme(url), "^[^/?#]*([^#]*)", 1)
+    return F.when(_after_scheme(url) == "", "").otherwise(F.concat(host_of(url), F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest))))
+
+
+def _decoded(attribute: Column) -> Column:
+    """An HTML attribute's value: character references of marks that URLs and attributes hold are replaced."""
+    for mark, name in (("'", "apos"), ('"', "quot"), ("<", "lt"), (">", "gt"), ("/", "sol"), (":", "colon"), ("?", "quest"), ("=", "equals"),
+                       ("#", "num"), ("%", "percnt"), ("&", "amp")):
+        attribute = F.regexp_replace(attribute, f"(?i)&(?:{name}|#0*{ord(mark)}|#x0*{ord(mark):x});", mark)
+    return attribute
 
 
 def matching_rule(host: Column, path: Column, rules: Sequence[tuple[str, str]]) -> Column:
@@ -70,6 +79,7 @@ def declared_links(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
     canonical = F.regexp_extract(html, r"""(?is)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*?\bhref\s*=\s*["']?([^"'\s>]+)""", 1)
     refresh = F.regexp_extract(html, r"""(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*?\burl\s*=\s*["']?([^"'\s>]+)""", 1)
     links = pages.select(F.col(url_col).cast("string").alias("url"), F.explode(F.array(canonical, refresh)).alias("to")).where("to != ''")
+    links = links.withColumn("to", _decoded(F.col("to")))
     return links.select(_address(F.col("url")).alias("a"), _address(_resolved(F.col("to"), F.col("url"))).alias("b")).where("a != '' and b != ''")
 
 

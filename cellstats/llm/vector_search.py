@@ -25,6 +25,7 @@ SHARD_ROWS = 16_384  # vectors in a tree, about
 BLOCK_QUERIES = 2_048  # queries that go through a tree together, about
 LEAF = 128
 BAND = 1.25  # the longest vector of a tree is less than so many times as long as the shortest
+_ROUNDING = 1e-12  # of the largest possible score: more than two ways of summing it differ
 _SHORTEST = 1e-150  # shorter lengths count as this one; their squares are no longer exact
 
 
@@ -63,10 +64,17 @@ class _Search:
         if len(node) == 1:
             rows, k = node[0], self.best.shape[1]
             score = self.queries[at] @ self.vectors[rows].T
-            better = score.max(axis=1) >= self.best[at, -1]
-            at, score = at[better], score[better]
-            ids = np.broadcast_to(self.ids[rows], score.shape)
-            score = np.where(ids == self.own[at, None], -np.inf, score)
+            score[self.ids[rows] == self.own[at, None]] = -np.inf
+            near = self.best[at, -1] - _ROUNDING * self.lengths[at]
+            better = score.max(axis=1) >= near
+            at, score, near = at[better], score[better], near[better]
+            if score.shape[1] > k:
+                near = np.maximum(near, np.partition(score, -k, axis=1)[:, -k] - _ROUNDING * self.lengths[at])
+            # Matrix products round differently from block to block: what may be kept is summed again, the same way everywhere.
+            query, row = np.nonzero((score >= near[:, None]) & (score > -np.inf))
+            score = np.full(score.shape, -np.inf)
+            score[query, row] = (self.queries[at[query]] * self.vectors[rows[row]]).sum(axis=1)
+            ids = np.where(np.isfinite(score), self.ids[rows], np.iinfo(np.int64).max)
             score, ids = np.hstack([self.best[at], score]), np.hstack([self.found[at], ids])
             order = np.lexsort((ids, -score), axis=1)[:, :k]
             self.best[at], self.found[at] = np.take_along_axis(score, order, 1), np.take_along_axis(ids, order, 1)
@@ -114,26 +122,37 @@ def _tree(file: str) -> tuple:
     return pickle.loads(files.read_bytes(file))
 
 
-def search(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: int = 20, factor: float = 1.0) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, folder: str, k: int = 20, factor: float = 1.0) -> DataFrame:
     """The ``k`` nearest of each query but itself: query_id, rank (from 1), vec_id, score (the inner product).
 
-    Queries go through every tree of their number of dimensions in blocks, and each query's
-    finds are merged.  Unusable queries get no rows; ties go to the smaller id.
+    Queries are stored under ``folder`` in blocks, which go through every tree of their number of
+    dimensions, and each query's finds are merged.  Only the names of blocks and trees are joined.
+    Unusable queries get no rows; ties go to the smaller id.
     """
     asked = queries.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull()).select(
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.size(vector_col).alias("dimensions"))
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
 
-    def find(table: pa.Table) -> pa.Table:
+    def store(table: pa.Table) -> pa.Table:
         own = table["id"].to_numpy()
-        asked = table["vector"].combine_chunks().flatten().to_numpy().reshape(len(own), -1)
-        ids, points, longest, tree = _tree(table["file"][0].as_py())
-        run = _Search(ids, points, longest, own, asked, k, factor)
-        run.visit(tree, np.arange(len(own)))
-        hit = np.isfinite(run.best)
-        return pa.table({"query_id": np.repeat(own, hit.sum(axis=1)), "vec_id": run.found[hit], "score": run.best[hit]})
-
-    found = (asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).join(index, "dimensions")
-             .groupBy("file", "block").applyInArrow(find, "query_id long, vec_id long, score double"))
+        file = files.new_file(folder, ".queries")
+        files.write_bytes(file, pickle.dumps((own, table["vector"].combine_chunks().flatten().to_numpy().reshape(len(own), -1))))
+        return pa.table({"dimensions": [table["dimensions"][0].as_py()], "queries": [file]})
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for file, block in zip(*(c.to_pylist() for c in batch.columns)):
+                own, asked = pickle.loads(files.read_bytes(block))
+                ids, points, longest, tree = _tree(file)
+                run = _Search(ids, points, longest, own, asked, k, factor)
+                run.visit(tree, np.arange(len(own)))
+                hit = np.isfinite(run.best)
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.repeat(own, hit.sum(axis=1)), run.found[hit], run.best[hit])],
+                                                 ["query_id", "vec_id", "score"])
+
+    stored = (asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("dimensions", "block")
+              .applyInArrow(store, "dimensions long, queries string"))
+    found = (index.join(stored, "dimensions").select("file", "queries").repartition("file", "queries")
+             .mapInArrow(find, "query_id long, vec_id long, score double"))
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -81,6 +81,32 @@ def test_copies_with_an_edit_every_few_words_are_leaks(spark, step):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (2, 1), (5, 3)}
 
 
+def best_alignment(item, text):
+    """The highest Smith-Waterman score of two word lists, cell by cell."""
+    above, best = [0] * (len(text) + 1), 0
+    for a in item:
+        row = [0]
+        for k, b in enumerate(text):
+            row.append(max(0, above[k] + (2 if a == b else -1), above[k + 1] - 1, row[k] - 1))
+        above, best = row, max(best, *row)
+    return best
+
+
+def test_with_all_seeds_the_leaks_are_those_of_aligning_all_pairs(spark, monkeypatch):
+    """Items and texts share common phrases, so that many n-grams are no seeds by default."""
+    monkeypatch.setattr(decontamination, "FEW", 3)
+    r = random.Random(6)
+    phrases = [words(970 + k, 5) for k in range(6)]
+    items = [[w for _ in range(4) for w in r.choice(phrases) + words(r.random(), 2)] for _ in range(12)]
+    docs = [words(k, 30) + edited(r.choice(items), k, r.randrange(9)) + [w for p in r.choices(phrases, k=4) for w in p] + words(-k, 20) for k in range(80)]
+    want = {(d, i) for d, text in enumerate(docs) for i, item in enumerate(items) if best_alignment(item, text) >= 0.6 * 2 * len(item)}
+    tables = (spark.createDataFrame([(d, " ".join(t), "s") for d, t in enumerate(docs)], TEXT), "doc_id", "text",
+              spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string"), "item_id", "text")
+    found, default = ({(f.doc_id, f.item_id) for f in decontamination.leaks(*tables, **o).collect()} for o in ({"common": None}, {}))
+    assert found == want and 40 < len(want) < 900
+    assert default <= want and len(default) >= 0.9 * len(want)
+
+
 def test_passages_copied_from_long_items_are_leaks(spark):
     long, longer = words(960, 59), words(961, 500)
     docs = [(1, " ".join(words(1, 50) + long[10:40] + words(2, 50)), "s"), (2, " ".join(words(3, 300) + longer[200:450]), "s"),

@@ -1,10 +1,12 @@
 """Archives, URL verdicts and vector search over small rows made up for the tests."""
 
 import hashlib
+import re
 
 import numpy as np
 
 from cellstats.llm import url_filter, vector_search, warc
+from cellstats.llm.queries import URL_RULES
 from cellstats.session import Stages
 
 
@@ -41,28 +43,71 @@ def test_link_targets_are_resolved_against_the_page(spark):
     want = {"login.html": "h.example/d/login.html", "../a": "h.example/a", "?p=2": "h.example/d/p?p=2", "./x/../y/.": "h.example/d/y/",
             "login?next=http://other.example/": "h.example/d/login?next=http://other.example/", "//o.example/z": "o.example/z",
             "/../r?u": "h.example/r?u", "HTTPS://O.example/z#t": "o.example/z", "mailto:a@b?x=http://c/": None, "#top": "h.example/d/p?q=1"}
-    for page, targets in (("http://h.example/d/p?q=1", want), ("http://h.example", {"x": "h.example/x", "?p": "h.example?p"})):
+    for page, targets in (("http://h.example/d/p?q=1", want), ("http://h.example", {"x": "h.example/x", "?p": "h.example/?p", "/?a&amp;b&#61;2": "h.example/?a&b=2"})):
         for tag in ('<link rel="canonical" href="{}">', '<meta http-equiv="refresh" content="0; url={}">'):
             pages = spark.createDataFrame([(page, tag.format(to)) for to in targets], "url string, html string")
             got = sorted(r.b for r in url_filter.declared_links(pages, "url", "html").collect())
             assert got == sorted(filter(None, targets.values()))
 
 
+def test_aliases_share_verdicts_however_their_links_are_written(spark):
+    """The site lists in force over aliases, against following all links one by one; the pages are made up."""
+    link = '<link rel="canonical" href="{}">'
+    pages = [("http://a.test/x", "http://shop.example.org/es/?a=1&amp;b=2"), ("http://shop.example.org/es/?a=1&b=2", None), ("http://b.test", "http://c.test"),
+             ("http://c.test/", "http://www.com/de/1"), ("http://d.test/", "http://www.com/fr/1"), ("http://e.test/", "http://d.test"), ("http://www.com/fr/2", "http://www.com/de/2"),
+             ("http://example.org/en/12", None), ("http://example.org/en/2", None), ("http://example.org", "http://f.test/"), ("http://f.test/", "http://example.org/en/1"), ("http://g.test/", None)]
+    rows = [(i, url, link.format(to) if to else "") for i, (url, to) in enumerate(pages)]
+    got = url_filter.judged_pages(spark.createDataFrame(rows, "page_id long, url string, html string"), "page_id", "url", "html", URL_RULES).collect()
+
+    def address(url):
+        at = url.split("://")[1].replace("&amp;", "&")
+        return at if "/" in at else f"{at}/"
+
+    def own(at):
+        return next((v for v, r in sorted(URL_RULES, key=lambda r: -len(r[1])) if re.match(rf"([^/]*\.)?{re.escape(r)}", at)), None)
+
+    groups = {address(u): {address(u)} for p in pages for u in p if u}
+    for url, to in pages:
+        if to:
+            joined = groups[address(url)] | groups[address(to)]
+            groups |= dict.fromkeys(joined, joined)
+    for row, (url, _) in zip(sorted(got), pages):
+        verdicts = {own(a) for a in groups[address(url)]} - {None}
+        rule = own(url.split("://")[1])
+        assert row.verdict == (rule or min(verdicts, default="allow")), url
+    assert {r.page_id for r in got if r.verdict == "block"} == {0, 1, 2, 3, 7}
+
+
 def test_factor_one_finds_the_nearest_vectors(spark):
     r = np.random.default_rng(2)
     vectors = np.round(r.normal(size=(900, 8)) * r.integers(1, 5, (900, 1)), 2)
-    vectors[100:140] = vectors[100]  # ties go to the smaller id
+    vectors[100:140] = np.pi * 9  # ties go to the smaller id, and no vector scores higher
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(2000, None), (2020, [0.0] * 8), (2040, [float("nan")] * 8), (2060, [1.0, None] * 4), (2080, [1.0, 2.0])]
     df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     stages = Stages(spark, "vector_test")
     index = stages.save(vector_search.build_index(df, "vec_id", "embedding", stages.path("trees")), "index")
     got = {}
-    for q in vector_search.search(index, df.where("vec_id % 20 = 0"), "vec_id", "embedding", 5).orderBy("query_id", "rank").collect():
+    for q in vector_search.search(index, df.where("vec_id % 20 = 0"), "vec_id", "embedding", stages.path("queries"), 5).orderBy("query_id", "rank").collect():
         got.setdefault(q.query_id, []).append(q.vec_id)
     for q in range(0, 900, 20):
         score = np.round(vectors @ vectors[q], 9)
         assert np.allclose(np.sort(score[got[q]]), np.sort(np.delete(score, q))[-5:])
-    assert set(got) == set(range(0, 900, 20)) and got[100] == [101, 102, 103, 104, 105] if (vectors @ vectors[100]).max() <= vectors[100] @ vectors[100] else True
+    assert set(got) == set(range(0, 900, 20)) and got[100] == [101, 102, 103, 104, 105]
+
+
+def test_repeated_vectors_in_many_trees_come_in_id_order(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "SHARD_ROWS", 150)
+    r = np.random.default_rng(4)
+    vectors = r.normal(size=(12, 33))[r.integers(0, 12, 1500)]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    stages = Stages(spark, "ties_test")
+    index = stages.save(vector_search.build_index(df, "vec_id", "embedding", stages.path("trees")), "index")
+    got = {}
+    for f in vector_search.search(index, df.where("vec_id % 10 = 0"), "vec_id", "embedding", stages.path("queries"), 20).orderBy("query_id", "rank").collect():
+        got.setdefault(f.query_id, []).append((f.vec_id, f.score))
+    for q in range(0, 1500, 10):
+        score = (vectors * vectors[q]).sum(axis=1)
+        assert got[q] == [(i, score[i]) for i in sorted(set(range(1500)) - {q}, key=lambda i: (-score[i], i))[:20]]
 
 
 def test_a_lower_factor_keeps_its_recall_when_lengths_differ(spark):
@@ -74,7 +119,7 @@ def test_a_lower_factor_keeps_its_recall_when_lengths_differ(spark):
     stages = Stages(spark, "recall_test")
     index = stages.save(vector_search.build_index(df, "vec_id", "embedding", stages.path("trees")), "index")
     for factor, least in ((0.25, 0.9), (1.0, 1.0)):
-        found = vector_search.search(index, df.where("vec_id % 40 = 0"), "vec_id", "embedding", 10, factor).collect()
+        found = vector_search.search(index, df.where("vec_id % 40 = 0"), "vec_id", "embedding", stages.path("queries"), 10, factor).collect()
         score = vectors @ vectors[::40].T
         score[np.arange(0, 4000, 40), np.arange(100)] = -np.inf
         tenth = np.sort(score, axis=0)[-10]
