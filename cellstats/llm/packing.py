@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellstats.llm.token_ids import Encoder
+from cellstats.llm import token_ids
 from cellstats.llm.token_store import with_end
 from cellstats.session import Stages
 
@@ -30,7 +30,7 @@ EPOCHS = 3
 def pieces(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, size: int, end_id: int) -> DataFrame:
     """Each document's ids and the end id, cut into pieces of ``size`` with the shorter one first: id, piece, start, length, ids_crc32."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(tokenizer)
+        encoder = token_ids.encoder(tokenizer)
         for batch in batches:
             for row, ids, offsets in encoder.encode(batch.column(1)):
                 ids, bounds = with_end(ids, offsets, end_id)
@@ -148,4 +148,5 @@ def pack_documents(docs: DataFrame, id_col: str, text_col: str, tokenizer: str,
     Null and empty texts are the end id alone.  Only documents over ``size`` ids are cut.
     """
     with Stages(docs.sparkSession, "packing") as stages:
-        return packed(pieces(docs, id_col, text_col, tokenizer, size, end_id), size, stages).withColumnRenamed("id", id_col)
+        rows = packed(pieces(docs, id_col, text_col, tokenizer, size, end_id), size, stages)
+        return rows.withColumn("piece", F.col("piece").cast("int")).withColumnRenamed("id", id_col)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from tokenizers import Tokenizer
 
@@ -28,7 +28,8 @@ class Encoder:
 
     Texts are cut where the tokenizer always starts a new piece: before a space next to a visible
     ASCII character, and before an ASCII mark after a letter or digit.  So a piece's ids don't
-    depend on what stands around it, and a word that recurs is encoded once per task.
+    depend on what stands around it, and a word that recurs is encoded once.  Take encoders from
+    ``encoder``, so that a worker process builds one and keeps what it knows from task to task.
     """
 
     def __init__(self, path: str):
@@ -45,9 +46,7 @@ class Encoder:
         for row, data, offsets in text_blocks(column):
             pieces, bounds = self._pieces(data, offsets)
             ends = np.append(pieces[1:], len(data))
-            codes, distinct = pd.factorize(span_hashes(data, pieces, ends, lower=False))
-            first = np.empty(len(distinct), np.int64)
-            first[codes[::-1]] = np.arange(len(codes))[::-1]
+            distinct, first, codes = np.unique(span_hashes(data, pieces, ends, lower=False), return_index=True, return_inverse=True)
             starts, lengths = self._ids(distinct, data, pieces[first], ends[first])
             lengths = lengths[codes]
             ids = self.pool[ranges(starts[codes], lengths)]
@@ -102,3 +101,9 @@ class Encoder:
         for (k, _), e in zip(rest, self.tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False)):
             out[k] = e.ids
         return out
+
+
+@functools.lru_cache(maxsize=1)
+def encoder(path: str) -> Encoder:
+    """The worker process's encoder."""
+    return Encoder(path)

@@ -11,11 +11,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellstats.llm import files
-from cellstats.llm.token_ids import Encoder
+from cellstats.llm import files, token_ids
 from cellstats.llm.wavelet import WaveletMatrix, pack
 
 FILE_TOKENS = 1 << 20  # a file is closed at this many tokens; a longer document has a file of its own
+TASK_TOKENS = 1 << 24  # tokens that a task reads back
+_NO_ID = -1 << 63  # stands for a missing id in the files, and so comes first
 
 
 def with_end(ids: np.ndarray, offsets: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -33,11 +34,11 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, fo
 
     The list has one row per file: its place in the order (part, number), file, documents and
     tokens.  Only files on the list count: a task that ran twice leaves a file that no list names.
-    So save the list before reading the files.  Ids are integers; rows without an id are left
-    out, null texts are empty, and rows that repeat an id stand next to each other.
+    So save the list before reading the files.  Ids are integers; rows without an id come first,
+    null texts are empty, and rows that repeat an id stand next to each other.
     """
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, number = token_ids.encoder(tokenizer), TaskContext.get().partitionId(), 0
         held: list[tuple[np.ndarray, ...]] = []
 
         def close() -> pa.RecordBatch:
@@ -59,7 +60,7 @@ def write_tokens(docs: DataFrame, id_col: str, text_col: str, tokenizer: str, fo
         if held:
             yield close()
 
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(_NO_ID)).alias("id"), F.col(text_col).cast("string").alias("text"))
     return rows.repartitionByRange("id").sortWithinPartitions("id").mapInArrow(
         write, "part long, number long, file string, documents long, tokens long")
 
@@ -73,9 +74,13 @@ def read_tokens(listed: DataFrame, id_col: str) -> DataFrame:
                 raw, starts = matrix.tokens().astype("<u4"), matrix.starts
                 sums = [zlib.crc32(raw[a:b]) for a, b in zip(starts[:-1].tolist(), starts[1:].tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(matrix.doc_ids), pa.array(starts[:-1] + before), pa.array(np.diff(starts)), pa.array(sums, pa.int64())],
+                    [pa.array(matrix.doc_ids, mask=matrix.doc_ids == _NO_ID), pa.array(starts[:-1] + before), pa.array(np.diff(starts)), pa.array(sums, pa.int64())],
                     [id_col, "start", "n_tokens", "ids_crc32"])
 
-    order = Window.orderBy("part", "number").rowsBetween(Window.unboundedPreceding, -1)
-    placed = listed.select("file", F.coalesce(F.sum("tokens").over(order), F.lit(0)).alias("before"))  # a row per file
-    return placed.repartition(max(1, listed.count())).mapInArrow(read, f"{id_col} long, start long, n_tokens long, ids_crc32 long")
+    parts = listed.groupBy("part").agg(F.sum("tokens").alias("n"))
+    earlier = parts.select("part", F.sum("n").over(Window.orderBy("part")).alias("end"), "n")  # a row per writing task
+    own = Window.partitionBy("part").orderBy("number")
+    placed = listed.join(earlier, "part").select("file", (F.col("end") - F.col("n") + F.sum("tokens").over(own) - F.col("tokens")).alias("before"))
+    tasks = -(-(listed.agg(F.sum("tokens")).first()[0] or 0) // TASK_TOKENS)
+    return placed.repartition(max(tasks, listed.sparkSession.sparkContext.defaultParallelism)).mapInArrow(
+        read, f"{id_col} long, start long, n_tokens long, ids_crc32 long")

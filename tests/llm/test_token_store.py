@@ -53,7 +53,7 @@ def test_files_hold_all_documents_in_id_order(spark, tokenizer_path, monkeypatch
     listed = stages.save(token_store.write_tokens(docs, "doc_id", "text", tokenizer_path, f"{stages.folder}/tokens"), "list")
     got = sorted(map(tuple, token_store.read_tokens(listed, "doc_id").collect()), key=lambda r: r[1])
     direct, start, want = Tokenizer.from_file(tokenizer_path), 0, []
-    for i, text, _ in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
+    for i, text, _ in sorted(rows, key=lambda r: -1 if r[0] is None else r[0]):
         ids = direct.encode(text or "", add_special_tokens=False).ids + [0]
         want.append((i, start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes())))
         start += len(ids)
