@@ -23,7 +23,8 @@ from cellstats.session import Stages
 
 TILE_ROWS = 2048
 BLOCK_ANCHORS = 512
-RUN_TILES = 16  # tiles that a task takes a block of anchors through
+RUN_TILES = 8  # tiles that a block of anchors goes through at a time
+TASKS = 20_000  # tasks that share the work, at most
 SCALE = 256
 LARGEST = 1 << 28  # whole components beyond this count as this, so that scores fit 64 bits
 _LEAF = 64
@@ -125,7 +126,8 @@ def _mined(work: DataFrame, find: Callable[[str, dict, Iterator[dict]], list], s
                 columns = find(block, _block(block), map(_loaded, tiles))
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.string() if names[k] == "block" else pa.int64()) for k, c in enumerate(columns)], names)
 
-    return work.repartition("block", "run").select("block", "tiles").mapInArrow(mine, schema)
+    # A stated number of tasks: the rows are too small for Spark to tell how much work they stand for.
+    return work.select("block", "tiles").repartition(max(1, min(work.count(), TASKS))).mapInArrow(mine, schema)
 
 
 def usable(label: Column, vector: Column) -> Column:
@@ -190,7 +192,8 @@ def hard_negatives(vectors: DataFrame, id_col: str, vector_col: str, label_col:
         found = found.withColumn("place", F.row_number().over(nearest).cast("long")).where(F.col("place") <= positives)
         ready = stages.save(found.groupBy("block").applyInArrow(with_positives, "old string, block string"), "ready")
         best = Window.partitionBy("anchor_id", "place").orderBy(F.desc("negative_score"), "negative_id")
-        mined = _mined(work.withColumnRenamed("block", "old").join(ready, "old"), best_negatives,
+        work = stages.save(work.withColumnRenamed("block", "old").join(ready, "old"), "ready_work")
+        mined = _mined(work, best_negatives,
                        "anchor_id long, place long, positive_id long, negative_id long, positive_score long, negative_score long")
         return stages.save(mined.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= negatives).select(
             "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"), "mined", keep=True)

@@ -78,7 +78,7 @@ def signatures(words: list[str]) -> np.ndarray:
     return mix(kept + np.arange(len(_LEFT_OUT), dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 
 
-def near_words(words: DataFrame) -> DataFrame:
+def near_words(words: DataFrame, stages: Stages) -> DataFrame:
     """All ordered pairs (word, near) that differ by one letter, with both counts (n, near_n); ``words`` has word and n."""
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -91,6 +91,7 @@ def near_words(words: DataFrame) -> DataFrame:
     one_apart = (F.abs(F.length("x.word") - F.length("y.word")) <= 1) & (F.levenshtein("x.word", "y.word", 1) == 1)
     pairs = x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.word") < F.col("y.word")) & one_apart).select(
         F.col("x.word").alias("word"), F.col("y.word").alias("near"), F.col("x.n").alias("n"), F.col("y.n").alias("near_n")).distinct()
+    pairs = stages.save(pairs, "pairs", keep=True)
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("near_n").alias("n"), F.col("n").alias("near_n")))
 
 
@@ -107,7 +108,7 @@ def spelling_variants(docs: DataFrame, text_col: str, letters: str = LETTERS, le
         raise ValueError("a form must be used at least twice as often, or forms could lead in a circle")
     with Stages(docs.sparkSession, "spelling") as stages:
         words = stages.save(word_counts(docs, text_col, letters).where((F.length("word") >= least_letters) & (F.col("n") >= least_uses)), "words", keep=True)
-        best = near_words(words).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
+        best = near_words(words, stages).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
         rated = words.join(best, "word", "left")
         common = -F.col("best.less") >= F.col("n") * times
         forms = stages.save(rated.select("word", F.when(common, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),

@@ -20,9 +20,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellstats.llm import files
+from cellstats.session import Stages
 
 SHARD_ROWS = 16_384  # vectors in a tree, about
 BLOCK_QUERIES = 2_048  # queries that go through a tree together, about
+TASKS = 20_000  # tasks that share the pairs of trees and query blocks, at most
 LEAF = 128
 BAND = 1.25  # the longest vector of a tree is less than so many times as long as the shortest
 _ROUNDING = 1e-12  # of the largest possible score: more than two ways of summing it differ
@@ -122,10 +124,10 @@ def _tree(file: str) -> tuple:
     return pickle.loads(files.read_bytes(file))
 
 
-def search(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, folder: str, k: int = 20, factor: float = 1.0) -> DataFrame:
+def search(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, k: int = 20, factor: float = 1.0) -> DataFrame:
     """The ``k`` nearest of each query but itself: query_id, rank (from 1), vec_id, score (the inner product).
 
-    Queries are stored under ``folder`` in blocks, which go through every tree of their number of
+    Queries are stored in blocks, which go through every tree of their number of
     dimensions, and each query's finds are merged.  Only the names of blocks and trees are joined.
     Unusable queries get no rows; ties go to the smaller id.
     """
@@ -133,6 +135,9 @@ def search(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, f
         F.col(id_col).cast("long").alias("id"), F.col(vector_col).cast("array<double>").alias("vector"), F.size(vector_col).alias("dimensions"))
     blocks = max(1, -(-asked.count() // BLOCK_QUERIES))
 
+    stages = Stages(queries.sparkSession, "vector_search")
+    folder = f"{stages.folder}/blocks"
+
     def store(table: pa.Table) -> pa.Table:
         own = table["id"].to_numpy()
         file = files.new_file(folder, ".queries")
@@ -150,9 +155,10 @@ def search(index: DataFrame, queries: DataFrame, id_col: str, vector_col: str, f
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.repeat(own, hit.sum(axis=1)), run.found[hit], run.best[hit])],
                                                  ["query_id", "vec_id", "score"])
 
-    stored = (asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("dimensions", "block")
-              .applyInArrow(store, "dimensions long, queries string"))
-    found = (index.join(stored, "dimensions").select("file", "queries").repartition("file", "queries")
-             .mapInArrow(find, "query_id long, vec_id long, score double"))
+    stored = asked.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks))).groupBy("dimensions", "block").applyInArrow(
+        store, "dimensions long, queries string")
+    work = stages.save(index.join(stored, "dimensions").select("file", "queries"), "work", keep=True)
+    # A stated number of tasks: the rows are too small for Spark to tell how much work they stand for.
+    found = work.repartition(max(1, min(work.count(), TASKS))).mapInArrow(find, "query_id long, vec_id long, score double")
     nearest = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -87,7 +87,7 @@ def test_factor_one_finds_the_nearest_vectors(spark):
     stages = Stages(spark, "vector_test")
     index = stages.save(vector_search.build_index(df, "vec_id", "embedding", stages.path("trees")), "index")
     got = {}
-    for q in vector_search.search(index, df.where("vec_id % 20 = 0"), "vec_id", "embedding", stages.path("queries"), 5).orderBy("query_id", "rank").collect():
+    for q in vector_search.search(index, df.where("vec_id % 20 = 0"), "vec_id", "embedding", 5).orderBy("query_id", "rank").collect():
         got.setdefault(q.query_id, []).append(q.vec_id)
     for q in range(0, 900, 20):
         score = np.round(vectors @ vectors[q], 9)
@@ -103,7 +103,7 @@ def test_repeated_vectors_in_many_trees_come_in_id_order(spark, monkeypatch):
     stages = Stages(spark, "ties_test")
     index = stages.save(vector_search.build_index(df, "vec_id", "embedding", stages.path("trees")), "index")
     got = {}
-    for f in vector_search.search(index, df.where("vec_id % 10 = 0"), "vec_id", "embedding", stages.path("queries"), 20).orderBy("query_id", "rank").collect():
+    for f in vector_search.search(index, df.where("vec_id % 10 = 0"), "vec_id", "embedding", 20).orderBy("query_id", "rank").collect():
         got.setdefault(f.query_id, []).append((f.vec_id, f.score))
     for q in range(0, 1500, 10):
         score = (vectors * vectors[q]).sum(axis=1)
@@ -119,7 +119,7 @@ def test_a_lower_factor_keeps_its_recall_when_lengths_differ(spark):
     stages = Stages(spark, "recall_test")
     index = stages.save(vector_search.build_index(df, "vec_id", "embedding", stages.path("trees")), "index")
     for factor, least in ((0.25, 0.9), (1.0, 1.0)):
-        found = vector_search.search(index, df.where("vec_id % 40 = 0"), "vec_id", "embedding", stages.path("queries"), 10, factor).collect()
+        found = vector_search.search(index, df.where("vec_id % 40 = 0"), "vec_id", "embedding", 10, factor).collect()
         score = vectors @ vectors[::40].T
         score[np.arange(0, 4000, 40), np.arange(100)] = -np.inf
         tenth = np.sort(score, axis=0)[-10]
