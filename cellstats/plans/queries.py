@@ -251,6 +251,23 @@ def masked_call_history(spark: SparkSession, root: str) -> DataFrame:
     return mask_numbers(call_history(spark, root), ["subscriber", "msisdn", "prev_b_num", "called_number", "number_c"])
 
 
+def month_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Publish every month from the calls that had arrived by then, add the late calls, and return the figures that change."""
+    from cellstats.plans import day_sums
+    t = Tables(spark, root)
+    base = work_location(spark, "month_corrections")
+    return day_sums.publish_and_correct(t.voice_cdr, t.voice_loads, t.clear_codes, f"{base}/days", f"{base}/months")
+
+
+def area_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated monthly subscribers of every location area, from stored summaries per cell and day."""
+    from cellstats.plans import subscriber_summaries as summaries
+    t = Tables(spark, root)
+    store = work_location(spark, "area_subscribers") + "/summaries"
+    summaries.store_days(t.vlr_records, t.data_sessions, store)
+    return summaries.monthly_area_subscribers(summaries.read_summaries(spark, store))
+
+
 # --- hygiene and audits -------------------------------------------------------------------
 
 REVEAL_NUMBER = "76000001000"
