@@ -61,8 +61,7 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     """Put all documents into shards of near-equal bytes through a versioned map of virtual slots."""
     with Stages(spark, "document_shards") as stages:
         rows = stages.save(sharding.slotted_rows(Tables(spark, root).documents, "doc_id", "text"), "rows", keep=True)
-        even = sharding.first_map(spark, SHARDS)
-        slot_map = stages.save(sharding.rebalanced_map(even, rows, SHARDS), "slot_map_2", keep=True)
+        slot_map = sharding.next_map(rows, SHARDS, f"{stages.folder}/slot_map")
     return sharding.placed_rows(rows, slot_map).select(
         F.col("id").alias("doc_id"), "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 

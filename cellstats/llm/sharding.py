@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cellstats.plans.storage import read_latest, write_version
 
 SLOTS = 4096
+MAP_SCHEMA = T.StructType([T.StructField("version", T.IntegerType()), T.StructField("virtual_slot", T.LongType()), T.StructField("shard", T.IntegerType())])
 
 
 def slotted_rows(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -53,6 +57,18 @@ def rebalanced_map(slot_map: DataFrame, rows: DataFrame, shards: int) -> DataFra
         "version", F.col("x.slots.virtual_slot").alias("virtual_slot"), F.col("x.shards").alias("shard"))
 
 
+def next_map(rows: DataFrame, shards: int, folder: str) -> DataFrame:
+    """Edit the newest map stored in ``folder`` for the present ``rows``, store it as the next version and return it.
+
+    An empty folder first gets version 1.
+    """
+    spark = rows.sparkSession
+    if read_latest(spark, folder, MAP_SCHEMA).isEmpty():
+        write_version(first_map(spark, shards), folder)
+    write_version(rebalanced_map(read_latest(spark, folder, MAP_SCHEMA), rows, shards), folder)
+    return read_latest(spark, folder, MAP_SCHEMA)
+
+
 def placed_rows(rows: DataFrame, slot_map: DataFrame) -> DataFrame:
     """``rows`` with shard and slot: the row's place in its shard, without gaps from 0.
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cellstats.llm import decontamination, near_duplicates, packing, quality, sharding, token_counts
+from cellstats.session import Stages
 
 TEXT = "doc_id long, text string, source string"
 
@@ -141,6 +142,18 @@ def test_shards_are_near_equal_and_gapless(spark):
     assert third.agg(F.max("version"), F.countDistinct("shard")).first() == (3, 8) and moved < sharding.SLOTS / 3
 
 
+def test_the_slot_map_is_kept_and_edited(spark):
+    docs = spark.createDataFrame([(i, "x" * (i * 37 % 900), "s") for i in range(6000)], TEXT)
+    folder = Stages(spark, "slot_map_test").folder
+    first = {r.virtual_slot: r for r in sharding.next_map(sharding.slotted_rows(docs.where("doc_id < 5500"), "doc_id", "text"), 7, folder).collect()}
+    rows = sharding.slotted_rows(docs, "doc_id", "text")
+    second = sharding.next_map(rows, 7, folder)
+    load = [r.bytes for r in sharding.placed_rows(rows, second).groupBy("shard").agg(F.sum("size").alias("bytes")).collect()]
+    second = second.collect()
+    assert {r.version for r in first.values()} == {2} and {r.version for r in second} == {3} and len(second) == sharding.SLOTS
+    assert sum(first[r.virtual_slot].shard != r.shard for r in second) < sharding.SLOTS / 10 and max(load) - min(load) < 900
+
+
 def test_quality_model_learns_a_pair_of_features():
     """Neither feature alone says anything; only together do they (made-up rows)."""
     r = np.random.default_rng(3)
