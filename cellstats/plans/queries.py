@@ -20,7 +20,7 @@ from cellstats.operators import monthly as mon
 from cellstats.operators import slots as slot_ops
 from cellstats.operators import stations
 from cellstats.plans import reports
-from cellstats.plans.storage import TASK_LOG_SCHEMA, read_store
+from cellstats.plans.storage import TASK_LOG_SCHEMA, read_latest, read_store
 from cellstats.session import ensure_checkpoint_dir, materialize, work_location
 from cellstats.sources.tables import Tables
 
@@ -519,7 +519,7 @@ def ingest_complaints(spark: SparkSession, root: str) -> DataFrame:
     from cellstats.sources.tables import table_path
     base = work_location(spark, "ingest_complaints")
     ingest.ingest_complaints(spark, table_path(root, "complaints"), f"{base}/table", f"{base}/quarantine")
-    return spark.read.schema(ingest.STORED_COMPLAINT_SCHEMA).parquet(f"{base}/table")
+    return read_latest(spark, f"{base}/table", ingest.STORED_COMPLAINT_SCHEMA)
 
 
 # --- table lifecycle ----------------------------------------------------------------------

@@ -16,7 +16,7 @@ import urllib.parse
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
@@ -451,16 +451,14 @@ def publish_month(stats: DataFrame, path: str, month: _dt.date, month_col: str =
     Other months are left alone; a month without rows is removed.  Returns the rows written.
     """
     spark = stats.sparkSession
-    rows = stats.filter(F.col(month_col) == F.lit(month))
-    n = rows.count()
-    if n:
-        write_partitions(rows, path, month_col)
-    else:
-        folders = list_partitions(spark, path, month_col)
-        key = partition_value_text(month)
-        if key in folders:
-            remove_partition(spark, path, folders[key])
-    return n
+    rows, written = stats.filter(F.col(month_col) == F.lit(month)), Observation()
+    write_partitions(rows.observe(written, F.count(F.lit(1)).alias("rows")), path, month_col)  # counted while it is written
+    folder = list_partitions(spark, path, month_col).get(partition_value_text(month))
+    if written.get["rows"]:
+        return spark.read.parquet(folder).count()
+    if folder:
+        remove_partition(spark, path, folder)
+    return 0
 
 
 # --- task log -----------------------------------------------------------------------------

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cellstats.functions.columns import DECIMAL_LITERAL
-from cellstats.plans.storage import exists, mark_table
+from cellstats.plans.storage import exists, mark_table, read_latest, write_version
 from cellstats.session import ensure_checkpoint_dir, materialize
 from cellstats.sources.tables import blanks_as_null, scan_window
 
@@ -216,16 +216,10 @@ def latest_complaints(rows: DataFrame) -> DataFrame:
 def ingest_complaints(spark: SparkSession, source: str, target: str, quarantine: str | None) -> int:
     """Upsert complaints into the stored table by inquiry id (the newer registration wins).
 
-    The merged table is checkpointed before it replaces the stored one, so the job never
-    overwrites files it is still reading.
+    The merged table is stored as the next version of ``target``, so a job that is interrupted
+    leaves the present one in force; ``read_latest`` reads it.
     """
     good, bad = prepare_complaints(read_declared(spark, source, COMPLAINT_SCHEMA))
     _quarantine(bad, quarantine)
-    ensure_checkpoint_dir(spark)
-    merged = good
-    if exists(spark, target):
-        merged = latest_complaints(spark.read.schema(STORED_COMPLAINT_SCHEMA).parquet(target).unionByName(good))
-    merged = materialize(merged, "complaints_merged")
-    merged.write.mode("overwrite").parquet(target)
-    mark_table(spark, target)
-    return merged.count()
+    write_version(latest_complaints(read_latest(spark, target, STORED_COMPLAINT_SCHEMA).unionByName(good)), target)
+    return read_latest(spark, target, STORED_COMPLAINT_SCHEMA).count()
