@@ -15,7 +15,8 @@ The steps, each usable alone:
 ``call_history`` composes them for every subscriber (or one).  Records are
 de-duplicated by record id, switch copies are found per (subscriber, second), and
 all ordered steps (numbering, neighbours) run per subscriber and hour with the edge
-rows carried between hours, so no subscriber's history has to fit in one task.
+rows carried between hours, so no subscriber's history has to fit in one task.  Hours
+in which one number is very busy are split into minutes or seconds.
 Lookups are plain joins; Spark broadcasts those whose size in bytes allows it.
 """
 
@@ -27,7 +28,7 @@ from pyspark.sql import functions as F
 from cellstats.functions.columns import (add_seconds, blank_to_null, epoch_seconds, seconds_between, strip_leading_seven,
                                          tac_of)
 from cellstats.operators.outages import ALARM, NO_ALARM, alarm_intervals, cell_alarm_intervals, with_alarm_flag
-from cellstats.plans.sequences import DEFAULT_BUCKET_SECONDS, with_neighbours
+from cellstats.plans.sequences import DEFAULT_BUCKET_SECONDS, busy_buckets, with_neighbours
 from cellstats.session import Stages
 from cellstats.sources.tables import blanks_as_null, scan_window
 
@@ -68,6 +69,15 @@ def normalize_cdr(voice: DataFrame, dedupe_keys=("record_id",)) -> DataFrame:
     ``dedupe_keys`` names the key of a record (``("subscriber", "record_id")`` lets a
     caller that already partitioned by subscriber avoid another shuffle).
     """
+    return _call_records(voice).dropDuplicates(list(dedupe_keys))
+
+
+def call_buckets(voice: DataFrame) -> dict[str, Column]:
+    """How to split busy subscribers in the ordered steps (``plans.sequences.busy_buckets``), from the raw records."""
+    return busy_buckets(_call_records(voice), "subscriber", ["start", "end"])
+
+
+def _call_records(voice: DataFrame) -> DataFrame:
     v = blanks_as_null(voice)
     rt = F.col("rec_type")
     fwd = rt.isNull() | (rt == 3)
@@ -78,7 +88,7 @@ def normalize_cdr(voice: DataFrame, dedupe_keys=("record_id",)) -> DataFrame:
         return F.coalesce(F.col(own), F.when(F.col(alt) == UNKNOWN_CELL, F.lit(0)).otherwise(F.col(alt)))
 
     duration = F.coalesce(F.col("mcz_duration"), F.col("az_duration"), F.lit(0)).cast("bigint")
-    out = v.select(
+    return v.select(
         "record_id", F.col("msisdn").alias("subscriber"), "rec_type", F.col("exchange_id").alias("msc"),
         F.when(fwd, F.coalesce("orig_calling_number", "msisdn"))
         .otherwise(blank_to_null(strip_leading_seven(F.col("calling_number")))).alias("msisdn"),
@@ -93,7 +103,6 @@ def normalize_cdr(voice: DataFrame, dedupe_keys=("record_id",)) -> DataFrame:
         F.col("calling_subs_first_ci").alias("first_cellid"), F.col("calling_subs_first_lac").alias("first_lac"),
         F.col("event_date").alias("start"), add_seconds(F.col("event_date"), duration).alias("end"),
         "cause_for_termination")
-    return out.dropDuplicates(list(dedupe_keys))
 
 
 def drop_switch_duplicates(calls: DataFrame) -> DataFrame:
@@ -187,7 +196,7 @@ def attach_site_problems(calls: DataFrame, cells: DataFrame, problem_dict: DataF
 
 
 def collapse_call_legs(calls: DataFrame, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
-                       number_as: str | None = None) -> DataFrame:
+                       number_as: str | None = None, buckets: dict[str, Column] | None = None) -> DataFrame:
     """Keep the first record of each call start in start order; remove extra legs (types 11, 12) and repeated
     failures (type 17) that follow the previous call within seconds.
 
@@ -197,14 +206,16 @@ def collapse_call_legs(calls: DataFrame, bucket_seconds: int | None = DEFAULT_BU
     predicate keeps SQL's three-valued logic, so a NULL type that meets a gap test goes.
     Neighbours are found per subscriber and hour bucket (see ``plans.sequences``), so a
     subscriber with a huge history is spread over many tasks.  ``number_as`` names a
-    column that numbers each subscriber's rows in start order before removal.
+    column that numbers each subscriber's rows in start order before removal.  ``buckets``
+    (see ``call_buckets``) splits the hours of very busy subscribers.
     """
+    buckets = buckets or {}
     same_start = Window.partitionBy("subscriber", "start").orderBy(F.col("rec_type").asc_nulls_last(), "record_id")
     c = calls.withColumn("_rank", F.row_number().over(same_start))
     c = with_neighbours(c, "subscriber", _end_order(), "end", prev={"_prev_end": "end"},
-                        bucket_seconds=bucket_seconds)
+                        bucket_seconds=bucket_seconds, bucket=buckets.get("end"))
     c = with_neighbours(c, "subscriber", _start_order(), "start", nxt={"_next_start": "start"}, first_flag="_first",
-                        row_number=number_as, bucket_seconds=bucket_seconds)
+                        row_number=number_as, bucket_seconds=bucket_seconds, bucket=buckets.get("start"))
     c = (c.withColumn("_prev_end", F.coalesce(F.col("_prev_end"), F.col("end")))
          .withColumn("_next_start", F.coalesce(F.col("_next_start"), F.col("start"))))
     gap_prev = seconds_between(F.col("_prev_end"), F.col("start"))
@@ -225,14 +236,17 @@ def counterpart(rec_type: Column) -> Column:
             .otherwise(F.col("called_number")))
 
 
-def call_sequence_features(calls: DataFrame, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def call_sequence_features(calls: DataFrame, bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS,
+                           buckets: dict[str, Column] | None = None) -> DataFrame:
     """Add ``prev_b_num`` (previous counterpart, own for the first row), ``weight``
     (seconds since the previous end in end order; 10000 for the first row) and
     ``unix_time`` (epoch seconds of the start)."""
+    buckets = buckets or {}
     c = calls.withColumn("_cp", counterpart(F.col("rec_type")))
     c = with_neighbours(c, "subscriber", _start_order(), "start", prev={"_prev_cp": "_cp"}, first_flag="_first",
-                        bucket_seconds=bucket_seconds)
-    c = with_neighbours(c, "subscriber", _end_order(), "end", prev={"_prev_end": "end"}, bucket_seconds=bucket_seconds)
+                        bucket_seconds=bucket_seconds, bucket=buckets.get("start"))
+    c = with_neighbours(c, "subscriber", _end_order(), "end", prev={"_prev_end": "end"},
+                        bucket_seconds=bucket_seconds, bucket=buckets.get("end"))
     prev_end = F.coalesce(F.col("_prev_end"), F.col("end"))
     return (c.withColumn("prev_b_num", F.when(F.col("_first"), F.col("_cp")).otherwise(F.col("_prev_cp")))
             .withColumn("weight", F.when(F.col("_first"), F.lit(10000)).otherwise(seconds_between(prev_end, F.col("start")))
@@ -260,11 +274,12 @@ def call_history(voice: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
     with Stages(voice.sparkSession, "call_history") as stages:
         # Stored, the calls are computed once for all passes, and a lost executor only costs the last step.
         calls = stages.save(drop_switch_duplicates(normalize_cdr(v)), "calls")
-        bucket = None if msisdn is not None and calls.count() <= TASK_CALLS else DEFAULT_BUCKET_SECONDS
-        kept = stages.save(collapse_call_legs(calls, bucket, number_as="id"), "kept", keep=True)
+        small = msisdn is not None and calls.count() <= TASK_CALLS
+        bucket, buckets = (None, None) if small else (DEFAULT_BUCKET_SECONDS, busy_buckets(calls, "subscriber", ["start", "end"]))
+        kept = stages.save(collapse_call_legs(calls, bucket, number_as="id", buckets=buckets), "kept", keep=True)
     sites = cells.groupBy(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid")).agg(F.min("site_id").alias("site_id"))
     moments = kept.select("thelac", "cellid", "start", "end").join(sites, ["thelac", "cellid"])
-    calls = call_sequence_features(kept.withColumn("msisdn", F.coalesce("msisdn", F.lit(UNDEFINED))), bucket)
+    calls = call_sequence_features(kept.withColumn("msisdn", F.coalesce("msisdn", F.lit(UNDEFINED))), bucket, buckets)
     calls = enrich_calls(calls, clear_codes, cells, handsets, one_listing=True)
     # A call may end after the range does, so alarms have no upper bound here.
     calls = with_alarm_flag(calls, alarm_intervals(alarms, start), ["site_id"], moments=moments)

@@ -21,7 +21,7 @@ from cellstats.operators import slots as slot_ops
 from cellstats.operators import stations
 from cellstats.plans import reports
 from cellstats.plans.storage import TASK_LOG_SCHEMA, read_latest, read_store
-from cellstats.session import ensure_checkpoint_dir, materialize, work_location
+from cellstats.session import Stages, materialize, work_location
 from cellstats.sources.tables import Tables
 
 # --- cell activity ------------------------------------------------------------------------
@@ -196,17 +196,18 @@ def attach_site_problems(spark: SparkSession, root: str) -> DataFrame:
 def collapse_call_legs(spark: SparkSession, root: str) -> DataFrame:
     """One record per call start; extra legs and repeated failures removed."""
     t = Tables(spark, root)
-    kept = hist.collapse_call_legs(hist.drop_switch_duplicates(_norm(t)))
+    kept = hist.collapse_call_legs(hist.drop_switch_duplicates(_norm(t)), buckets=hist.call_buckets(t.voice_cdr))
     return kept.select("record_id", "subscriber", "rec_type", "start", "end", "duration")
 
 
 def call_sequence_features(spark: SparkSession, root: str) -> DataFrame:
     """Previous counterpart, idle gap and epoch seconds of every kept call."""
     t = Tables(spark, root)
-    kept = hist.collapse_call_legs(hist.drop_switch_duplicates(_norm(t)))
-    ensure_checkpoint_dir(spark)
-    return hist.call_sequence_features(materialize(kept, "kept_calls")).select("record_id", "subscriber", "prev_b_num", "weight",
-                                                                 "unix_time")
+    buckets = hist.call_buckets(t.voice_cdr)
+    kept = hist.collapse_call_legs(hist.drop_switch_duplicates(_norm(t)), buckets=buckets)
+    with Stages(spark, "call_sequence_features") as stages:
+        kept = stages.save(kept, "kept", keep=True)
+    return hist.call_sequence_features(kept, buckets=buckets).select("record_id", "subscriber", "prev_b_num", "weight", "unix_time")
 
 
 def call_history(spark: SparkSession, root: str) -> DataFrame:

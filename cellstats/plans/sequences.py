@@ -25,9 +25,40 @@ from pyspark.sql import functions as F
 from cellstats.functions.columns import floor_time
 
 DEFAULT_BUCKET_SECONDS = 3600
+BUCKET_LENGTHS = (DEFAULT_BUCKET_SECONDS, 60, 1)  # each divides the one before
+BUSY_ROWS = 100_000  # rows of one key and bucket beyond which the bucket is split
+TRACKED_ITEMS = 10_000  # bounds the sketch, its result and what is sent to the driver
 _B = "_seq_bucket"
 
 
+def _period(key: str, time_col: str, seconds: int) -> Column:
+    return F.xxhash64(F.col(key), floor_time(F.col(time_col), seconds))
+
+
+def busy_buckets(df: DataFrame, key: str, time_cols: list[str], busy_rows: int = BUSY_ROWS) -> dict[str, Column]:
+    """For each time column an expression of a row's bucket, as short as the key's rows there need.
+
+    An hour in which a key has more than ``busy_rows`` rows is split into minutes, and such a
+    minute into seconds; all others stay whole.  The sketch sees every row in one pass and keeps
+    at most ``TRACKED_ITEMS`` periods of a length.  It may miss one that holds less than about
+    1/4000 of all rows, which is no large share of the work.  A missed period, or a hash shared
+    by two, changes how rows are spread and never the result.  A second is not split further.
+    """
+    asked = [(c, length) for c in time_cols for length in BUCKET_LENGTHS[:-1]]
+    hashes = df.select(*[_period(key, c, length).alias(f"p{i}") for i, (c, length) in enumerate(asked)])
+    found = hashes.agg(*[F.expr(f"transform(filter(approx_top_k(p{i}, {TRACKED_ITEMS}, {TRACKED_ITEMS}), x -> x.count > {busy_rows}), x -> x.item)")
+                         for i in range(len(asked))]).collect()[0]
+    buckets = {}
+    for c in time_cols:
+        bucket = floor_time(F.col(c), BUCKET_LENGTHS[-1])
+        for length in reversed(BUCKET_LENGTHS[:-1]):
+            busy = found[asked.index((c, length))]
+            whole = floor_time(F.col(c), length)
+            bucket = F.when(_period(key, c, length).isin(busy), bucket).otherwise(whole) if busy else whole
+        buckets[c] = bucket
+    return buckets
+
+
 def _join_summary(d: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     s = summary.withColumnRenamed(key, "_seq_key").withColumnRenamed(_B, "_seq_b")
     j = d.join(s, d[key].eqNullSafe(s["_seq_key"]) & (d[_B] == s["_seq_b"]), "left")
@@ -38,21 +69,22 @@ def with_neighbours(df: DataFrame, key: str, order: list[Column], time_col: str,
                     prev: dict[str, str] | None = None, nxt: dict[str, str] | None = None,
                     first_flag: str | None = None, last_flag: str | None = None,
                     row_number: str | None = None,
-                    bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                    bucket_seconds: int | None = DEFAULT_BUCKET_SECONDS, bucket: Column | None = None) -> DataFrame:
     """Add the previous row's values (``prev``: output -> source column) and the next
     row's values (``nxt``) in the per-key order; NULL where there is no such row.
     ``first_flag``/``last_flag`` name boolean columns marking the key's first/last row;
     ``row_number`` names a column numbering the key's rows in order from 1.  Without
-    ``bucket_seconds`` a key's rows are ordered in one task: for keys known to be small."""
+    ``bucket_seconds`` a key's rows are ordered in one task: for keys known to be small.
+    ``bucket`` replaces the fixed length by an expression from ``busy_buckets``."""
     prev, nxt = prev or {}, nxt or {}
-    if bucket_seconds is None:
+    if bucket_seconds is None and bucket is None:
         w = Window.partitionBy(key).orderBy(*order)
         added = {out: F.lag(src).over(w) for out, src in prev.items()} | {out: F.lead(src).over(w) for out, src in nxt.items()}
         added |= {first_flag: F.lag(F.lit(1)).over(w).isNull()} if first_flag else {}
         added |= {last_flag: F.lead(F.lit(1)).over(w).isNull()} if last_flag else {}
         added |= {row_number: F.row_number().over(w)} if row_number else {}
         return df.select("*", *(c.alias(out) for out, c in added.items()))
-    base = df.withColumn(_B, floor_time(F.col(time_col), bucket_seconds))
+    base = df.withColumn(_B, floor_time(F.col(time_col), bucket_seconds) if bucket is None else bucket)
     w = Window.partitionBy(key, _B).orderBy(*order)
     d = (base.withColumn("_seq_no_prev", F.lag(F.lit(1), 1).over(w).isNull())
          .withColumn("_seq_no_next", F.lead(F.lit(1), 1).over(w).isNull()))
