@@ -3,10 +3,12 @@
 Sector coverage is a theta join (distance and angle), which Spark would run as a
 nested loop.  Instead each sector is exploded into the map tiles its coverage box
 touches, each complaint gets the one tile it lies in, and the pairs are found with
-an equi-join on the tile before the exact trigonometric test.  The box is exact for
+an equi-join on the tile before the exact trigonometric test.  Tiles are smaller where
+complaints are dense (``operators.tiles``).  The box is exact for
 the spherical distance (latitude half-height ``r``, longitude half-width
 ``asin(sin r / cos lat)``, all longitudes near a pole), so no pair is lost.  The
-exploded sector table grows with the number of cells, not with the complaints.
+exploded sector table grows with the number of cells, and with the complaints only
+where a tile would hold too many of them.
 
 Two algorithms share the geometry: a full rebuild (``match_sectors``,
 ``site_priority``, ``site_scores``, ``assign_best_site``) and an incremental round
@@ -25,6 +27,7 @@ from pyspark.storagelevel import StorageLevel
 
 from cellstats.functions.columns import (EARTH_RADIUS_KM, bearing_to_complaint, days_between, ntz, parse_decimal,
                                          sphere_distance_km)
+from cellstats.operators.tiles import TILE_POINTS, TileTree
 
 DEFAULT_TILE_DEG = 0.05
 GRID_TILE_DEG = 0.1
@@ -36,14 +39,11 @@ ASSIGNMENT_COLUMNS = ["sp_id", "site_id_agr", "site_id_cms", "inquiry_id", "lati
 HOTSPOT_COLUMNS = ASSIGNMENT_COLUMNS + ["radius", "distance", "bearing"]
 
 
-def complaint_points(complaints: DataFrame, tile: float = DEFAULT_TILE_DEG) -> DataFrame:
-    """Complaints whose coordinate texts are decimal literals, with parsed ``lat``/``lon`` and tile."""
-    c = (complaints.withColumn("lat", parse_decimal(F.col("latitude")))
-         .withColumn("lon", parse_decimal(F.col("longitude")))
-         .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
-    n_lon = int(round(360.0 / tile))
-    return (c.withColumn("ti", F.floor(F.col("lat") / tile).cast("bigint"))
-            .withColumn("tj", F.pmod(F.floor(F.col("lon") / tile).cast("bigint"), F.lit(n_lon))))
+def complaint_points(complaints: DataFrame) -> DataFrame:
+    """Complaints whose coordinate texts are decimal literals, with parsed ``lat``/``lon``."""
+    return (complaints.withColumn("lat", parse_decimal(F.col("latitude")))
+            .withColumn("lon", parse_decimal(F.col("longitude")))
+            .filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()))
 
 
 def usable_sectors(cells: DataFrame) -> DataFrame:
@@ -52,42 +52,33 @@ def usable_sectors(cells: DataFrame) -> DataFrame:
                         & F.col("azimuth").isNotNull() & F.col("avg_ms_bs_distance").isNotNull())
 
 
-def sector_tiles(sectors: DataFrame, radius: Column, tile: float = DEFAULT_TILE_DEG) -> DataFrame:
-    """Explode each sector into the tiles its coverage circle's bounding box touches."""
-    n_lon = int(round(360.0 / tile))
+def with_coverage_box(sectors: DataFrame, radius: Column) -> DataFrame:
+    """Add each sector's ``radius`` and its bounding box's half-height ``dlat`` and half-width ``dlon``
+    in degrees; 180 where the coverage circle reaches a pole."""
     r = radius / F.lit(EARTH_RADIUS_KM)  # angular radius, radians
-    dlat = F.degrees(r) * F.lit(1.01) + F.lit(1e-9)
-    lat_rad = F.radians(F.col("latitude"))
-    ratio = F.try_divide(F.sin(r), F.cos(lat_rad))
+    ratio = F.try_divide(F.sin(r), F.cos(F.radians(F.col("latitude"))))
     full = F.coalesce(ratio >= F.lit(0.999), F.lit(True)) | (F.abs(F.col("latitude")) >= F.lit(89.999))
-    dlon = F.when(full, F.lit(180.0)).otherwise(F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) * F.lit(1.01)
-                                                 + F.lit(1e-9))
-    lat_lo = F.floor((F.col("latitude") - dlat) / tile).cast("bigint")
-    lat_hi = F.floor((F.col("latitude") + dlat) / tile).cast("bigint")
-    lon_lo = F.when(full, F.lit(0)).otherwise(F.floor((F.col("longitude") - dlon) / tile)).cast("bigint")
-    lon_hi = F.when(full, F.lit(n_lon - 1)).otherwise(F.floor((F.col("longitude") + dlon) / tile)).cast("bigint")
-    lon_tiles = F.array_distinct(F.transform(F.sequence(lon_lo, lon_hi), lambda j: F.pmod(j, F.lit(n_lon))))
-    return (sectors.withColumn("radius", radius)
-            .withColumn("ti", F.explode(F.sequence(lat_lo, lat_hi)))
-            .withColumn("tj", F.explode(lon_tiles)))
-
-
-def _pairs(points: DataFrame, sectors: DataFrame, radius: Column, tile: float) -> DataFrame:
+    half_width = F.degrees(F.asin(F.least(ratio, F.lit(1.0)))) * F.lit(1.01) + F.lit(1e-9)
+    return sectors.withColumns({"radius": radius, "dlat": F.degrees(r) * F.lit(1.01) + F.lit(1e-9),
+                                "dlon": F.when(full, F.lit(180.0)).otherwise(half_width)})
+
+
+def _pairs(points: DataFrame, sectors: DataFrame, radius: Column, tree: TileTree) -> DataFrame:
     s = sectors.select("site_id", "cell_id", "lac", "width", "azimuth", "latitude", "longitude", "avg_ms_bs_distance")
-    s = sector_tiles(s, radius, tile).withColumnsRenamed({"latitude": "s_lat", "longitude": "s_lon"})
-    j = points.join(s, ["ti", "tj"], "inner")
+    s = tree.cover(with_coverage_box(s, radius)).withColumnsRenamed({"latitude": "s_lat", "longitude": "s_lon"})
+    j = tree.place(points, "inquiry_id").join(s, tree.keys, "inner")
     return (j.withColumn("distance", sphere_distance_km(F.col("s_lat"), F.col("s_lon"), F.col("lat"), F.col("lon")))
             .withColumn("bearing", bearing_to_complaint(F.col("s_lat"), F.col("s_lon"), F.col("lat"), F.col("lon"))))
 
 
 def match_sectors(complaints: DataFrame, cells: DataFrame, as_of: _dt.datetime,
-                  tile: float = DEFAULT_TILE_DEG) -> DataFrame:
+                  tile: float = DEFAULT_TILE_DEG, tile_points: int = TILE_POINTS) -> DataFrame:
     """Complaint and sector pairs with ``distance < 2 * avg_ms_bs_distance`` and the
     bearing within half the beam width of the azimuth; ``age`` is the complaint's age
     in days at ``as_of``, rounded half away from zero."""
-    pts = complaint_points(complaints, tile).select("inquiry_id", "registration_date", "lat", "lon", "ti", "tj")
+    pts = complaint_points(complaints).select("inquiry_id", "registration_date", "lat", "lon")
     radius = F.col("avg_ms_bs_distance") * F.lit(2.0)
-    p = _pairs(pts, usable_sectors(cells), radius, tile)
+    p = _pairs(pts, usable_sectors(cells), radius, TileTree.of(pts, tile, tile_points))
     m = p.filter((F.col("distance") < F.col("radius"))
                  & (F.abs(F.col("bearing") - F.col("azimuth")) < F.col("width") / F.lit(2.0)))
     age = F.round(days_between(F.col("registration_date"), ntz(as_of)), 0).cast("bigint")
@@ -114,15 +105,15 @@ def angle_offset(bearing: Column, azimuth: Column, symmetric_wrap: bool = False)
 
 def match_sectors_window(complaints: DataFrame, cells: DataFrame, assigned: DataFrame | None,
                          start: _dt.datetime, end: _dt.datetime, symmetric_wrap: bool = False,
-                         tile: float = DEFAULT_TILE_DEG) -> DataFrame:
+                         tile: float = DEFAULT_TILE_DEG, tile_points: int = TILE_POINTS) -> DataFrame:
     """Unassigned complaints registered in ``[start, end)`` paired with sectors whose
     capped radius (``least(2 * avg, 4)`` km) reaches them and whose full beam width
     covers the bearing."""
     c = complaints.filter((F.col("registration_date") >= ntz(start)) & (F.col("registration_date") < ntz(end)))
-    pts = complaint_points(_unassigned(c, assigned), tile).select("inquiry_id", "registration_date", "lat", "lon",
-                                                                   "ti", "tj")
+    pts = complaint_points(c).select("inquiry_id", "registration_date", "lat", "lon")
+    tree = TileTree.of(pts, tile, tile_points)
     radius = F.least(F.col("avg_ms_bs_distance") * F.lit(2.0), F.lit(WINDOW_RADIUS_CAP_KM))
-    p = _pairs(pts, usable_sectors(cells), radius, tile)
+    p = _pairs(_unassigned(pts, assigned), usable_sectors(cells), radius, tree)
     m = p.filter((F.col("distance") <= F.col("radius"))
                  & (angle_offset(F.col("bearing"), F.col("azimuth"), symmetric_wrap) <= F.col("width")))
     return m.select("inquiry_id", "site_id", "radius", "distance", "registration_date", "bearing")
