@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from cellstats.functions.columns import DECIMAL_LITERAL
 from cellstats.plans.storage import exists, mark_table, read_latest, write_version
-from cellstats.session import ensure_checkpoint_dir, materialize
+from cellstats.session import Stages
 from cellstats.sources.tables import blanks_as_null, scan_window
 
 _S, _L, _I, _D, _TS = T.StringType(), T.LongType(), T.IntegerType(), T.DoubleType(), T.TimestampNTZType()
@@ -77,33 +77,48 @@ def append_new(rows: DataFrame, target: str, key: list[str], day_col: str = "loa
     """Append rows whose key the target lacks, one folder per day; returns rows appended.
 
     Only the target's partitions for the incoming days are read for the check, and the
-    new rows are checkpointed first so the append cannot change what was checked.  With
+    new rows are stored first so the append cannot change what was checked.  With
     ``number_col`` the files are laid out for searches by that number.
     """
     spark = rows.sparkSession
-    ensure_checkpoint_dir(spark)
-    rows = materialize(rows, "ingest_rows")
-    if exists(spark, target):
-        days = [r[0] for r in rows.select(day_col).distinct().collect()]
-        have = spark.read.parquet(target).filter(F.col(day_col).isin(days)).select(*key, day_col)
-        rows = materialize(rows.join(have, [*key, day_col], "left_anti"), "ingest_new")
-    n = rows.count()
-    if n:
-        if number_col:
-            append_clustered(rows, target, key, day_col, number_col)
-        else:
-            rows.hint("rebalance", F.col(day_col)).write.mode("append").partitionBy(day_col).parquet(target)
-        mark_table(spark, target)
+    with Stages(spark, "ingest") as stages:
+        rows = stages.save(rows, "rows")
+        if exists(spark, target):
+            days = [r[0] for r in rows.select(day_col).distinct().collect()]
+            have = spark.read.parquet(target).filter(F.col(day_col).isin(days))
+            same = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(have[k]) for k in [*key, day_col]])
+            rows = stages.save(rows.join(have, same, "left_anti"), "new")
+        n = rows.count()
+        if n:
+            if number_col:
+                append_clustered(rows, target, key, day_col, number_col)
+            else:
+                rows.hint("rebalance", F.col(day_col)).write.mode("append").partitionBy(day_col).parquet(target)
+            mark_table(spark, target)
     return n
 
 
-def _quarantine(bad: DataFrame, path: str | None) -> None:
-    """Store each distinct bad row once, however often it is delivered or the load is run."""
-    if path:
-        bad = bad.distinct()
-        if exists(bad.sparkSession, path):
-            bad = bad.subtract(bad.sparkSession.read.parquet(path).select(bad.columns))
-        bad.withColumn("quarantined_at", F.current_timestamp()).write.mode("append").parquet(path)
+def _quarantine(bad: DataFrame, path: str | None, time_col: str | None = None) -> None:
+    """Store each distinct bad row once, however often it is delivered or the load is run.
+
+    The table has a folder for each day of ``time_col`` and one for rows without a time, and a
+    load is compared only with the folders of its own days: a row that comes again has the same
+    day.  Without ``time_col`` all rows share one folder.
+    """
+    if not path:
+        return
+    spark = bad.sparkSession
+    day = F.to_date(time_col) if time_col else F.lit(None).cast("date")
+    with Stages(spark, "quarantine") as stages:
+        bad = stages.save(bad.distinct().withColumn("bad_day", day), "bad")
+        days = [r[0] for r in bad.select("bad_day").distinct().collect()]
+        if not days:
+            return
+        if exists(spark, path):
+            same_days = F.col("bad_day").isin([d for d in days if d]) | (F.col("bad_day").isNull() & F.lit(None in days))
+            bad = bad.subtract(spark.read.schema(bad.schema).parquet(path).filter(same_days).select(bad.columns))
+        (bad.withColumn("quarantined_at", F.current_timestamp()).hint("rebalance", F.col("bad_day"))
+         .write.mode("append").partitionBy("bad_day").parquet(path))
 
 
 def prepare_voice(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -143,15 +158,16 @@ def prepare_zero_calls(raw: DataFrame):
     return good.distinct().withColumn("load_day", F.to_date("call_start_time")), bad
 
 
-def ingest(good: DataFrame, bad: DataFrame, target: str, quarantine: str | None, key: list[str], number_col: str | None = None) -> int:
-    _quarantine(bad, quarantine)
+def ingest(good: DataFrame, bad: DataFrame, target: str, quarantine: str | None, key: list[str], time_col: str,
+           number_col: str | None = None) -> int:
+    _quarantine(bad, quarantine, time_col)
     return append_new(good, target, key, number_col=number_col)
 
 
 def ingest_voice_cdr(spark: SparkSession, source: str, target: str, quarantine: str | None) -> int:
     """Voice records are stored for lookups by subscriber number; ``stored_calls`` reads them."""
     good, bad = prepare_voice(read_declared(spark, source, VOICE_SCHEMA))
-    return ingest(good, bad, target, quarantine, ["record_id"], number_col="msisdn")
+    return ingest(good, bad, target, quarantine, ["record_id"], "event_date", number_col="msisdn")
 
 
 def stored_calls(spark: SparkSession, table: str, msisdn: str, start, end) -> DataFrame:
@@ -162,31 +178,20 @@ def stored_calls(spark: SparkSession, table: str, msisdn: str, start, end) -> Da
 
 def ingest_vlr_records(spark: SparkSession, source: str, target: str, quarantine: str | None) -> int:
     good, bad = prepare_vlr(read_declared(spark, source, VLR_SCHEMA))
-    return ingest(good, bad, target, quarantine, ["record_id"])
+    return ingest(good, bad, target, quarantine, ["record_id"], "date_occurrence")
 
 
 def ingest_data_sessions(spark: SparkSession, source: str, target: str, quarantine: str | None) -> int:
     good, bad = prepare_sessions(read_declared(spark, source, SESSION_SCHEMA))
-    return ingest(good, bad, target, quarantine, ["record_id"])
+    return ingest(good, bad, target, quarantine, ["record_id"], "open_time")
 
 
 def ingest_zero_calls(spark: SparkSession, source: str, target: str, quarantine: str | None) -> int:
     """Zero-call rows have no id: a row is new when no stored row of its day equals it
     in every column (NULL matching NULL)."""
     good, bad = prepare_zero_calls(read_declared(spark, source, ZERO_CALL_SCHEMA))
-    _quarantine(bad, quarantine)
-    ensure_checkpoint_dir(spark)
-    rows = materialize(good, "ingest_rows")
-    if exists(spark, target):
-        days = [r[0] for r in rows.select("load_day").distinct().collect()]
-        have = spark.read.parquet(target).filter(F.col("load_day").isin(days))
-        cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(have[k]) for k in ZERO_CALL_SCHEMA.names + ["load_day"]])
-        rows = materialize(rows.join(have, cond, "left_anti"), "ingest_new")
-    n = rows.count()
-    if n:
-        rows.hint("rebalance", F.col("load_day")).write.mode("append").partitionBy("load_day").parquet(target)
-        mark_table(spark, target)
-    return n
+    _quarantine(bad, quarantine, "call_start_time")
+    return append_new(good, target, ZERO_CALL_SCHEMA.names)
 
 
 def coordinate_ok(text: Column, limit: float) -> Column:
@@ -220,6 +225,6 @@ def ingest_complaints(spark: SparkSession, source: str, target: str, quarantine:
     leaves the present one in force; ``read_latest`` reads it.
     """
     good, bad = prepare_complaints(read_declared(spark, source, COMPLAINT_SCHEMA))
-    _quarantine(bad, quarantine)
+    _quarantine(bad, quarantine, "registration_date")
     write_version(latest_complaints(read_latest(spark, target, STORED_COMPLAINT_SCHEMA).unionByName(good)), target)
     return read_latest(spark, target, STORED_COMPLAINT_SCHEMA).count()

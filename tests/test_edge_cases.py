@@ -36,6 +36,19 @@ def test_bad_rows_are_quarantined_once(spark):
     assert spark.read.parquet(stages.path("bad")).count() == 2
 
 
+def test_quarantined_rows_of_a_day_share_a_folder(spark):
+    path = Stages(spark, "quarantine_days_test").path("bad")
+    day = dt.datetime(2026, 3, 1, 5)
+    rows = [(1, day), (1, day), (2, day + dt.timedelta(days=1)), (None, None), (None, None)]
+    bad = spark.createDataFrame(rows, "record_id long, event_date timestamp_ntz")
+    _quarantine(bad.limit(0), path, "event_date")
+    for load in (bad.filter("record_id = 1"), bad, bad, bad.filter("event_date IS NULL")):
+        _quarantine(load, path, "event_date")
+    assert spark.read.parquet(path).count() == 3
+    folders = {f.rsplit("=", 1)[1] for f in glob.glob(path.removeprefix("file://") + "/bad_day=*")}
+    assert folders == {"2026-03-01", "2026-03-02", "__HIVE_DEFAULT_PARTITION__"}
+
+
 def test_a_large_period_is_written_by_several_tasks(spark):
     old = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
