@@ -12,6 +12,10 @@ the ordering time (an hour by default):
 3. a window over that summary carries the previous bucket's last row, the next
    bucket's first row, or the count of earlier rows to the bucket's rows.
 
+One key may still hold a large share of all rows within one hour: calls without a
+number are one key.  ``busy_buckets`` finds such hours with a sketch of frequent items,
+and gives them shorter buckets of their own.
+
 ``order`` is a list of plain ascending expressions that starts with the time column
 the bucket is taken from, so bucket order agrees with row order; NULL placement is
 encoded with an ``isNull()`` term before a nullable column.  A NULL key is one group.
@@ -39,22 +43,31 @@ def busy_buckets(df: DataFrame, key: str, time_cols: list[str], busy_rows: int =
     """For each time column an expression of a row's bucket, as short as the key's rows there need.
 
     An hour in which a key has more than ``busy_rows`` rows is split into minutes, and such a
-    minute into seconds; all others stay whole.  The sketch sees every row in one pass and keeps
-    at most ``TRACKED_ITEMS`` periods of a length.  It may miss one that holds less than about
-    1/4000 of all rows, which is no large share of the work.  A missed period, or a hash shared
-    by two, changes how rows are spread and never the result.  A second is not split further.
+    minute into seconds; all others stay whole.  The sketch sees every row and keeps at most
+    ``TRACKED_ITEMS`` periods of a length.  It may miss one that holds less than about 1/4000 of
+    all rows, which is no large share of the work.  A missed period, or a hash shared by two,
+    changes how rows are spread and never the result.  A second is not split further.
+
+    The time columns of a row lie close together, as start and end do.  So one pass over the
+    hours of the first is enough where no hour is busy; else a second pass looks at the rest.
     """
-    asked = [(c, length) for c in time_cols for length in BUCKET_LENGTHS[:-1]]
-    hashes = df.select(*[_period(key, c, length).alias(f"p{i}") for i, (c, length) in enumerate(asked)])
-    found = hashes.agg(*[F.expr(f"transform(filter(approx_top_k(p{i}, {TRACKED_ITEMS}, {TRACKED_ITEMS}), x -> x.count > {busy_rows}), x -> x.item)")
-                         for i in range(len(asked))]).collect()[0]
+    def busy(asked: list[tuple[str, int]]) -> dict[tuple[str, int], list[int]]:
+        hashes = df.select(*[_period(key, c, length).alias(f"p{i}") for i, (c, length) in enumerate(asked)])
+        top = [F.expr(f"transform(filter(approx_top_k(p{i}, {TRACKED_ITEMS}, {TRACKED_ITEMS}), x -> x.count > {busy_rows}), x -> x.item)")
+               for i in range(len(asked))]
+        return dict(zip(asked, hashes.agg(*top).collect()[0]))
+
+    first, *others = [(c, length) for c in time_cols for length in BUCKET_LENGTHS[:-1]]
+    found = busy([first])
+    if found[first]:
+        found |= busy(others)
     buckets = {}
     for c in time_cols:
         bucket = floor_time(F.col(c), BUCKET_LENGTHS[-1])
         for length in reversed(BUCKET_LENGTHS[:-1]):
-            busy = found[asked.index((c, length))]
+            periods = found.get((c, length))
             whole = floor_time(F.col(c), length)
-            bucket = F.when(_period(key, c, length).isin(busy), bucket).otherwise(whole) if busy else whole
+            bucket = F.when(_period(key, c, length).isin(periods), bucket).otherwise(whole) if periods else whole
         buckets[c] = bucket
     return buckets
 
