@@ -1,5 +1,6 @@
 """Document jobs against brute force over small rows made up for the tests."""
 
+import math
 import os
 import random
 import re
@@ -181,3 +182,27 @@ def test_token_counts_equal_segmentation_of_each_word_alone(spark):
     want = {i: sum(model.counts([w])[0] for w in (t or "").split()) for i, t, _ in docs}
     got = token_counts.token_counts(spark.createDataFrame(docs, TEXT), "doc_id", "text", path).collect()
     assert {r.doc_id: r.n_tokens for r in got} == want and want[4] == 3 * model.counts(["the"])[0]
+
+
+def test_words_segmented_together_equal_each_segmented_letter_by_letter(monkeypatch):
+    model = token_counts.UnigramModel(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    pieces = token_counts.sentencepiece.SentencePieceProcessor(model_file=os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    plain = [pieces.id_to_piece(i) for i in range(pieces.get_piece_size())
+             if not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_byte(i) or pieces.is_unused(i))]
+    score = {piece: -math.log(rank + 1) for rank, piece in enumerate(plain)}
+
+    def tokens(word):
+        word, best = "▁" + word, [(0.0, 0)]
+        for end in range(1, len(word) + 1):
+            size = len(word[end - 1].encode())
+            ways = [(best[end - 1][0] + size * model.byte, best[end - 1][1] - size)]
+            ways += [(best[k][0] + score[word[k:end]], best[k][1] - 1) for k in range(end) if word[k:end] in score]
+            best.append(max(ways))
+        return -best[-1][1]
+
+    r = random.Random(5)
+    made_up = ["", "\0", "x" * 300, "\U0001f600é"] + ["".join(r.choices("theringosa,日é▁😀\0", k=r.randrange(1, 30))) for _ in range(400)]
+    want = [tokens(w) for w in made_up]
+    assert list(model.counts(made_up)) == want
+    monkeypatch.setattr(token_counts, "LETTERS", 100)
+    assert list(model.counts(made_up)) == want and len(model.counts([])) == 0
