@@ -5,6 +5,10 @@ in at most two entries.  Seen as a binary vector over (letter, how many of it ca
 is a Hamming distance of two.  The vector is partitioned into ``PARTS`` and every choice of all
 parts but two is enumerated as a signature (PartEnum): two differences touch two parts at most, so
 near words share a signature exactly.  Words that share one are verified by their edit distance.
+
+Every table here has a row or more per word.  Their files are small for what they hold, and a word's
+signatures are many times its size, so Spark would take them for small enough to broadcast.  All
+joins are merge joins by hint: no table passes through the driver.
 """
 
 from __future__ import annotations
@@ -89,7 +93,7 @@ def near_words(words: DataFrame, stages: Stages) -> DataFrame:
     signed = words.select("word", "n").mapInArrow(sign, "signature long, word string, n long")
     x, y = signed.alias("x"), signed.alias("y")
     one_apart = (F.abs(F.length("x.word") - F.length("y.word")) <= 1) & (F.levenshtein("x.word", "y.word", 1) == 1)
-    pairs = x.join(y, (F.col("x.signature") == F.col("y.signature")) & (F.col("x.word") < F.col("y.word")) & one_apart).select(
+    pairs = x.join(y.hint("merge"), (F.col("x.signature") == F.col("y.signature")) & (F.col("x.word") < F.col("y.word")) & one_apart).select(
         F.col("x.word").alias("word"), F.col("y.word").alias("near"), F.col("x.n").alias("n"), F.col("y.n").alias("near_n")).distinct()
     pairs = stages.save(pairs, "pairs", keep=True)
     return pairs.unionByName(pairs.select(F.col("near").alias("word"), F.col("word").alias("near"), F.col("near_n").alias("n"), F.col("n").alias("near_n")))
@@ -109,7 +113,7 @@ def spelling_variants(docs: DataFrame, text_col: str, letters: str = LETTERS, le
     with Stages(docs.sparkSession, "spelling") as stages:
         words = stages.save(word_counts(docs, text_col, letters).where((F.length("word") >= least_letters) & (F.col("n") >= least_uses)), "words", keep=True)
         best = near_words(words, stages).groupBy("word").agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("near_n")).alias("less"), "near")).alias("best"))
-        rated = words.join(best, "word", "left")
+        rated = words.join(best.hint("merge"), "word", "left")
         common = -F.col("best.less") >= F.col("n") * times
         forms = stages.save(rated.select("word", F.when(common, F.col("best.near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).alias("n_near"),
                                          F.when(common, -F.col("best.less")).alias("form_n")), "forms", keep=True)
@@ -117,10 +121,10 @@ def spelling_variants(docs: DataFrame, text_col: str, letters: str = LETTERS, le
         roots, step = stages.save(forms.where("form is not null").select("word", F.col("form").alias("root")), "roots_0", keep=True), 0
         while True:
             onward = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-            further = roots.join(onward, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
+            further = roots.join(onward.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved"))
             step += 1
             further = stages.save(further, f"roots_{step}", keep=True)
             roots = further.drop("moved")
             if further.where("moved").isEmpty():
                 break
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -6,6 +6,7 @@ from collections import Counter
 import pytest
 
 from cellstats.llm import spelling
+from cellstats.session import Stages
 
 
 def one_apart(a, b):
@@ -49,6 +50,19 @@ def test_variants_equal_all_pairs(spark):
     assert max(len({g.form, g.root, g.word}) for g in got) == 3  # a form of a form
 
 
+def test_no_table_of_words_is_broadcast(spark, capsys):
+    texts = spark.createDataFrame([(" ".join(["colour"] * 50 + ["colours"] * 5),)], "text string")
+    with Stages(spark, "test") as stages:
+        words = stages.save(spelling.word_counts(texts, "text"), "words")
+        saved = []
+        stages.save = lambda df, name, keep=False: saved.append(df) or df
+        spelling.near_words(words, stages)
+    spelling.spelling_variants(texts, "text").explain()
+    saved[0].explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
 def test_long_texts_and_empty_tables(spark, monkeypatch):
     text = "abc defg, hi " * 50
     monkeypatch.setattr(spelling, "PART_CHARACTERS", 5)
