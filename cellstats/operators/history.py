@@ -14,21 +14,23 @@ The steps, each usable alone:
 
 ``call_history`` composes them for every subscriber (or one).  Records are
 de-duplicated by record id, switch copies are found per (subscriber, second), and
-all ordered steps (numbering, neighbours) run per subscriber and hour with the edge
-rows carried between hours, so no subscriber's history has to fit in one task.  Hours
-in which one number is very busy are split into minutes or seconds.
+all ordered steps (numbering, neighbours) of a subscriber run in one task.  Those of a very
+busy number run by the hour with the edge rows carried between hours, so its history need
+not fit in one task.  Hours in which it is very busy are split into minutes or seconds.
 Lookups are plain joins; Spark broadcasts those whose size in bytes allows it.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellstats.functions.columns import (add_seconds, blank_to_null, epoch_seconds, seconds_between, strip_leading_seven,
                                          tac_of)
 from cellstats.operators.outages import ALARM, NO_ALARM, alarm_intervals, cell_alarm_intervals, with_alarm_flag
-from cellstats.plans.sequences import DEFAULT_BUCKET_SECONDS, busy_buckets, with_neighbours
+from cellstats.plans.sequences import BUSY_ROWS, DEFAULT_BUCKET_SECONDS, busy_buckets, busy_key, with_neighbours
 from cellstats.session import Stages
 from cellstats.sources.tables import blanks_as_null, scan_window
 
@@ -38,7 +40,6 @@ ABSENT = "Отсутствует"
 NO_VALUE = "-"
 # A forwarding first cell of 65535 means "unknown" and is read as 0.
 UNKNOWN_CELL = 65535
-TASK_CALLS = 1_000_000  # calls of one subscriber that one task puts in order
 
 NORMALIZED_COLUMNS = ["record_id", "subscriber", "rec_type", "msc", "msisdn", "called_number", "number_c", "imei",
                       "imsi", "duration", "cellid", "thelac", "first_cellid", "first_lac", "start", "end",
@@ -207,7 +208,7 @@ def collapse_call_legs(calls: DataFrame, bucket_seconds: int | None = DEFAULT_BU
     Neighbours are found per subscriber and hour bucket (see ``plans.sequences``), so a
     subscriber with a huge history is spread over many tasks.  ``number_as`` names a
     column that numbers each subscriber's rows in start order before removal.  ``buckets``
-    (see ``call_buckets``) splits the hours of very busy subscribers.
+    (see ``plans.sequences.busy_buckets``) splits the hours of very busy subscribers.
     """
     buckets = buckets or {}
     same_start = Window.partitionBy("subscriber", "start").orderBy(F.col("rec_type").asc_nulls_last(), "record_id")
@@ -255,6 +256,24 @@ def call_sequence_features(calls: DataFrame, bucket_seconds: int | None = DEFAUL
             .drop("_cp", "_prev_cp", "_first", "_prev_end"))
 
 
+def ordered_calls(voice: DataFrame, stages: Stages, steps: Callable[..., DataFrame], busy_rows: int = BUSY_ROWS) -> DataFrame:
+    """The result of ``steps`` on the calls of every subscriber, switch copies removed.
+
+    ``steps`` takes calls and the options ``bucket_seconds`` and ``buckets`` of the ordered steps.
+    A subscriber's calls are shuffled once and meet in one task, which does all steps on them.  Only
+    subscribers with more than ``busy_rows`` records are spread over many tasks by the hour, which
+    shuffles their calls for every step.  Copies of a record have the same subscriber.
+    """
+    records = _call_records(voice)
+    busy = busy_key(records, "subscriber", busy_rows)
+    quiet = (records if busy is None else records.filter(~busy)).repartition("subscriber")
+    rows = steps(drop_switch_duplicates(quiet.dropDuplicates(["subscriber", "record_id"])), bucket_seconds=None, buckets=None)
+    if busy is None:
+        return rows
+    calls = stages.save(drop_switch_duplicates(records.filter(busy).dropDuplicates(["record_id"])), "busy_calls")
+    return rows.unionByName(steps(calls, bucket_seconds=DEFAULT_BUCKET_SECONDS, buckets=busy_buckets(calls, "subscriber", ["start", "end"])))
+
+
 def call_history(voice: DataFrame, clear_codes: DataFrame, cells: DataFrame, handsets: DataFrame,
                  alarms: DataFrame, problem_dict: DataFrame, start=None, end=None,
                  msisdn: str | None = None) -> DataFrame:
@@ -265,22 +284,22 @@ def call_history(voice: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
     removed, so it has gaps.  Each call keeps one row: the serving cell's lowest-id
     listing gives its site, so duplicate listings cannot make a call its own neighbour.
 
-    The ordered steps run on the calls alone, and only what they keep is enriched.  One
-    subscriber's calls are ordered in one task if they are at most ``TASK_CALLS``.
+    The ordered steps run on the calls alone (see ``ordered_calls``), and only what they keep is enriched.
     """
     v = scan_window(voice, "event_date", start, end, closed="both")
     if msisdn is not None:
         v = v.filter(F.col("msisdn") == F.lit(msisdn))
+
+    def steps(calls: DataFrame, **how) -> DataFrame:
+        kept = collapse_call_legs(calls, number_as="id", **how)
+        return call_sequence_features(kept.withColumn("msisdn", F.coalesce("msisdn", F.lit(UNDEFINED))), **how)
+
     with Stages(voice.sparkSession, "call_history") as stages:
-        # Stored, the calls are computed once for all passes, and a lost executor only costs the last step.
-        calls = stages.save(drop_switch_duplicates(normalize_cdr(v)), "calls")
-        small = msisdn is not None and calls.count() <= TASK_CALLS
-        bucket, buckets = (None, None) if small else (DEFAULT_BUCKET_SECONDS, busy_buckets(calls, "subscriber", ["start", "end"]))
-        kept = stages.save(collapse_call_legs(calls, bucket, number_as="id", buckets=buckets), "kept", keep=True)
+        # Stored, the ordered calls are computed once, and a lost executor only costs the last step.
+        kept = stages.save(ordered_calls(v, stages, steps), "kept", keep=True)
     sites = cells.groupBy(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid")).agg(F.min("site_id").alias("site_id"))
     moments = kept.select("thelac", "cellid", "start", "end").join(sites, ["thelac", "cellid"])
-    calls = call_sequence_features(kept.withColumn("msisdn", F.coalesce("msisdn", F.lit(UNDEFINED))), bucket, buckets)
-    calls = enrich_calls(calls, clear_codes, cells, handsets, one_listing=True)
+    calls = enrich_calls(kept, clear_codes, cells, handsets, one_listing=True)
     # A call may end after the range does, so alarms have no upper bound here.
     calls = with_alarm_flag(calls, alarm_intervals(alarms, start), ["site_id"], moments=moments)
     calls = attach_site_problems(calls, cells, problem_dict)

@@ -72,6 +72,13 @@ def busy_buckets(df: DataFrame, key: str, time_cols: list[str], busy_rows: int =
     return buckets
 
 
+def busy_key(df: DataFrame, key: str, busy_rows: int = BUSY_ROWS) -> Column | None:
+    """Whether a row's key has more than ``busy_rows`` rows, by the same kind of sketch; None if no key has."""
+    top = F.expr(f"transform(filter(approx_top_k(h, {TRACKED_ITEMS}, {TRACKED_ITEMS}), x -> x.count > {busy_rows}), x -> x.item)")
+    found = df.select(F.xxhash64(key).alias("h")).agg(top).first()[0]
+    return F.xxhash64(key).isin(found) if found else None
+
+
 def _join_summary(d: DataFrame, summary: DataFrame, key: str) -> DataFrame:
     s = summary.withColumnRenamed(key, "_seq_key").withColumnRenamed(_B, "_seq_b")
     j = d.join(s, d[key].eqNullSafe(s["_seq_key"]) & (d[_B] == s["_seq_b"]), "left")

@@ -6,8 +6,10 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
-from cellstats.operators.history import call_sequence_features, collapse_call_legs
+from cellstats.operators.history import call_sequence_features, collapse_call_legs, ordered_calls
 from cellstats.plans.sequences import busy_buckets
+from cellstats.session import Stages
+from cellstats.sources.ingest import VOICE_SCHEMA
 
 T0 = dt.datetime(2026, 3, 1)
 CALLS = ("record_id long, subscriber string, rec_type int, msisdn string, called_number string, number_c string, "
@@ -63,6 +65,26 @@ def test_shorter_buckets_change_no_result(spark):
     assert results[0] == results[1] and 500 < len(results[0]) < 6000
 
 
+def test_calls_are_shuffled_once_and_busy_numbers_give_the_same(spark, capsys):
+    r = random.Random(4)
+    rows = [(k, T0 + dt.timedelta(seconds=r.randrange(20_000)), r.choice([1, 2, 11, 17, None]), r.choice([None, "", "71", "72", f"7{r.randrange(900)}"]),
+             f"7{r.randrange(9)}", r.choice([0, 3, 40])) for k in range(3000)]
+    made = spark.createDataFrame(rows + rows[:200], "record_id long, event_date timestamp_ntz, rec_type int, msisdn string, called_number string, mcz_duration long")
+    voice = made.select(*(F.col(f.name) if f.name in made.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in VOICE_SCHEMA)).withColumn(
+        "forwarding_number", F.col("called_number"))
+
+    def steps(calls, **how):
+        return call_sequence_features(collapse_call_legs(calls, number_as="id", **how), **how)
+
+    with Stages(spark, "test") as stages:
+        quiet = ordered_calls(voice, stages, steps)
+        quiet.explain()
+        assert capsys.readouterr().out.count("Exchange") == 1
+        columns = ["record_id", "subscriber", "id", "prev_b_num", "weight"]
+        want = quiet.select(columns).orderBy("record_id").collect()
+        assert ordered_calls(voice, stages, steps, busy_rows=300).select(columns).orderBy("record_id").collect() == want and len(want) > 1000
+
+
 def test_no_calls_have_no_busy_periods(spark):
     calls = spark.createDataFrame([], CALLS)
     buckets = busy_buckets(calls, "subscriber", ["start", "end"])
