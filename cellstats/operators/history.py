@@ -73,11 +73,6 @@ def normalize_cdr(voice: DataFrame, dedupe_keys=("record_id",)) -> DataFrame:
     return _call_records(voice).dropDuplicates(list(dedupe_keys))
 
 
-def call_buckets(voice: DataFrame) -> dict[str, Column]:
-    """How to split busy subscribers in the ordered steps (``plans.sequences.busy_buckets``), from the raw records."""
-    return busy_buckets(_call_records(voice), "subscriber", ["start", "end"])
-
-
 def _call_records(voice: DataFrame) -> DataFrame:
     v = blanks_as_null(voice)
     rt = F.col("rec_type")

@@ -196,18 +196,21 @@ def attach_site_problems(spark: SparkSession, root: str) -> DataFrame:
 def collapse_call_legs(spark: SparkSession, root: str) -> DataFrame:
     """One record per call start; extra legs and repeated failures removed."""
     t = Tables(spark, root)
-    kept = hist.collapse_call_legs(hist.drop_switch_duplicates(_norm(t)), buckets=hist.call_buckets(t.voice_cdr))
-    return kept.select("record_id", "subscriber", "rec_type", "start", "end", "duration")
+    with Stages(spark, "collapse_call_legs") as stages:
+        kept = hist.ordered_calls(t.voice_cdr, stages, hist.collapse_call_legs)
+        return stages.save(kept.select("record_id", "subscriber", "rec_type", "start", "end", "duration"), "kept", keep=True)
 
 
 def call_sequence_features(spark: SparkSession, root: str) -> DataFrame:
     """Previous counterpart, idle gap and epoch seconds of every kept call."""
     t = Tables(spark, root)
-    buckets = hist.call_buckets(t.voice_cdr)
-    kept = hist.collapse_call_legs(hist.drop_switch_duplicates(_norm(t)), buckets=buckets)
+
+    def steps(calls: DataFrame, **how) -> DataFrame:
+        return hist.call_sequence_features(hist.collapse_call_legs(calls, **how), **how)
+
     with Stages(spark, "call_sequence_features") as stages:
-        kept = stages.save(kept, "kept", keep=True)
-    return hist.call_sequence_features(kept, buckets=buckets).select("record_id", "subscriber", "prev_b_num", "weight", "unix_time")
+        rows = hist.ordered_calls(t.voice_cdr, stages, steps)
+        return stages.save(rows.select("record_id", "subscriber", "prev_b_num", "weight", "unix_time"), "features", keep=True)
 
 
 def call_history(spark: SparkSession, root: str) -> DataFrame:
