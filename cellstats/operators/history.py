@@ -23,13 +23,14 @@ Lookups are plain joins; Spark broadcasts those whose size in bytes allows it.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellstats.functions.columns import (add_seconds, blank_to_null, epoch_seconds, seconds_between, strip_leading_seven,
                                          tac_of)
-from cellstats.operators.outages import ALARM, NO_ALARM, alarm_intervals, cell_alarm_intervals, with_alarm_flag
+from cellstats.operators.outages import ALARM, NO_ALARM, alarm_intervals, cell_alarm_intervals, with_alarm_flag, with_day_outages
 from cellstats.plans.sequences import BUSY_ROWS, DEFAULT_BUCKET_SECONDS, busy_buckets, busy_key, with_neighbours
 from cellstats.session import Stages
 from cellstats.sources.tables import blanks_as_null, scan_window
@@ -46,6 +47,8 @@ NORMALIZED_COLUMNS = ["record_id", "subscriber", "rec_type", "msc", "msisdn", "c
                       "cause_for_termination"]
 ENRICHED_COLUMNS = NORMALIZED_COLUMNS + ["category", "description_full", "site_id", "latitude", "longitude",
                                         "bs_type", "bs_band", "model", "band"]
+SITE_DETAILS = ["latitude", "longitude", "bs_type", "bs_band"]
+PLACE = ["thelac", "cellid", "first_day", "last_day"]
 HISTORY_COLUMNS = ["subscriber", "record_id", "id", "msc", "msisdn", "prev_b_num", "rec_type", "start", "end", "imei", "imsi",
                    "model", "duration", "called_number", "number_c", "cause_for_termination", "thelac", "cellid",
                    "first_lac", "first_cellid", "category", "longitude", "latitude", "site_id", "bs_type", "bs_band",
@@ -137,24 +140,50 @@ def _apply_defaults(df: DataFrame) -> DataFrame:
 
 
 def enrich_calls(calls: DataFrame, clear_codes: DataFrame, cells: DataFrame, handsets: DataFrame,
-                 one_listing: bool = False) -> DataFrame:
+                 places: DataFrame | None = None) -> DataFrame:
     """Add clear-code category and text, site details and handset model and band.
 
-    Every listing of the serving cell gives a row, unless ``one_listing`` keeps only
-    the listing with the lowest site id.  Defaults for missing values are applied after
-    the lookups, so the lookups use the raw cell and IMEI.
+    Every listing of the serving cell gives a row, unless ``places`` (see ``call_places``) tells
+    of each call's cell; then whatever else it tells is added too.  Defaults for missing values
+    are applied after the lookups, so the lookups use the raw cell and IMEI.  The long texts of
+    the clear codes come last, so that no other lookup shuffles them.
     """
-    sites = cells.select(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid"), "site_id", "latitude",
-                         "longitude", "bs_type", F.col("band").alias("bs_band"))
-    if one_listing:
-        sites = (sites.groupBy("thelac", "cellid")
-                 .agg(F.min(F.struct("site_id", "latitude", "longitude", "bs_type", "bs_band")).alias("s"))
-                 .select("thelac", "cellid", "s.*"))
-    j = (calls.join(_code_dim(clear_codes), on="cause_for_termination", how="left")
-         .join(sites, on=["thelac", "cellid"], how="left")
-         .withColumn("tac", tac_of(F.col("imei")))
-         .join(_handset_dim(handsets), on="tac", how="left"))
-    return _apply_defaults(j).select(*calls.columns, *[c for c in ENRICHED_COLUMNS if c not in calls.columns])
+    j = calls.withColumn("tac", tac_of(F.col("imei"))).join(_handset_dim(handsets), on="tac", how="left")
+    if places is None:
+        j = j.join(_site_dim(cells), on=["thelac", "cellid"], how="left")
+    else:
+        told = places.withColumnsRenamed({c: f"_{c}" for c in PLACE})
+        same = [at.eqNullSafe(told[f"_{c}"]) for c, at in _place_of_call().items()]
+        j = j.join(told, reduce(lambda a, b: a & b, same), "left")
+    j = _apply_defaults(j.join(_code_dim(clear_codes), on="cause_for_termination", how="left"))
+    more = [] if places is None else [c for c in places.columns if c not in PLACE + ENRICHED_COLUMNS]
+    return j.select(*calls.columns, *[c for c in ENRICHED_COLUMNS if c not in calls.columns], *more)
+
+
+def _site_dim(cells: DataFrame) -> DataFrame:
+    return cells.select(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid"), "site_id", "latitude",
+                        "longitude", "bs_type", F.col("band").alias("bs_band"))
+
+
+def _place_of_call() -> dict[str, Column]:
+    return dict(zip(PLACE, [F.col("thelac"), F.col("cellid"), F.to_date("start"), F.to_date("end")]))
+
+
+def call_places(calls: DataFrame, cells: DataFrame, outages: DataFrame) -> DataFrame:
+    """What is known of each serving cell on the days of its calls: site details, ``problem_index`` and ``outages``.
+
+    One row per cell, first and last day of a call.  The site is that of the cell's lowest-id
+    listing.  These rows are few and narrow beside the calls, so all that depends on the cell is
+    looked up here, and the calls are shuffled once to get it.
+    """
+    places = calls.select(*(at.alias(name) for name, at in _place_of_call().items())).distinct()
+    sites = _site_dim(cells).groupBy("thelac", "cellid").agg(F.min(F.struct("site_id", *SITE_DETAILS)).alias("site"))
+    known = sites.join(cell_problems(cells), ["thelac", "cellid"], "left").withColumnsRenamed({"thelac": "_lac", "cellid": "_cell"})
+    # A call without a cell has no site, and the problem of cell 0.
+    at_cell = (F.coalesce("thelac", F.lit(0)) == F.col("_lac")) & (F.coalesce("cellid", F.lit(0)) == F.col("_cell"))
+    site = F.when(F.col("thelac").isNotNull() & F.col("cellid").isNotNull(), F.col("site"))
+    found = places.join(known, at_cell).select(*PLACE, "problem_index", site.alias("site")).select(*PLACE, "problem_index", "site.*")
+    return with_day_outages(found, outages, ["site_id"])
 
 
 # --- alarms -------------------------------------------------------------------------------
@@ -180,8 +209,10 @@ def cell_problems(cells: DataFrame) -> DataFrame:
 
 
 def attach_site_problems(calls: DataFrame, cells: DataFrame, problem_dict: DataFrame) -> DataFrame:
-    """Add the serving site's known problem; a call without one looks up index 0."""
-    j = calls.join(cell_problems(cells), ["thelac", "cellid"], "left")
+    """Add the serving site's known problem; a call without one looks up index 0.
+
+    Calls that already have their site's ``problem_index`` only get its texts."""
+    j = calls if "problem_index" in calls.columns else calls.join(cell_problems(cells), ["thelac", "cellid"], "left")
     j = j.withColumn("problem_index", F.coalesce(F.col("problem_index"), F.lit(0)).cast("bigint"))
     d = problem_dict.select("problem_index", "problem_desc_short", "problem_desc")
     j = j.join(d, "problem_index", "left")
@@ -292,10 +323,9 @@ def call_history(voice: DataFrame, clear_codes: DataFrame, cells: DataFrame, han
     with Stages(voice.sparkSession, "call_history") as stages:
         # Stored, the ordered calls are computed once, and a lost executor only costs the last step.
         kept = stages.save(ordered_calls(v, stages, steps), "kept", keep=True)
-    sites = cells.groupBy(F.col("lac").alias("thelac"), F.col("cell_id").alias("cellid")).agg(F.min("site_id").alias("site_id"))
-    moments = kept.select("thelac", "cellid", "start", "end").join(sites, ["thelac", "cellid"])
-    calls = enrich_calls(kept, clear_codes, cells, handsets, one_listing=True)
     # A call may end after the range does, so alarms have no upper bound here.
-    calls = with_alarm_flag(calls, alarm_intervals(alarms, start), ["site_id"], moments=moments)
+    places = call_places(kept, cells, alarm_intervals(alarms, start))
+    calls = enrich_calls(kept, clear_codes, cells, handsets, places)
+    calls = with_alarm_flag(calls, listed="outages")
     calls = attach_site_problems(calls, cells, problem_dict)
     return calls.select(HISTORY_COLUMNS).sortWithinPartitions("subscriber", "start", "id")

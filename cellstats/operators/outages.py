@@ -70,25 +70,41 @@ def last_outages(days: DataFrame, outages: DataFrame, keys: list[str]) -> DataFr
         *keys, "day", F.array_compact(F.concat(F.coalesce("begun", F.array()), F.array("last"))).alias("outages"))
 
 
-def with_alarm_flag(calls: DataFrame, outages: DataFrame, keys: list[str], out: str = "alarms", overlap: bool = False,
-                    moments: DataFrame | None = None) -> DataFrame:
+def with_day_outages(places: DataFrame, outages: DataFrame, keys: list[str]) -> DataFrame:
+    """Add ``outages``: those of the ``keys`` that may hold a moment of ``first_day`` or ``last_day``; NULL if none does."""
+    ends = ["first_day", "last_day"]
+    days = places.select(*keys, F.explode(F.array(*ends)).alias("day")).dropna().distinct()
+    reaching = F.filter("outages", lambda o: F.to_date(o["e"]) >= F.col("day"))
+    listed = last_outages(days, outages, keys).withColumn("outages", reaching).filter(F.size("outages") > 0)
+    for end in ends:
+        places = places.join(listed.withColumnsRenamed({"day": end, "outages": f"_{end}"}), [*keys, end], "left")
+    both = F.coalesce(F.array_union(*(f"_{end}" for end in ends)), *(f"_{end}" for end in ends))
+    return places.withColumn("outages", both).drop(*(f"_{end}" for end in ends))
+
+
+def with_alarm_flag(calls: DataFrame, outages: DataFrame | None = None, keys: list[str] | None = None, out: str = "alarms",
+                    overlap: bool = False, listed: str | None = None) -> DataFrame:
     """Add ``out``: 'Авария' if the call's start or end lies in an outage of its ``keys``, ends included, else 'Нет'.
 
     With ``overlap`` any common moment counts, so an outage wholly inside the call is found too.
-    ``moments`` may give the keys, starts and ends of the calls (or more) where that is cheaper
-    than computing ``calls`` twice.
+    ``listed`` names a column of the calls with the outages of their first and last day (see
+    ``with_day_outages``), which takes the place of ``outages`` and ``keys``.
     """
     times = ["end"] if overlap else ["start", "end"]
-    days = (calls if moments is None else moments).select(*keys, F.explode(F.array(*(F.to_date(t) for t in times))).alias("day")).dropna().distinct()
-    listed = last_outages(days, outages, keys)
 
     def inside(name: str, time: str) -> Column:
         first = F.col("start" if overlap else time)
         return F.coalesce(F.exists(name, lambda o: (o["s"] <= F.col(time)) & (o["e"] >= first)), F.lit(False))
 
     flag, flagged = F.lit(False), calls
+    if listed:
+        for time in times:
+            flag |= inside(listed, time)
+        return calls.withColumn(out, F.when(flag, ALARM).otherwise(NO_ALARM)).drop(listed)
+    days = calls.select(*keys, F.explode(F.array(*(F.to_date(t) for t in times))).alias("day")).dropna().distinct()
+    found = last_outages(days, outages, keys)
     for time in times:
-        own = listed.select(*(F.col(k).alias(f"_{time}_{k}") for k in keys), F.col("day").alias(f"_{time}_day"), F.col("outages").alias(f"_{time}_outages"))
+        own = found.select(*(F.col(k).alias(f"_{time}_{k}") for k in keys), F.col("day").alias(f"_{time}_day"), F.col("outages").alias(f"_{time}_outages"))
         match = F.to_date(time) == F.col(f"_{time}_day")
         for k in keys:
             match &= F.col(k) == F.col(f"_{time}_{k}")
