@@ -121,6 +121,15 @@ def _quarantine(bad: DataFrame, path: str | None, time_col: str | None = None) -
          .write.mode("append").partitionBy("bad_day").parquet(path))
 
 
+def _one_per_record(rows: DataFrame) -> DataFrame:
+    """One row per record id.
+
+    The rows are shuffled before copies are sought: a task then sorts a share of the rows as large
+    as Spark's shuffle settings make it, and not all that it read from a file.
+    """
+    return rows.repartition("record_id").dropDuplicates(["record_id"])
+
+
 def prepare_voice(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Voice rows split into good (one per record, with ``load_day``) and bad rows."""
     v = blanks_as_null(raw)
@@ -132,7 +141,7 @@ def prepare_voice(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
                                                                                             F.lit(False)),
     }
     good, bad = split_bad(v, rules)
-    good = good.dropDuplicates(["record_id"]).withColumn("load_day", F.to_date("event_date"))
+    good = _one_per_record(good).withColumn("load_day", F.to_date("event_date"))
     return good, bad
 
 
@@ -141,7 +150,7 @@ def _prepare_feed(raw: DataFrame, ts: str) -> tuple[DataFrame, DataFrame]:
     rules = {f"no_{ts}": F.col(ts).isNull(), "no_lac": F.col("lac").isNull(), "no_cellid": F.col("cellid").isNull(),
              "no_record_id": F.col("record_id").isNull()}
     good, bad = split_bad(v, rules)
-    return good.dropDuplicates(["record_id"]).withColumn("load_day", F.to_date(ts)), bad
+    return _one_per_record(good).withColumn("load_day", F.to_date(ts)), bad
 
 
 def prepare_vlr(raw: DataFrame):
